@@ -45,10 +45,16 @@ def export_tsv(df: DataFrame, path: str) -> None:
 
 
 def read_tsv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read an ``export_tsv`` folder back with every column as a string."""
+    """Read an ``export_tsv`` folder back with every column as a string.
+
+    The parser yields ``nullValue`` for an unquoted empty field and the empty
+    string for a quoted one (``""``); setting ``nullValue`` to a character that
+    text never holds keeps the two apart: empty fields are NULL, ``""`` is ''.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
     return (spark.read.schema(schema)
             .option("sep", "\t").option("header", "true").option("multiLine", "true")
+            .option("nullValue", "\u0000")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("enforceSchema", "false")
             .csv(path))
