@@ -3,11 +3,12 @@
 View files: a row is valid when its chapter id is present and in the catalog.
 Valid rows are deduplicated (an exact copy carries the same ``source_file``, so
 copies never span files); invalid rows go to a quarantine with a reason. Work
-is done in *loads*: a load takes the source files not yet loaded, writes its
-clean rows, quarantine, per-file report and file list under its own id, and is
-visible only once logged in ``_commits``. A rerun of a stopped load recomputes
-the same pending files, hence the same id, and overwrites its folders, so no
-file is lost or loaded twice.
+is done in *loads*: a load writes its clean rows (partitioned by source
+file), quarantine, per-file report and file list under its own id, and is
+visible only once logged in ``_commits``. A batch load takes the source files
+not loaded yet; a rerun of a stopped load recomputes the same pending files,
+hence the same id, and overwrites its folders. A stream load is one
+micro-batch, named by its batch id. Either way no row is lost or stored twice.
 
 Subscriber exports: rows collapse per (subscriber, month); a key whose rows
 disagree is quarantined as a conflict instead of guessing a winner.
@@ -30,20 +31,41 @@ VIEW_SCHEMA = ("user_id bigint, chapter_id bigint, viewed_at timestamp, logged_a
                "source_file string")
 
 
-def committed_loads(spark: SparkSession, root: str) -> list[str]:
+def _commit_log(spark: SparkSession, root: str) -> DataFrame | None:
     try:
-        log = spark.read.schema("load_id string").json(f"{root}/_commits")
+        return spark.read.schema("load_id string").json(f"{root}/_commits").distinct()
     except AnalysisException:
-        return []
-    return [r[0] for r in log.distinct().collect()]
+        return None
+
+
+def committed_loads(spark: SparkSession, root: str) -> list[str]:
+    log = _commit_log(spark, root)
+    return [] if log is None else [r[0] for r in log.collect()]
 
 
 def read_committed(spark: SparkSession, root: str, part: str) -> DataFrame | None:
-    """Rows of ``part`` ('clean', 'quarantine', 'report', 'files') from committed loads."""
-    loads = committed_loads(spark, root)
-    if not loads:
+    """Rows of ``part`` ('clean', 'quarantine', 'report', 'files') from committed loads.
+
+    Each part is one table partitioned by ``load_id`` (clean rows also by
+    ``source_file``); uncommitted loads are filtered out by a semi join with the
+    commit log, which prunes their partitions.
+    """
+    log = _commit_log(spark, root)
+    if log is None:
+        return None
+    reader = spark.read.schema(f"{VIEW_SCHEMA}, load_id string") if part == "clean" else spark.read
+    try:
+        df = reader.parquet(f"{root}/{part}")
+    except AnalysisException:
         return None
-    return spark.read.parquet(*[f"{root}/{part}/load-{load}" for load in sorted(loads)])
+    df = df.join(small_side(log), "load_id", "left_semi")
+    return df.select(*VIEW_COLUMNS) if part == "clean" else df
+
+
+def _write_load(df: DataFrame, path: str, *partitions: str) -> None:
+    """Write one load's rows, replacing only that load's partitions."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_id", *partitions).parquet(path))
 
 
 def tag_views(raw: DataFrame, chapters: DataFrame) -> DataFrame:
@@ -55,41 +77,58 @@ def tag_views(raw: DataFrame, chapters: DataFrame) -> DataFrame:
             .select(*VIEW_COLUMNS, "reason"))
 
 
-def ingest_view_load(spark: SparkSession, raw: DataFrame, chapters: DataFrame, root: str,
-                     load_id: str | None = None) -> str | None:
-    """Load the source files of ``raw`` that no committed load holds yet.
-
-    Returns the load id, or None when nothing was pending. ``load_id`` defaults
-    to a digest of the pending file names.
-    """
+def _pending_files(spark: SparkSession, raw: DataFrame, root: str) -> list[str]:
     done = read_committed(spark, root, "files")
     files = raw.select("source_file").distinct()
     if done is not None:
         files = files.join(done.select("source_file"), "source_file", "left_anti")
-    pending = sorted(r[0] for r in files.collect())
-    if not pending:
+    return sorted(r[0] for r in files.collect())
+
+
+def ingest_view_load(spark: SparkSession, raw: DataFrame, chapters: DataFrame, root: str,
+                     load_id: str | None = None, whole_files: bool = True) -> str | None:
+    """Run one load of view rows into ``root``; returns its id (None if nothing to do).
+
+    ``whole_files``: the rows are complete source files (a batch of files), so
+    files already loaded are skipped and ``load_id`` defaults to a digest of
+    the pending file names. Otherwise (a stream micro-batch) ``load_id`` names
+    the batch and a committed batch is skipped. Either way, clean rows already
+    held by earlier loads of the same source files are not stored again.
+    """
+    if load_id is not None and load_id in committed_loads(spark, root):
         return None
-    load_id = load_id or hashlib.sha1("\n".join(pending).encode()).hexdigest()[:20]
     rows = raw
-    if done is not None:
-        rows = raw.join(small_side(files), "source_file", "left_semi")
+    if whole_files:
+        pending = _pending_files(spark, raw, root)
+        if not pending:
+            return None
+        load_id = load_id or "files-" + hashlib.sha1("\n".join(pending).encode()).hexdigest()[:20]
+        pending_df = spark.createDataFrame([(f,) for f in pending], "source_file string")
+        rows = raw.join(small_side(pending_df), "source_file", "left_semi")
+    elif load_id is None:
+        raise ValueError("a stream load needs the batch's load_id")
     tagged = tag_views(rows, chapters).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        files = tagged.select("source_file").distinct()
         clean = tagged.where(F.col("reason").isNull()).select(*VIEW_COLUMNS).distinct()
-        clean.write.mode("overwrite").parquet(f"{root}/clean/load-{load_id}")
-        (tagged.where(F.col("reason").isNotNull())
-         .write.mode("overwrite").parquet(f"{root}/quarantine/load-{load_id}"))
-        kept = spark.read.parquet(f"{root}/clean/load-{load_id}").groupBy("source_file").agg(
-            F.count(F.lit(1)).alias("kept"))
+        prior = read_committed(spark, root, "clean")
+        if prior is not None:
+            earlier = prior.join(small_side(files), "source_file", "left_semi")
+            clean = clean.join(earlier, list(VIEW_COLUMNS), "left_anti")
+        tag = F.lit(load_id).alias("load_id")
+        _write_load(clean.select("*", tag), f"{root}/clean", "source_file")
+        _write_load(tagged.where(F.col("reason").isNotNull()).select("*", tag), f"{root}/quarantine")
+        kept = (spark.read.schema(f"{VIEW_SCHEMA}, load_id string").parquet(f"{root}/clean")
+                .where(F.col("load_id") == load_id)
+                .groupBy("source_file").agg(F.count(F.lit(1)).alias("kept")))
         report = (tagged.groupBy("source_file")
                   .agg(F.count(F.lit(1)).alias("read"),
                        F.count("reason").alias("quarantined"))
                   .join(kept, "source_file", "left")
                   .select("source_file", "read", F.coalesce("kept", F.lit(0)).alias("kept"),
-                          "quarantined", F.lit(load_id).alias("load_id")))
-        report.write.mode("overwrite").parquet(f"{root}/report/load-{load_id}")
-        (spark.createDataFrame([(f,) for f in pending], "source_file string")
-         .write.mode("overwrite").parquet(f"{root}/files/load-{load_id}"))
+                          "quarantined", tag))
+        _write_load(report, f"{root}/report")
+        _write_load(files.select("*", tag), f"{root}/files")
         (spark.createDataFrame([(load_id,)], "load_id string").coalesce(1)
          .write.mode("append").json(f"{root}/_commits"))
     finally:
