@@ -3,7 +3,7 @@
 Tuning is repeatable: train/holdout and the inner train/validation split are
 keyed hashes (``operators.encoding.keyed_split``), not ``randomSplit``, so the
 chosen candidate does not depend on partitioning. All candidates are fitted
-with ``Estimator.fitMultiple`` on the cached inner-training rows; the best
+concurrently on the cached inner-training rows; the best
 (ties to the earlier candidate) is refitted on all training rows.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
@@ -53,16 +54,24 @@ class Tuned:
 
 
 def tune(estimator: Estimator, maps: list[dict], train: DataFrame, key: str, evaluator: Evaluator,
-         train_ratio: float = 0.8, seed: int = 43) -> Tuned:
+         train_ratio: float = 0.8, seed: int = 43, parallelism: int = 4) -> Tuned:
     """Fit every candidate on an inner keyed split of ``train``, score it on the
-    validation part, and refit the best one on all of ``train``."""
+    validation part, and refit the best one on all of ``train``.
+
+    Up to ``parallelism`` candidates are fitted at once (concurrent Spark jobs
+    over the same cached rows), which keeps the cluster busy while each
+    iterative fit runs its small per-iteration jobs.
+    """
     inner = keyed_split(train, key, train_ratio, seed, out="__inner")
     fit_rows = inner.where(F.col("__inner") == "train").drop("__inner").persist(StorageLevel.MEMORY_AND_DISK)
     valid_rows = inner.where(F.col("__inner") == "holdout").drop("__inner").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        scores: list[float] = [0.0] * len(maps)
-        for index, model in estimator.fitMultiple(fit_rows, maps):
-            scores[index] = evaluator.evaluate(model.transform(valid_rows))
+        def score(param_map: dict) -> float:
+            model = estimator.fit(fit_rows, param_map)
+            return evaluator.evaluate(model.transform(valid_rows))
+
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            scores = list(pool.map(score, maps))
     finally:
         fit_rows.unpersist()
         valid_rows.unpersist()

@@ -3,8 +3,7 @@
 View files: a row is valid when its chapter id is present and in the catalog.
 Valid rows are deduplicated (an exact copy carries the same ``source_file``, so
 copies never span files); invalid rows go to a quarantine with a reason. Work
-is done in *loads*: a load writes its clean rows (partitioned by source
-file), quarantine, per-file report and file list under its own id, and is
+is done in *loads*: a load writes its clean rows, quarantine, per-file report and file list under its own id, and is
 visible only once logged in ``_commits``. A batch load takes the source files
 not loaded yet; a rerun of a stopped load recomputes the same pending files,
 hence the same id, and overwrites its folders. A stream load is one
@@ -31,6 +30,7 @@ VIEW_SCHEMA = ("user_id bigint, chapter_id bigint, viewed_at timestamp, logged_a
                "source_file string")
 
 
+
 def _commit_log(spark: SparkSession, root: str) -> DataFrame | None:
     try:
         return spark.read.schema("load_id string").json(f"{root}/_commits").distinct()
@@ -46,9 +46,9 @@ def committed_loads(spark: SparkSession, root: str) -> list[str]:
 def read_committed(spark: SparkSession, root: str, part: str) -> DataFrame | None:
     """Rows of ``part`` ('clean', 'quarantine', 'report', 'files') from committed loads.
 
-    Each part is one table partitioned by ``load_id`` (clean rows also by
-    ``source_file``); uncommitted loads are filtered out by a semi join with the
-    commit log, which prunes their partitions.
+    Each part is one table partitioned by ``load_id``; uncommitted loads are
+    filtered out by a semi join with the commit log, which prunes their
+    partitions.
     """
     log = _commit_log(spark, root)
     if log is None:
@@ -111,12 +111,16 @@ def ingest_view_load(spark: SparkSession, raw: DataFrame, chapters: DataFrame, r
     try:
         files = tagged.select("source_file").distinct()
         clean = tagged.where(F.col("reason").isNull()).select(*VIEW_COLUMNS).distinct()
-        prior = read_committed(spark, root, "clean")
+        prior = None if whole_files else read_committed(spark, root, "clean")
         if prior is not None:
-            earlier = prior.join(small_side(files), "source_file", "left_semi")
+            # Copies share logged_at, so only earlier rows inside this batch's
+            # logged_at range can be copies; the range filter reaches the scan
+            # and skips the files of other arrival periods.
+            lo, hi = tagged.agg(F.min("logged_at"), F.max("logged_at")).first()
+            earlier = prior.where(F.col("logged_at").between(lo, hi))
             clean = clean.join(earlier, list(VIEW_COLUMNS), "left_anti")
         tag = F.lit(load_id).alias("load_id")
-        _write_load(clean.select("*", tag), f"{root}/clean", "source_file")
+        _write_load(clean.select("*", tag), f"{root}/clean")
         _write_load(tagged.where(F.col("reason").isNotNull()).select("*", tag), f"{root}/quarantine")
         kept = (spark.read.schema(f"{VIEW_SCHEMA}, load_id string").parquet(f"{root}/clean")
                 .where(F.col("load_id") == load_id)
