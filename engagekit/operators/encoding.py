@@ -60,11 +60,26 @@ def _lookup_maps(dictionary: DataFrame) -> dict[str, dict]:
     return maps
 
 
+def _invalid(value: Column, src: str, size: int, handle_invalid: str) -> Column:
+    """What a value without an index becomes: NULL, index ``size``, or an error."""
+    if handle_invalid == "null":
+        return value
+    if handle_invalid == "keep":
+        return F.coalesce(value, F.lit(float(size)))
+    if handle_invalid == "error":
+        message = F.concat(F.lit(f"no index for {src} = "), F.coalesce(as_label(src), F.lit("NULL")))
+        return F.when(value.isNull(), F.raise_error(message).cast("double")).otherwise(value)
+    raise ValueError(f"handle_invalid must be null, keep or error, not {handle_invalid!r}")
+
+
 def index_columns(df: DataFrame, dictionary: DataFrame, cols: Mapping[str, str],
-                  sizes: Mapping[str, int] | None = None) -> DataFrame:
-    """Add an index column per ``{source: output}``; unseen values get NULL.
+                  sizes: Mapping[str, int] | None = None, handle_invalid: str = "null") -> DataFrame:
+    """Add an index column per ``{source: output}``.
 
     A NULL source value gets the dictionary's NULL category if it has one.
+    Values with no index (unseen, or NULL without a NULL category) become NULL
+    (``handle_invalid="null"``), the index after the last one (``"keep"``, like
+    ``StringIndexer(handleInvalid="keep")``), or fail the job (``"error"``).
     """
     sizes = dict(sizes) if sizes is not None else dictionary_sizes(dictionary)
     if sum(sizes.get(c, 0) for c in cols) <= MAP_LOOKUP_MAX:
@@ -80,7 +95,7 @@ def index_columns(df: DataFrame, dictionary: DataFrame, cols: Mapping[str, str],
                 value = F.lit(None).cast("double")
             if null_index is not None:
                 value = F.when(F.col(src).isNull(), F.lit(null_index)).otherwise(value)
-            exprs[out] = value.cast("double")
+            exprs[out] = _invalid(value.cast("double"), src, sizes.get(src, 0), handle_invalid)
         return df.withColumns(exprs)
     for src, out in cols.items():
         part = small_side(dictionary.where(F.col("column_name") == src)
@@ -88,9 +103,21 @@ def index_columns(df: DataFrame, dictionary: DataFrame, cols: Mapping[str, str],
         df = (df.withColumn("__key", as_label(src))
               .join(part, F.col("__key").eqNullSafe(F.col("__label")), "left")
               .drop("__key", "__label"))
+        df = df.withColumn(out, _invalid(F.col(out), src, sizes.get(src, 0), handle_invalid))
     return df
 
 
+def decode_index(df: DataFrame, dictionary: DataFrame, column: str, index_col: str,
+                 out: str) -> DataFrame:
+    """Add ``out``: the label that ``index_col`` stands for in ``column``'s dictionary."""
+    labels = {r[0]: r[1] for r in dictionary.where(F.col("column_name") == column)
+              .select("index", "label").collect()}
+    if not labels:
+        return df.withColumn(out, F.lit(None).cast("string"))
+    lookup = F.create_map(*[x for k, v in labels.items() for x in (F.lit(k), F.lit(v))])
+    return df.withColumn(out, lookup[F.col(index_col).cast("double")])
+
+
 def one_hot(index: Column | str, categories: int) -> Column:
     """``categories - 1`` slots with 1.0 at the index; the last index and an
     unknown (NULL) index are all zeros."""

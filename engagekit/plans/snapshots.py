@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from engagekit.functions.columns import concat_series, mask_by_day, parse_period_code
+from engagekit.functions.columns import concat_series, mask_by_day, null_to_zero, parse_period_code
+from engagekit.operators.encoding import frequency_dictionary, index_columns
 from engagekit.sources.tables import load_table
 
 # Snapshot period-code columns and the letter each code carries.
@@ -123,3 +124,50 @@ SELECT column_name, value, count(*) AS rows,
        CAST(count(*) AS DOUBLE) / CAST(sum(count(*)) OVER (PARTITION BY column_name) AS DOUBLE) AS share
 FROM v GROUP BY column_name, value
 """
+
+
+# The six string mode columns of LTV snapshots (double-underscore spelling) and
+# the integer subscription mode column, which is zero-filled instead of indexed.
+LTV_MODES = (
+    "mode__event__ad_track__action_name__string_value",
+    "mode__event__ad_track__status_result__string_value",
+    "mode__event__ad_track__status_internet__string_value",
+    "mode__event__ad_track__status_Ad_position__string_value",
+    "mode__event__paid_ad_impression_all__ad_format__string_value",
+    "mode__event_name",
+)
+LTV_SUBSCRIPTION = "mode__event__in_app_purchase__subscription__int_value"
+# Daily columns kept as features: ad revenue days 0-30; later ad days and every
+# in-app and total day are dropped because they overlap the prediction target.
+LTV_KEPT_AD_DAYS = 31
+
+
+def trim_horizon(df: DataFrame) -> DataFrame:
+    """Drop ltv_ad days 31-60 and all ltv_iap and ltv_total days (0-60)."""
+    dropped = ([f"ltv_ad_d{k}" for k in range(LTV_KEPT_AD_DAYS, LTV_DAYS)]
+               + [f"ltv_iap_d{k}" for k in range(LTV_DAYS)]
+               + [f"ltv_total_d{k}" for k in range(LTV_DAYS)])
+    return df.drop(*dropped)
+
+
+def ltv_feature_rows(ltv: DataFrame) -> DataFrame:
+    """LTV training rows, in the original order of steps.
+
+    Rows with a day-0 ad revenue; the later horizon trimmed; the day 0-30 label
+    text built (before masking, so days 7-30 stay visible); period codes parsed;
+    the subscription mode zero-filled; first-week days masked by the weekday;
+    the six string modes indexed by frequency with NULL and unseen values at
+    the index after the last (the source columns stay).
+    """
+    rows = trim_horizon(ltv.where(F.col("ltv_ad_d0").isNotNull()))
+    rows = rows.withColumn("labels", concat_series([f"ltv_ad_d{k}" for k in range(LABEL_DAYS)]))
+    rows = rows.withColumns({col: parse_period_code(col, letter) for col, letter in PERIOD_CODES})
+    rows = rows.withColumn(LTV_SUBSCRIPTION, null_to_zero(LTV_SUBSCRIPTION))
+    rows = rows.withColumns(mask_by_day("ltv_ad_d", "snapshot_ts_day_of_week", MASKED_DAYS))
+    dictionary = frequency_dictionary(rows, list(LTV_MODES))
+    return index_columns(rows, dictionary, {c: f"{c}_index" for c in LTV_MODES}, handle_invalid="keep")
+
+
+def ltv_features(spark: SparkSession, base: str) -> DataFrame:
+    """Training features of the LTV snapshots (label text, parsed codes, masks, indexes)."""
+    return ltv_feature_rows(_ltv(spark, base))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from engagekit.operators import words as W
 from engagekit.session import new_run_dir
 from engagekit.sources.sinks import read_pairs_text, write_pairs
-from engagekit.sources.tables import load_table
+from engagekit.sources.tables import load_table, read_lines
 
 # Heavy hitters: report words with at least this share of all tokens ...
 FREQUENT_SUPPORT = 0.001
@@ -49,15 +49,26 @@ t AS (
 SUBTITLE_TOKENS_SQL = _TOKENS_SQL + "SELECT line_id, position, token, word FROM t"
 
 
+def count_and_write_words(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Count the words of ``lines`` (column ``line``) and write '(word,count)'
+    lines sorted by word to the new folder ``out_dir``; returns the written pairs."""
+    counts = W.count_words(W.tokenize_lines(lines, keep=()))
+    write_pairs(counts.orderBy("word"), "word", "count", out_dir)
+    return read_pairs_text(spark, out_dir, "word", "count").orderBy("word")
+
+
+def word_count_files(spark: SparkSession, text_path: str, out_dir: str) -> DataFrame:
+    """Word count over plain text files (one line per row; globs allowed)."""
+    return count_and_write_words(spark, read_lines(spark, text_path), out_dir)
+
+
 def word_count(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Word counts over all subtitle lines, written as '(word,count)' lines sorted by word.
 
     The output folder must not exist. The result is the written text read back.
     """
     out_dir = out_dir or new_run_dir(spark, "word_count")
-    counts = W.count_words(W.tokenize_lines(_lines(spark, base), keep=()))
-    write_pairs(counts.orderBy("word"), "word", "count", out_dir)
-    return read_pairs_text(spark, out_dir, "word", "count").orderBy("word")
+    return count_and_write_words(spark, _lines(spark, base).select("line"), out_dir)
 
 
 WORD_COUNT_SQL = _TOKENS_SQL + "SELECT word, count(*) AS count FROM t GROUP BY word"
