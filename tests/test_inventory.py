@@ -120,3 +120,21 @@ def test_ltv_features(spark, odd):
     sizes = {r[name] for r in rows}
     nulls = [r[f"{name}_index"] for r in rows if r[name] is None]
     assert all(i == len(sizes - {None}) for i in nulls)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_next_by_key_spans_ranges_of_a_hot_key(spark, partitions):
+    from engagekit.operators.history import next_by_key
+    # One key holds a third of the rows; ties in time are broken by seq.
+    rows = [(1, t // 2, t) for t in range(300)] + [(k, t, 1000 + k * 10 + t) for k in range(2, 62) for t in range(10)]
+    df = spark.createDataFrame(rows, "k long, t long, seq long")
+    got = {r.seq: r.nxt for r in next_by_key(df, "k", ["t", "seq"], "t", "nxt", partitions).collect()}
+    expected = {}
+    by_key = {}
+    for k, t, seq in rows:
+        by_key.setdefault(k, []).append((t, seq))
+    for k, items in by_key.items():
+        items.sort()
+        for (t, seq), nxt in zip(items, items[1:] + [None]):
+            expected[seq] = None if nxt is None else nxt[0]
+    assert got == expected
