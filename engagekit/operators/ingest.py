@@ -6,7 +6,8 @@ copies never span files); invalid rows go to a quarantine with a reason. Work
 is done in *loads*: a load writes its clean rows, quarantine, per-file report and file list under its own id, and is
 visible only once logged in ``_commits``. A batch load takes the source files
 not loaded yet; a rerun of a stopped load recomputes the same pending files,
-hence the same id, and overwrites its folders. A stream load is one
+hence the same id, and writes a new attempt of it (the unlogged attempt is
+never read). A stream load is one
 micro-batch, named by its batch id. Either way no row is lost or stored twice.
 
 Subscriber exports: rows collapse per (subscriber, month); a key whose rows
@@ -16,6 +17,7 @@ disagree is quarantined as a conflict instead of guessing a winner.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -32,40 +34,42 @@ VIEW_SCHEMA = ("user_id bigint, chapter_id bigint, viewed_at timestamp, logged_a
 
 
 def _commit_log(spark: SparkSession, root: str) -> DataFrame | None:
+    """(load_id, attempt) of every committed load; one attempt per load."""
     try:
-        return spark.read.schema("load_id string").json(f"{root}/_commits").distinct()
+        log = spark.read.schema("load_id string, attempt string").json(f"{root}/_commits")
     except AnalysisException:
         return None
+    return log.groupBy("load_id").agg(F.min("attempt").alias("attempt"))
 
 
 def committed_loads(spark: SparkSession, root: str) -> list[str]:
     log = _commit_log(spark, root)
-    return [] if log is None else [r[0] for r in log.collect()]
+    return [] if log is None else [r[0] for r in log.select("load_id").collect()]
 
 
 def read_committed(spark: SparkSession, root: str, part: str) -> DataFrame | None:
     """Rows of ``part`` ('clean', 'quarantine', 'report', 'files') from committed loads.
 
-    Each part is one table partitioned by ``load_id``; uncommitted loads are
-    filtered out by a semi join with the commit log, which prunes their
-    partitions.
+    Each part is one table partitioned by ``load_id`` and ``attempt``; only the
+    committed attempt of each load is read (a semi join with the commit log,
+    which prunes the other partitions).
     """
     log = _commit_log(spark, root)
     if log is None:
         return None
-    reader = spark.read.schema(f"{VIEW_SCHEMA}, load_id string") if part == "clean" else spark.read
+    reader = (spark.read.schema(f"{VIEW_SCHEMA}, load_id string, attempt string") if part == "clean"
+              else spark.read)
     try:
         df = reader.parquet(f"{root}/{part}")
     except AnalysisException:
         return None
-    df = df.join(small_side(log), "load_id", "left_semi")
-    return df.select(*VIEW_COLUMNS) if part == "clean" else df
+    df = df.join(small_side(log), ["load_id", "attempt"], "left_semi")
+    return df.select(*VIEW_COLUMNS) if part == "clean" else df.drop("attempt")
 
 
-def _write_load(df: DataFrame, path: str, *partitions: str) -> None:
-    """Write one load's rows, replacing only that load's partitions."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_id", *partitions).parquet(path))
+def _write_load(df: DataFrame, path: str) -> None:
+    """Append one attempt of a load as new partitions; nothing is replaced."""
+    df.write.mode("append").partitionBy("load_id", "attempt").parquet(path)
 
 
 def tag_views(raw: DataFrame, chapters: DataFrame) -> DataFrame:
@@ -119,21 +123,22 @@ def ingest_view_load(spark: SparkSession, raw: DataFrame, chapters: DataFrame, r
             lo, hi = tagged.agg(F.min("logged_at"), F.max("logged_at")).first()
             earlier = prior.where(F.col("logged_at").between(lo, hi))
             clean = clean.join(earlier, list(VIEW_COLUMNS), "left_anti")
-        tag = F.lit(load_id).alias("load_id")
-        _write_load(clean.select("*", tag), f"{root}/clean")
-        _write_load(tagged.where(F.col("reason").isNotNull()).select("*", tag), f"{root}/quarantine")
-        kept = (spark.read.schema(f"{VIEW_SCHEMA}, load_id string").parquet(f"{root}/clean")
-                .where(F.col("load_id") == load_id)
+        attempt = uuid.uuid4().hex
+        tag = [F.lit(load_id).alias("load_id"), F.lit(attempt).alias("attempt")]
+        _write_load(clean.select("*", *tag), f"{root}/clean")
+        _write_load(tagged.where(F.col("reason").isNotNull()).select("*", *tag), f"{root}/quarantine")
+        kept = (spark.read.schema(f"{VIEW_SCHEMA}, load_id string, attempt string").parquet(f"{root}/clean")
+                .where((F.col("load_id") == load_id) & (F.col("attempt") == attempt))
                 .groupBy("source_file").agg(F.count(F.lit(1)).alias("kept")))
         report = (tagged.groupBy("source_file")
                   .agg(F.count(F.lit(1)).alias("read"),
                        F.count("reason").alias("quarantined"))
                   .join(kept, "source_file", "left")
                   .select("source_file", "read", F.coalesce("kept", F.lit(0)).alias("kept"),
-                          "quarantined", tag))
+                          "quarantined", *tag))
         _write_load(report, f"{root}/report")
-        _write_load(files.select("*", tag), f"{root}/files")
-        (spark.createDataFrame([(load_id,)], "load_id string").coalesce(1)
+        _write_load(files.select("*", *tag), f"{root}/files")
+        (spark.createDataFrame([(load_id, attempt)], "load_id string, attempt string").coalesce(1)
          .write.mode("append").json(f"{root}/_commits"))
     finally:
         tagged.unpersist()

@@ -1,13 +1,15 @@
 """Model jobs: price regression, trial-conversion tree, retention classifier, recommender.
 
-Models and their encoders are saved below the session's checkpoint root
-(``engagekit/models/<name>/<dataset digest>``), where the scoring jobs find them;
+Models and their encoders are saved to a new folder below the session's
+checkpoint root (``engagekit/models/<name>/<dataset digest>/<id>``) and
+published in an append-only log there, where the scoring jobs find the latest;
 a scoring job trains the model first if none was saved for its dataset yet.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
@@ -47,11 +49,33 @@ RECOMMENDATIONS = 5
 REPORT_USERS = 5
 
 
-def model_dir(spark: SparkSession, name: str, base: str) -> str:
+def model_root(spark: SparkSession, name: str, base: str) -> str:
     digest = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:16]
     return work_dir(spark, "models", name, digest)
 
 
+def new_model_dir(spark: SparkSession, name: str, base: str) -> str:
+    """A fresh folder for one trained model and its encoders (never reused)."""
+    return f"{model_root(spark, name, base)}/{uuid.uuid4().hex}"
+
+
+def publish_model(spark: SparkSession, path: str) -> None:
+    """Record ``path`` as the latest saved model of its kind (append-only log)."""
+    root = path.rsplit("/", 1)[0]
+    (spark.createDataFrame([(path,)], "path string").withColumn("saved_at", F.current_timestamp())
+     .coalesce(1).write.mode("append").json(f"{root}/_saved"))
+
+
+def latest_model_dir(spark: SparkSession, name: str, base: str) -> str | None:
+    try:
+        log = spark.read.schema("path string, saved_at timestamp").json(
+            f"{model_root(spark, name, base)}/_saved")
+    except AnalysisException:
+        return None
+    row = log.orderBy(F.col("saved_at").desc(), F.col("path").desc()).first()
+    return None if row is None else row["path"]
+
+
 # ---------------------------------------------------------------- price model
 
 def _price_data(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
@@ -101,9 +125,10 @@ def train_price_model(spark: SparkSession, base: str):
     maps = grid(estimator, regParam=PRICE_REGS, elasticNetParam=PRICE_MIXES)
     evaluator = RegressionEvaluator(labelCol="price", predictionCol="prediction", metricName="r2")
     tuned = tune(estimator, maps, train, "listing_id", evaluator)
-    path = model_dir(spark, "price_model", base)
-    tuned.model.write().overwrite().save(f"{path}/regression")
-    dictionary.write.mode("overwrite").parquet(f"{path}/dictionary")
+    path = new_model_dir(spark, "price_model", base)
+    tuned.model.write().save(f"{path}/regression")
+    dictionary.write.parquet(f"{path}/dictionary")
+    publish_model(spark, path)
     return tuned, data
 
 
@@ -131,14 +156,12 @@ def price_tuning_candidates(spark: SparkSession, base: str) -> DataFrame:
 
 def price_model_scoring(spark: SparkSession, base: str) -> DataFrame:
     """Price estimates for every sale with a living area, from the saved model."""
-    path = model_dir(spark, "price_model", base)
-    try:
-        model = LinearRegressionModel.load(f"{path}/regression")
-        dictionary = spark.read.parquet(f"{path}/dictionary")
-    except (AnalysisException, Exception):
+    path = latest_model_dir(spark, "price_model", base)
+    if path is None:
         train_price_model(spark, base)[1].unpersist()
-        model = LinearRegressionModel.load(f"{path}/regression")
-        dictionary = spark.read.parquet(f"{path}/dictionary")
+        path = latest_model_dir(spark, "price_model", base)
+    model = LinearRegressionModel.load(f"{path}/regression")
+    dictionary = spark.read.parquet(f"{path}/dictionary")
     rows = price_rows(load_table(spark, base, "house_listings"), require_price=False)
     scored = model.transform(with_vector(price_features(rows, dictionary)))
     return scored.select("listing_id", "sale_date", "prediction")
@@ -165,11 +188,11 @@ def train_conversion_model(spark: SparkSession, base: str) -> tuple[PipelineMode
     tree = DecisionTreeClassifier(featuresCol="vec", labelCol="label", maxDepth=TREE_DEPTH,
                                   maxBins=TREE_BINS, impurity="gini", seed=SEED)
     model = Pipeline(stages=[indexer, assembler, tree]).fit(trials.where(F.col("split") == "train"))
-    path = model_dir(spark, "conversion_model", base)
-    model.write().overwrite().save(f"{path}/pipeline")
+    path = new_model_dir(spark, "conversion_model", base)
+    model.write().save(f"{path}/pipeline")
     spark.createDataFrame([(float(i), g) for i, g in enumerate(indexer.labels)],
-                          "country_index double, country_group string") \
-        .write.mode("overwrite").parquet(f"{path}/dictionary")
+                          "country_index double, country_group string").write.parquet(f"{path}/dictionary")
+    publish_model(spark, path)
     return model, trials
 
 
@@ -225,9 +248,10 @@ def train_retention_model(spark: SparkSession, base: str):
     evaluator = MulticlassClassificationEvaluator(labelCol="label_d", predictionCol="prediction",
                                                   metricName="accuracy")
     tuned = tune(estimator, maps, data.where(F.col("split") == "train"), "subscriber_id", evaluator)
-    path = model_dir(spark, "retention_model", base)
-    tuned.model.write().overwrite().save(f"{path}/classifier")
-    dictionary.write.mode("overwrite").parquet(f"{path}/dictionary")
+    path = new_model_dir(spark, "retention_model", base)
+    tuned.model.write().save(f"{path}/classifier")
+    dictionary.write.parquet(f"{path}/dictionary")
+    publish_model(spark, path)
     return tuned, data
 
 
@@ -247,14 +271,12 @@ def retention_model(spark: SparkSession, base: str) -> DataFrame:
 
 def retention_model_scoring(spark: SparkSession, base: str) -> DataFrame:
     """Retention probability of each subscriber's latest month when still active."""
-    path = model_dir(spark, "retention_model", base)
-    try:
-        model = LogisticRegressionModel.load(f"{path}/classifier")
-        dictionary = spark.read.parquet(f"{path}/dictionary")
-    except (AnalysisException, Exception):
+    path = latest_model_dir(spark, "retention_model", base)
+    if path is None:
         train_retention_model(spark, base)[1].unpersist()
-        model = LogisticRegressionModel.load(f"{path}/classifier")
-        dictionary = spark.read.parquet(f"{path}/dictionary")
+        path = latest_model_dir(spark, "retention_model", base)
+    model = LogisticRegressionModel.load(f"{path}/classifier")
+    dictionary = spark.read.parquet(f"{path}/dictionary")
     latest = latest_snapshots(load_table(spark, base, "subscriber_months"))
     rows = latest.where(F.col("is_cancelled") == F.lit(False))
     scored = model.transform(with_vector(retention_features(rows, dictionary)))

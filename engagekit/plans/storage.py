@@ -64,25 +64,45 @@ SELECT CAST(course_id AS VARCHAR) AS course_id, title FROM course_titles
 """
 
 
+def _load_log(spark: SparkSession, target: str) -> DataFrame | None:
+    try:
+        log = spark.read.schema("load_id string, path string").json(f"{target}/_loads")
+    except AnalysisException:
+        return None
+    return log.groupBy("load_id").agg(F.min("path").alias("path"))
+
+
 def append_once(spark: SparkSession, df: DataFrame, target: str, load_id: str,
-                fmt: str = "parquet", options: Mapping[str, str] | None = None) -> None:
+                fmt: str = "parquet", options: Mapping[str, str] | None = None) -> bool:
     """Append ``df`` to the table at ``target`` exactly once per ``load_id``.
 
-    Each load is its own folder below the target, written in overwrite mode, so
-    a rerun after a stop replaces a partial load instead of adding rows twice.
-    Columns follow the existing target's order, matched by name.
+    Each load is written to a new folder below the target and then logged in
+    ``<target>/_loads``; a load already logged is skipped, and an attempt that
+    stopped before its log entry is never read, so a rerun adds no row twice.
+    Columns follow the existing target's order, matched by name. Returns
+    whether rows were appended.
     """
-    try:
-        existing = read_table(spark, f"{target}/load-*", fmt, options)
+    log = _load_log(spark, target)
+    if log is not None and log.where(F.col("load_id") == load_id).limit(1).count():
+        return False
+    existing = read_appended(spark, target, fmt, options)
+    if existing is not None:
         df = df.select(*existing.columns, *[c for c in df.columns if c not in existing.columns])
-    except AnalysisException:
-        pass
-    df.write.format(fmt).options(**dict(options or {})).mode("overwrite").save(f"{target}/load-{load_id}")
+    path = f"{target}/load-{versioned.new_attempt()}"
+    df.write.format(fmt).options(**dict(options or {})).mode("errorifexists").save(path)
+    (spark.createDataFrame([(load_id, path)], "load_id string, path string").coalesce(1)
+     .write.mode("append").json(f"{target}/_loads"))
+    return True
 
 
 def read_appended(spark: SparkSession, target: str, fmt: str = "parquet",
-                  options: Mapping[str, str] | None = None) -> DataFrame:
-    return read_table(spark, f"{target}/load-*", fmt, options)
+                  options: Mapping[str, str] | None = None) -> DataFrame | None:
+    """All committed loads of an ``append_once`` target (None if there are none)."""
+    log = _load_log(spark, target)
+    if log is None:
+        return None
+    paths = sorted(r[0] for r in log.select("path").collect())
+    return spark.read.format(fmt).options(**dict(options or {})).load(paths)
 
 
 def table_append(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
@@ -114,16 +134,24 @@ def segment_features_job(spark: SparkSession, source: str, target: str, fmt: str
                          options: Mapping[str, str] | None = None) -> DataFrame:
     """Read segments through ``fmt``, encode them and overwrite the training table.
 
-    The dictionary is saved next to the table (``<target>_dictionary``) for
-    incremental encoding of later arrivals.
+    The dictionary is committed next to the table (``<target>_dictionaries``)
+    for incremental encoding of later arrivals.
     """
     segments = read_table(spark, source, fmt, options)
     encoded, dictionary = encode_segments(segments)
-    dictionary.write.mode("overwrite").parquet(f"{target}_dictionary")
+    _commit_dictionary(spark, target, dictionary)
     overwrite_table(encoded, target)
     return spark.read.parquet(target)
 
 
+def _commit_dictionary(spark: SparkSession, target: str, dictionary: DataFrame) -> DataFrame:
+    root = f"{target}_dictionaries"
+    current = versioned.latest_version(spark, root)
+    version = 0 if current is None else current + 1
+    versioned.commit(spark, root, version, versioned.new_attempt(), dictionary)
+    return versioned.read_version(spark, root, version)
+
+
 def segment_features(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
     """Segment snapshots as numeric training features (overwrites the training table)."""
     target = target or new_run_dir(spark, "segment_features")
@@ -137,7 +165,7 @@ def append_segment_features(spark: SparkSession, new_rows: DataFrame, target: st
     Values never seen before get new indexes after the existing ones (by falling
     frequency in the new rows), so no existing index changes meaning.
     """
-    dictionary = spark.read.parquet(f"{target}_dictionary")
+    dictionary = versioned.read_latest(spark, f"{target}_dictionaries")
     fresh = frequency_dictionary(new_rows, list(SEGMENT_MODES)).join(
         dictionary.select("column_name", "label"), ["column_name", "label"], "left_anti")
     offsets = dictionary.groupBy("column_name").agg(F.count(F.lit(1)).alias("offset"))
@@ -146,9 +174,7 @@ def append_segment_features(spark: SparkSession, new_rows: DataFrame, target: st
                 .select("column_name", "label",
                         (F.coalesce("offset", F.lit(0)) + F.row_number().over(renumber) - 1)
                         .cast("double").alias("index"), "rows"))
-    full = dictionary.unionByName(extended)
-    full.write.mode("overwrite").parquet(f"{target}_dictionary_next")
-    full = spark.read.parquet(f"{target}_dictionary_next")
+    full = _commit_dictionary(spark, target, dictionary.unionByName(extended))
     encoded, _ = encode_segments(new_rows, full)
     append_once(spark, encoded, f"{target}_appended", load_id)
     return read_appended(spark, f"{target}_appended")
@@ -185,17 +211,29 @@ def merge_subscriber_months(spark: SparkSession, exports: DataFrame, root: str,
     A load already committed is skipped. Returns the target's rows.
     """
     if versioned.step_version(spark, f"{root}/table", load_id) is None:
+        attempt = versioned.new_attempt()
         good, conflicts = collapse_by_key(exports, SUBSCRIBER_KEY)
-        conflicts.write.mode("overwrite").parquet(f"{root}/quarantine/load-{load_id}")
+        conflicts.write.mode("errorifexists").parquet(f"{root}/quarantine/{attempt}")
         current = versioned.latest_version(spark, f"{root}/table")
         merged = good
         if current is not None:
             old = versioned.read_version(spark, f"{root}/table", current)
             merged = old.join(good.select(*SUBSCRIBER_KEY), list(SUBSCRIBER_KEY), "left_anti").unionByName(good)
-        versioned.commit(spark, f"{root}/table", 0 if current is None else current + 1, load_id, merged)
+        versioned.commit(spark, f"{root}/table", 0 if current is None else current + 1, load_id, merged,
+                         attempt=attempt)
     return versioned.read_latest(spark, f"{root}/table")
 
 
+def read_subscriber_quarantine(spark: SparkSession, root: str, load_id: str) -> DataFrame | None:
+    """Conflicting rows quarantined by the committed attempt of ``load_id``."""
+    log = versioned.committed(spark, f"{root}/table")
+    entry = None if log is None else log.where(F.col("step") == load_id).first()
+    if entry is None:
+        return None
+    attempt = entry["path"].rsplit("-", 1)[1]
+    return spark.read.parquet(f"{root}/quarantine/{attempt}")
+
+
 def subscriber_months_ingest(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Subscriber months keyed by (subscriber, month), repeats collapsed, conflicts quarantined."""
     root = root or new_run_dir(spark, "subscriber_months_ingest")

@@ -1,59 +1,72 @@
 """Whole-table versions for merge targets on plain file formats.
 
-Parquet has no MERGE, so a merged table is written as a new version folder
-(``<root>/version-<n>``) and then recorded in a small commit log
-(``<root>/_commits``). Readers take the highest logged version. A crash
-between the write and the log entry leaves an unlogged folder that the next
-run of the same step overwrites, so every step can be replayed safely.
-Table formats with native MERGE (Delta, Iceberg) make this unnecessary.
+Parquet has no MERGE, so a merged table is written as a new version folder and
+then recorded in an append-only commit log (``<root>/_commits``: version,
+step, path). Readers take the highest logged version. Every write goes to a
+fresh folder, so nothing is ever overwritten or deleted: a crash between the
+write and the log entry leaves an unlogged folder that readers ignore, and the
+step is simply run again. Table formats with native MERGE (Delta, Iceberg)
+make this unnecessary.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LOG_SCHEMA = "version bigint, step string, path string"
+
 
-def _version_path(root: str, version: int) -> str:
-    return f"{root}/version-{version:08d}"
+def new_attempt() -> str:
+    return uuid.uuid4().hex
 
 
 def committed(spark: SparkSession, root: str) -> DataFrame | None:
-    """The commit log (version, step) or None if nothing was committed yet."""
+    """The commit log (version, step, path) or None if nothing was committed yet."""
     try:
-        return spark.read.schema("version bigint, step string").json(f"{root}/_commits")
+        return spark.read.schema(LOG_SCHEMA).json(f"{root}/_commits")
     except AnalysisException:
         return None
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
+def _latest_entry(spark: SparkSession, root: str, step: str | None = None):
     log = committed(spark, root)
     if log is None:
         return None
-    return log.agg(F.max("version")).first()[0]
+    if step is not None:
+        log = log.where(F.col("step") == step)
+    return log.orderBy(F.col("version").desc()).first()
+
+
+def latest_version(spark: SparkSession, root: str) -> int | None:
+    entry = _latest_entry(spark, root)
+    return None if entry is None else entry["version"]
 
 
 def step_version(spark: SparkSession, root: str, step: str) -> int | None:
     """Version that committed ``step``, if any (steps are idempotency keys)."""
-    log = committed(spark, root)
-    if log is None:
-        return None
-    return log.where(F.col("step") == step).agg(F.max("version")).first()[0]
+    entry = _latest_entry(spark, root, step)
+    return None if entry is None else entry["version"]
 
 
 def read_version(spark: SparkSession, root: str, version: int, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(_version_path(root, version))
+    path = committed(spark, root).where(F.col("version") == version).first()["path"]
+    return spark.read.format(fmt).load(path)
 
 
 def read_latest(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame | None:
-    version = latest_version(spark, root)
-    return None if version is None else read_version(spark, root, version, fmt)
+    entry = _latest_entry(spark, root)
+    return None if entry is None else spark.read.format(fmt).load(entry["path"])
 
 
 def commit(spark: SparkSession, root: str, version: int, step: str, df: DataFrame,
-           fmt: str = "parquet") -> None:
-    """Write ``df`` as ``version`` and log it as the result of ``step``."""
-    df.write.format(fmt).mode("overwrite").save(_version_path(root, version))
-    (spark.createDataFrame([(version, step)], "version bigint, step string")
+           fmt: str = "parquet", attempt: str | None = None) -> str:
+    """Write ``df`` to a new folder and log it as ``version``, the result of ``step``."""
+    path = f"{root}/version-{version:08d}-{attempt or new_attempt()}"
+    df.write.format(fmt).mode("errorifexists").save(path)
+    (spark.createDataFrame([(version, step, path)], LOG_SCHEMA)
      .coalesce(1).write.mode("append").json(f"{root}/_commits"))
+    return path

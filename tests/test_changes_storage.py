@@ -64,8 +64,8 @@ def test_tsv_round_trip_keeps_values(spark, tmp_path):
 def test_append_is_exactly_once(spark, odd, tmp_path):
     target = str(tmp_path / "target")
     src = load_table(spark, odd, "segment_snapshots")
-    storage.append_once(spark, src, target, "first")
-    storage.append_once(spark, src, target, "first")
+    assert storage.append_once(spark, src, target, "first")
+    assert not storage.append_once(spark, src, target, "first")
     assert storage.read_appended(spark, target).count() == src.count()
     storage.append_once(spark, src.select(*reversed(src.columns)), target, "second")
     both = storage.read_appended(spark, target)
@@ -100,7 +100,7 @@ def test_subscriber_ingest_quarantine_and_rerun(spark, odd, tmp_path):
     n = first.count()
     assert storage.merge_subscriber_months(spark, exports, root, "load-a").count() == n
     assert storage.merge_subscriber_months(spark, exports, root, "load-b").count() == n
-    conflicts = spark.read.parquet(f"{root}/quarantine/load-load-a")
+    conflicts = storage.read_subscriber_quarantine(spark, root, "load-a")
     expected = duck(odd).sql("""WITH d AS (SELECT DISTINCT * FROM subscriber_months)
         SELECT count(*) FROM d JOIN (SELECT subscriber_id, observation_date FROM d GROUP BY 1, 2
         HAVING count(*) > 1) k USING (subscriber_id, observation_date)""").fetchall()[0][0]
