@@ -131,6 +131,6 @@ def daily_viewer_stream(spark: SparkSession, landing: str, chapters: DataFrame,
     per_user = views.groupBy(F.window("viewed_at", "1 day").alias("day"), "course_id", "user_id").count()
     per_day = (per_user.groupBy(F.window(F.window_time("day"), "1 day").alias("day"), "course_id")
                .agg(F.count(F.lit(1)).alias("viewers"))
-               .select(F.to_date(F.col("day.start")).alias("view_date"), "course_id", "viewers"))
+               .select(eng.utc_date("day.start").alias("view_date"), "course_id", "viewers"))
     writer = per_day.writeStream.outputMode("append").format("parquet").option("path", output)
     return start(writer, checkpoint, trigger)

@@ -25,3 +25,32 @@ CASES = [
 def test_matches_sql(spark, sf001, odd, job, sql):
     for base in (sf001, odd):
         assert_same(job(spark, base), sql, base)
+
+
+@pytest.mark.parametrize("base_name", ["sf001", "odd"])
+def test_course_viewers_within_error(spark, request, base_name):
+    from tests.support import duck
+    base = request.getfixturevalue(base_name)
+    exact = dict(duck(base).sql("""
+        SELECT l.course_id, count(DISTINCT v.user_id)
+        FROM chapter_views v JOIN (SELECT DISTINCT chapter_id, course_id FROM chapters) l
+          ON l.chapter_id = v.chapter_id
+        GROUP BY l.course_id""").fetchall())
+    got = {r.course_id: r.viewers for r in courses.course_viewers_approx(spark, base).collect()}
+    assert set(got) == set(exact)
+    errs = [abs(got[c] - exact[c]) / exact[c] for c in exact]
+    assert max(errs) <= 0.10
+    assert sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    from engagekit.operators.engagement import utc_date
+    df = spark.sql("SELECT TIMESTAMP '2024-01-01 23:30:00 UTC' AS ts")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        assert str(df.select(utc_date("ts")).first()[0]) == "2024-01-01"
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        assert str(df.select(utc_date("ts")).first()[0]) == "2024-01-01"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
