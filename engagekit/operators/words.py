@@ -66,15 +66,6 @@ def top_words(counts: DataFrame, by: str, k: int) -> DataFrame:
             .where(F.col("rank") <= k))
 
 
-def _misra_gries_reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """Keep at most ``capacity`` counters: subtract the (capacity+1)-th largest count."""
-    if len(counts) <= capacity:
-        return counts
-    cut = counts.nlargest(capacity + 1).iloc[-1]
-    reduced = counts - cut
-    return reduced[reduced > 0]
-
-
 def heavy_hitter_summaries(words: DataFrame, col: str, capacity: int) -> DataFrame:
     """Per-partition Misra-Gries summaries of ``col`` plus each partition's total.
 
@@ -82,8 +73,18 @@ def heavy_hitter_summaries(words: DataFrame, col: str, capacity: int) -> DataFra
     counts underestimate the truth by at most (partition tokens) / (capacity + 1).
     Output rows: (item, count, is_total); one is_total row per partition carries
     its token count. Summed over partitions the error bound becomes N / (capacity + 1).
+    The task function refers only to pandas and captured values, so it is
+    shipped to the Python workers by value.
     """
 
+    def reduce(counts: pd.Series) -> pd.Series:
+        # Keep at most ``capacity`` counters: subtract the (capacity+1)-th largest count.
+        if len(counts) <= capacity:
+            return counts
+        cut = counts.nlargest(capacity + 1).iloc[-1]
+        reduced = counts - cut
+        return reduced[reduced > 0]
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = pd.Series(dtype="int64")
         total = 0
@@ -91,8 +92,8 @@ def heavy_hitter_summaries(words: DataFrame, col: str, capacity: int) -> DataFra
             total += len(pdf)
             acc = acc.add(pdf[col].value_counts(dropna=True), fill_value=0)
             if len(acc) > 4 * capacity:
-                acc = _misra_gries_reduce(acc, capacity)
-        acc = _misra_gries_reduce(acc, capacity)
+                acc = reduce(acc)
+        acc = reduce(acc)
         yield pd.DataFrame({"item": acc.index.astype(str), "count": acc.values.astype("int64"),
                             "is_total": False})
         yield pd.DataFrame({"item": [None], "count": [total], "is_total": [True]})

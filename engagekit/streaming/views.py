@@ -36,34 +36,42 @@ def view_ingest_stream(spark: SparkSession, landing: str, chapters: DataFrame, r
     return start(views.writeStream.foreachBatch(load), checkpoint, trigger)
 
 
-def _points(fraction: float) -> int:
-    for bound, points in COMPLETION_TIERS:
-        if fraction > bound:
-            return points
-    return 0
-
-
-def _update_progress(key: tuple, batches: Iterator[pd.DataFrame],
-                     state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per (user, course): chapters seen so far and rows watched; emits the
-    course's points before and after this batch's new chapters."""
-    seen = set(state.get[0]) if state.exists else set()
-    watched = int(state.get[1]) if state.exists else 0
-    total = 0
-    before = watched
-    for pdf in batches:
-        total = int(pdf["total"].iloc[0])
-        fresh = pdf.drop_duplicates("chapter_id")
-        for chapter, rows in zip(fresh["chapter_id"], fresh["k"]):
-            if int(chapter) not in seen:
-                seen.add(int(chapter))
-                watched += int(rows)
-    if watched == before and state.exists:
-        return
-    state.update((sorted(seen), watched))
-    yield pd.DataFrame({"course_id": [key[1]],
-                        "old_points": [_points(before / total) if before else 0],
-                        "new_points": [_points(watched / total)]})
+def progress_updater(tiers=COMPLETION_TIERS):
+    """The keyed state function of ``course_score_stream``.
+
+    Per (user, course): the chapters seen so far and the catalog rows they
+    account for; emits the course's points before and after this batch's new
+    chapters. Built as a closure over plain values, so it is shipped to the
+    Python workers by value.
+    """
+    bounds = tuple(tiers)
+
+    def points(fraction: float) -> int:
+        for bound, value in bounds:
+            if fraction > bound:
+                return value
+        return 0
+
+    def update(key: tuple, batches: Iterator[pd.DataFrame],
+               state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = set(state.get[0]) if state.exists else set()
+        watched = int(state.get[1]) if state.exists else 0
+        before = watched
+        total = 0
+        for pdf in batches:
+            total = int(pdf["total"].iat[0])
+            for chapter, rows in zip(pdf["chapter_id"].tolist(), pdf["k"].tolist()):
+                if chapter not in seen:
+                    seen.add(chapter)
+                    watched += int(rows)
+        if watched == before and state.exists:
+            return
+        state.update((sorted(seen), watched))
+        yield pd.DataFrame({"course_id": [key[1]],
+                            "old_points": [points(before / total) if before else 0],
+                            "new_points": [points(watched / total)]})
+
+    return update
 
 
 def course_score_stream(spark: SparkSession, landing: str, chapters: DataFrame, root: str,
@@ -84,7 +92,7 @@ def course_score_stream(spark: SparkSession, landing: str, chapters: DataFrame,
              .where(F.col("chapter_id").isNotNull()).select("user_id", "chapter_id"))
     changes = (views.join(small_side(listing), "chapter_id", "inner")
                .groupBy("user_id", "course_id")
-               .applyInPandasWithState(_update_progress,
+               .applyInPandasWithState(progress_updater(),
                                        "course_id long, old_points int, new_points int",
                                        "seen array<bigint>, watched bigint", "update",
                                        GroupStateTimeout.NoTimeout))
