@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from engagekit.functions.columns import parse_period_code
 from engagekit.operators.encoding import frequency_dictionary, index_columns
-from engagekit.operators.ingest import collapse_by_key, ingest_view_load, read_committed
+from engagekit.operators.ingest import VIEW_SCHEMA, collapse_by_key, ingest_view_load, read_committed
 from engagekit.plans.snapshots import PERIOD_CODES, SEGMENT_MODES
 from engagekit.session import new_run_dir
 from engagekit.sources import versioned
@@ -180,6 +180,13 @@ def append_segment_features(spark: SparkSession, new_rows: DataFrame, target: st
     return read_appended(spark, f"{target}_appended")
 
 
+def read_view_files(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
+    """Raw view files with the fixed view schema (CSV with a checked header, or Parquet)."""
+    if fmt == "csv":
+        return read_csv(spark, path, VIEW_SCHEMA, strict_header=True)
+    return spark.read.format(fmt).schema(VIEW_SCHEMA).load(path)
+
+
 def ingest_views(spark: SparkSession, raw: DataFrame, chapters: DataFrame, root: str) -> DataFrame:
     """Run one view-file load into ``root`` and return the clean table."""
     ingest_view_load(spark, raw, chapters, root)
