@@ -54,7 +54,7 @@ class Tuned:
 
 
 def tune(estimator: Estimator, maps: list[dict], train: DataFrame, key: str, evaluator: Evaluator,
-         train_ratio: float = 0.8, seed: int = 43, parallelism: int = 4) -> Tuned:
+         train_ratio: float = 0.8, seed: int = 43, parallelism: int = 8) -> Tuned:
     """Fit every candidate on an inner keyed split of ``train``, score it on the
     validation part, and refit the best one on all of ``train``.
 
@@ -70,7 +70,7 @@ def tune(estimator: Estimator, maps: list[dict], train: DataFrame, key: str, eva
             model = estimator.fit(fit_rows, param_map)
             return evaluator.evaluate(model.transform(valid_rows))
 
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(maps)))) as pool:
             scores = list(pool.map(score, maps))
     finally:
         fit_rows.unpersist()

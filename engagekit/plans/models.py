@@ -128,10 +128,16 @@ def train_price_model(spark: SparkSession, base: str):
     path = new_model_dir(spark, "price_model", base)
     tuned.model.write().save(f"{path}/regression")
     dictionary.write.parquet(f"{path}/dictionary")
+    _candidate_frame(spark, tuned).write.parquet(f"{path}/candidates")
     publish_model(spark, path)
     return tuned, data
 
 
+def _candidate_frame(spark: SparkSession, tuned) -> DataFrame:
+    rows = [(float(m["regParam"]), float(m["elasticNetParam"]), float(s)) for m, s in tuned.candidates]
+    return spark.createDataFrame(rows, "reg_param double, elastic_net_param double, validation_r2 double")
+
+
 def price_model(spark: SparkSession, base: str) -> DataFrame:
     """Train and holdout fit of the tuned price model with the chosen penalties."""
     tuned, data = train_price_model(spark, base)
@@ -147,11 +153,13 @@ def price_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def price_tuning_candidates(spark: SparkSession, base: str) -> DataFrame:
-    """Validation R² of each of the nine penalty pairs tried when tuning."""
-    tuned, data = train_price_model(spark, base)
-    data.unpersist()
-    rows = [(float(m["regParam"]), float(m["elasticNetParam"]), float(s)) for m, s in tuned.candidates]
-    return spark.createDataFrame(rows, "reg_param double, elastic_net_param double, validation_r2 double")
+    """Validation R² of each of the nine penalty pairs tried when tuning
+    (saved with the price model; the model is trained first if none is saved)."""
+    path = latest_model_dir(spark, "price_model", base)
+    if path is None:
+        train_price_model(spark, base)[1].unpersist()
+        path = latest_model_dir(spark, "price_model", base)
+    return spark.read.parquet(f"{path}/candidates")
 
 
 def price_model_scoring(spark: SparkSession, base: str) -> DataFrame:
@@ -207,8 +215,17 @@ def conversion_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def conversion_tree_predictions(spark: SparkSession, base: str) -> DataFrame:
-    """Holdout trials with label, predicted label and the leaf's conversion share."""
-    model, trials = train_conversion_model(spark, base)
+    """Holdout trials with label, predicted label and the leaf's conversion share.
+
+    Uses the saved conversion tree (training it first if none is saved); the
+    keyed split reproduces the same holdout rows.
+    """
+    path = latest_model_dir(spark, "conversion_model", base)
+    if path is None:
+        train_conversion_model(spark, base)
+        path = latest_model_dir(spark, "conversion_model", base)
+    model = PipelineModel.load(f"{path}/pipeline")
+    trials = keyed_split(_trials_labelled(spark, base), "trial_id", CONVERSION_TRAIN, SEED)
     scored = model.transform(trials.where(F.col("split") == "holdout"))
     return scored.select("trial_id", F.col("label").cast("int").alias("label"),
                          F.col("prediction").cast("int").alias("prediction"),
