@@ -109,6 +109,7 @@ def test_subscriber_ingest_quarantine_and_rerun(spark, odd, tmp_path):
 
 
 def test_strict_csv_header_rejects_reordered_columns(spark, tmp_path):
+    # Made-up subscriber exports; the second file swaps two header names.
     good = tmp_path / "good.csv"
     bad = tmp_path / "bad.csv"
     header = ("subscriber_id,observation_date,is_cancelled,payment_method_type,country,"

@@ -27,6 +27,7 @@ def test_read_pairs_and_globs(spark, tmp_path):
 
 
 def test_csv_with_header_infers_types(spark, tmp_path):
+    # Made-up house rows split over two files.
     (tmp_path / "h1.csv").write_text("price,bedrooms\n100.5,3\n")
     (tmp_path / "h2.csv").write_text("price,bedrooms\n200.0,4\n")
     df = read_csv(spark, str(tmp_path / "h*.csv"))

@@ -97,6 +97,7 @@ def test_watch_time_quantiles_within_rank_error(spark, request, base_name):
 
 
 def test_small_course_case(spark):
+    # A small made-up case: three courses, two users, repeat views.
     views = spark.createDataFrame(
         [(14, 96), (14, 97), (13, 96), (13, 96), (13, 96), (14, 99), (13, 100)],
         "user_id long, chapter_id long")
@@ -114,6 +115,7 @@ def test_point_bounds_are_strict(spark):
 
 
 def test_column_rules(spark):
+    # Made-up codes, countries and values covering the edge cases of each rule.
     df = spark.createDataFrame(
         [("D3", "GB", 3.0, 1), ("D07", "UNKNOWN", 0.5, 0), ("3", "EL", 0.0, None), ("D", "GR", -1.0, 3),
          ("d3", "gb", None, 2), (None, None, float("nan"), None)],

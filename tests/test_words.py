@@ -69,7 +69,7 @@ def test_frequent_words_bounds(spark, request, base_name):
 
 
 def test_frequent_items_sketch_is_bounded_under_skew(spark):
-    # One item holds a third of the rows, the rest is a long tail of singletons.
+    # Made-up words: one holds a third of the rows, the rest is a long tail of singletons.
     rows = [("hot",)] * 3000 + [(f"w{i}",) for i in range(6000)]
     df = spark.createDataFrame(rows, "word string").repartition(7)
     got = {r.word: r.estimate for r in W.frequent_items(df, "word", 0.01, 0.005).collect()}
