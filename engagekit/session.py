@@ -16,18 +16,38 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
+def recommended_conf(shuffle_partitions: int = 8) -> dict[str, str]:
+    """Settings the jobs are tuned for, on a laptop or a large cluster.
+
+    AQE re-plans at run time (coalesces small shuffle partitions, splits skewed
+    join partitions, turns small joins into broadcasts, sizes rebalanced
+    writes); ``shuffle_partitions`` is the upper bound it coalesces from, so on
+    a cluster set it to a few times the total cores. Streams keep their state
+    in RocksDB (off-heap, spills to local disk, checkpointed to the shared
+    folder) instead of the JVM heap.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "engagekit", driver_memory: str = "8g") -> SparkSession:
-    """Session with the settings the jobs are tuned for: AQE on, UTC, no UI."""
+    """Session with ``recommended_conf`` settings, UTC and no UI."""
+    builder = SparkSession.builder.master(master).appName(app_name)
+    for key, value in recommended_conf(shuffle_partitions).items():
+        builder = builder.config(key, value)
     spark = (
-        SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        .config("spark.ui.enabled", "false")
+        builder.config("spark.ui.enabled", "false")
         .config("spark.driver.memory", driver_memory)
         .getOrCreate()
     )
