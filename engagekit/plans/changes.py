@@ -113,3 +113,18 @@ WITH r AS (SELECT *, row_number() OVER (PARTITION BY subscriber_id ORDER BY chan
 SELECT subscriber_id, changed_at, change_id, plan, country, monthly_price
 FROM r WHERE rn = 1 AND lower(trim(op)) <> 'delete'
 """
+
+
+def subscription_plan_mix(spark: SparkSession, base: str,
+                          at: datetime | str | None = DEFAULT_AS_OF) -> DataFrame:
+    """Subscriptions active at ``at`` per plan (as stored; NULL is its own plan),
+    with their mean monthly price."""
+    return (table_as_of(spark, base, at).groupBy("plan")
+            .agg(F.count(F.lit(1)).alias("subscribers"),
+                 F.avg("monthly_price").alias("avg_monthly_price")))
+
+
+SUBSCRIPTION_PLAN_MIX_SQL = """
+SELECT plan, count(*) AS subscribers, avg(monthly_price) AS avg_monthly_price
+FROM (""" + TABLE_AS_OF_SQL + """) s GROUP BY plan
+"""

@@ -291,3 +291,43 @@ def course_viewers_approx(spark: SparkSession, base: str) -> DataFrame:
             .join(small_side(listing), "chapter_id", "inner")
             .groupBy("course_id")
             .agg(F.approx_count_distinct("user_id", VIEWERS_RSD).alias("viewers")))
+
+
+def course_completion_rates(spark: SparkSession, base: str) -> DataFrame:
+    """Per course: viewers with progress, completers (over 90% watched), their rate
+    and the mean watched fraction."""
+    progress = user_course_progress(spark, base)
+    return (progress.groupBy("course_id")
+            .agg(F.count(F.lit(1)).alias("viewers"),
+                 F.count(F.when(F.col("points") == 10, F.lit(1))).alias("completers"),
+                 F.avg("fraction").alias("avg_fraction"))
+            .withColumn("completion_rate", F.col("completers") / F.col("viewers"))
+            .select("course_id", "viewers", "completers", "completion_rate", "avg_fraction"))
+
+
+COURSE_COMPLETION_RATES_SQL = _PROGRESS_SQL + """
+SELECT course_id, count(*) AS viewers, count(*) FILTER (WHERE fraction > 0.9) AS completers,
+       CAST(count(*) FILTER (WHERE fraction > 0.9) AS DOUBLE) / count(*) AS completion_rate,
+       avg(fraction) AS avg_fraction
+FROM p GROUP BY course_id
+"""
+
+
+def user_learning_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per user: courses started, courses completed, total completion points and
+    mean watched fraction over the courses started."""
+    progress = user_course_progress(spark, base)
+    return (progress.groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("courses"),
+                 F.count(F.when(F.col("points") == 10, F.lit(1))).alias("completed"),
+                 F.sum("points").cast("bigint").alias("points"),
+                 F.avg("fraction").alias("avg_fraction")))
+
+
+USER_LEARNING_SUMMARY_SQL = _PROGRESS_SQL + """
+SELECT user_id, count(*) AS courses, count(*) FILTER (WHERE fraction > 0.9) AS completed,
+       CAST(sum(CASE WHEN fraction > 0.9 THEN 10 WHEN fraction > 0.5 THEN 4
+                     WHEN fraction > 0.25 THEN 2 ELSE 0 END) AS BIGINT) AS points,
+       avg(fraction) AS avg_fraction
+FROM p GROUP BY user_id
+"""

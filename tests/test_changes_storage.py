@@ -10,6 +10,7 @@ CASES = [
     (changes.table_as_of, changes.TABLE_AS_OF_SQL),
     (changes.subscription_history_intervals, changes.SUBSCRIPTION_HISTORY_INTERVALS_SQL),
     (changes.subscription_merge, changes.SUBSCRIPTION_MERGE_SQL),
+    (changes.subscription_plan_mix, changes.SUBSCRIPTION_PLAN_MIX_SQL),
     (storage.table_read_selected, storage.TABLE_READ_SELECTED_SQL),
     (storage.table_dump_tsv, storage.TABLE_DUMP_TSV_SQL),
     (storage.table_append, storage.TABLE_APPEND_SQL),

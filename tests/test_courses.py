@@ -18,6 +18,8 @@ CASES = [
     (courses.chapter_popularity, courses.CHAPTER_POPULARITY_SQL),
     (courses.course_dropoff, courses.COURSE_DROPOFF_SQL),
     (courses.daily_course_viewers, courses.DAILY_COURSE_VIEWERS_SQL),
+    (courses.course_completion_rates, courses.COURSE_COMPLETION_RATES_SQL),
+    (courses.user_learning_summary, courses.USER_LEARNING_SUMMARY_SQL),
 ]
 
 

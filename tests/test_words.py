@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from engagekit.operators import words as W
 from engagekit.plans import words
