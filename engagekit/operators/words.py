@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from engagekit.functions.text import normalize_word, split_tokens
 from engagekit.operators.joins import small_side
+from engagekit.session import checkpoint_root
 
 
 def tokenize_lines(lines: DataFrame, keep: Sequence[str] = ("line_id",),
@@ -111,6 +112,7 @@ def frequent_items(words: DataFrame, col: str, support: float, error: float) ->
     runs once, and only N reaches the driver.
     """
     capacity = int(1.0 / error)
+    checkpoint_root(words.sparkSession)
     merged = (heavy_hitter_summaries(words, col, capacity)
               .groupBy("item", "is_total").agg(F.sum("count").alias("estimate"))
               .checkpoint())
