@@ -142,3 +142,18 @@ def test_recommendation_laws(spark, sf001):
         assert all(a.rating >= b.rating for a, b in zip(rows, rows[1:]))
     report = models.recommendation_report(spark, sf001).collect()
     assert len({r.userId for r in report}) == 5
+
+
+def test_depth_one_tree_splits_at_the_best_gini_threshold(spark, sf001):
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.feature import VectorAssembler
+    from engagekit.plans import trials
+    rows = (spark.read.parquet(f"{sf001}/free_trials.parquet")
+            .withColumn("label", F.when(F.col("payments_made") >= 1, 1.0).otherwise(0.0)))
+    vec = VectorAssembler(inputCols=["chapter_access_count"], outputCol="vec").transform(rows)
+    tree = DecisionTreeClassifier(featuresCol="vec", labelCol="label", maxDepth=1, maxBins=32,
+                                  impurity="gini", seed=42).fit(vec)
+    import re
+    threshold = float(re.search(r"If \(feature 0 <= ([0-9.]+)\)", tree.toDebugString).group(1))
+    best = trials.conversion_best_split(spark, sf001).first()
+    assert threshold == pytest.approx(best.threshold)
