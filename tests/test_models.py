@@ -157,3 +157,11 @@ def test_depth_one_tree_splits_at_the_best_gini_threshold(spark, sf001):
     threshold = float(re.search(r"If \(feature 0 <= ([0-9.]+)\)", tree.toDebugString).group(1))
     best = trials.conversion_best_split(spark, sf001).first()
     assert threshold == pytest.approx(best.threshold)
+
+
+def test_saved_country_index_matches_the_dictionary_job(spark, odd):
+    from engagekit.plans import trials
+    models.conversion_model(spark, odd)
+    saved = spark.read.parquet(f"{models.latest_model_dir(spark, 'conversion_model', odd)}/dictionary")
+    expected = trials.conversion_country_dictionary(spark, odd)
+    assert sorted(map(tuple, saved.collect())) == sorted(map(tuple, expected.collect()))
