@@ -18,7 +18,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionE
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -304,39 +304,65 @@ def retention_model_scoring(spark: SparkSession, base: str) -> DataFrame:
 
 # ------------------------------------------------------------ recommender
 
-def _ratings(spark: SparkSession, base: str) -> DataFrame:
-    return (load_table(spark, base, "course_ratings").where(F.col("proportionWatched").isNotNull())
-            .select(F.col("userId").cast("int").alias("user"), F.col("courseId").cast("int").alias("item"),
-                    to_rating("proportionWatched").alias("rating")))
+INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
+
+
+def _dense_ids(ids: DataFrame, col: str, out: str) -> DataFrame:
+    """(col, out): ``col``'s distinct values numbered 0.. in order (ALS needs int ids)."""
+    return (ids.select(col).distinct()
+            .withColumn(out, (F.row_number().over(Window.orderBy(col)) - 1).cast("int")))
+
+
+def _ratings(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """Ratings as (user int, item int, rating); plus id maps when ids exceed the int range."""
+    raw = (load_table(spark, base, "course_ratings").where(F.col("proportionWatched").isNotNull())
+           .select("userId", "courseId", to_rating("proportionWatched").alias("rating")))
+    bounds = raw.agg(F.min("userId"), F.max("userId"), F.min("courseId"), F.max("courseId")).first()
+    fits = all(b is None or INT_MIN <= b <= INT_MAX for b in bounds)
+    if fits:
+        return (raw.select(F.col("userId").cast("int").alias("user"),
+                           F.col("courseId").cast("int").alias("item"), "rating"), None, None)
+    users = _dense_ids(raw, "userId", "user")
+    items = _dense_ids(raw, "courseId", "item")
+    ratings = raw.join(users, "userId").join(F.broadcast(items), "courseId").select("user", "item", "rating")
+    return ratings, users, items
 
 
 def fit_recommender(spark: SparkSession, base: str):
-    """Explicit-feedback ALS (rank 10, 10 iterations, regularization 0.1)."""
+    """Explicit-feedback ALS (rank 10, 10 iterations, regularization 0.1).
+
+    Returns (model, ratings, user id map, item id map); the maps are None when
+    the platform ids already fit ALS's int ids.
+    """
     als = ALS(rank=ALS_RANK, maxIter=ALS_ITERATIONS, regParam=ALS_REG, implicitPrefs=False,
               nonnegative=False, userCol="user", itemCol="item", ratingCol="rating",
               coldStartStrategy="nan", seed=SEED)
-    ratings = _ratings(spark, base)
-    return als.fit(ratings), ratings
+    ratings, users, items = _ratings(spark, base)
+    return als.fit(ratings), ratings, users, items
 
 
-def _flatten(recs: DataFrame) -> DataFrame:
-    return recs.select(F.col("user").cast("bigint").alias("userId"),
-                       F.posexplode("recommendations").alias("pos", "rec")).select(
-        "userId", (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("rec.item").cast("bigint").alias("courseId"), F.col("rec.rating").alias("rating"))
+def _flatten(recs: DataFrame, users: DataFrame | None, items: DataFrame | None) -> DataFrame:
+    flat = recs.select("user", F.posexplode("recommendations").alias("pos", "rec")).select(
+        "user", (F.col("pos") + 1).cast("int").alias("rank"),
+        F.col("rec.item").alias("item"), F.col("rec.rating").alias("rating"))
+    if users is None:
+        return flat.select(F.col("user").cast("bigint").alias("userId"), "rank",
+                           F.col("item").cast("bigint").alias("courseId"), "rating")
+    return (flat.join(users, "user").join(F.broadcast(items), "item")
+            .select("userId", "rank", "courseId", "rating"))
 
 
 def course_recommendations(spark: SparkSession, base: str) -> DataFrame:
     """Top five courses (or fewer when fewer are rated) for every rated user."""
-    model, _ = fit_recommender(spark, base)
-    return _flatten(model.recommendForAllUsers(RECOMMENDATIONS))
+    model, _, users, items = fit_recommender(spark, base)
+    return _flatten(model.recommendForAllUsers(RECOMMENDATIONS), users, items)
 
 
 def recommendation_report(spark: SparkSession, base: str) -> DataFrame:
-    """Recommendation sentences for five users (the smallest user ids)."""
-    model, ratings = fit_recommender(spark, base)
+    """Recommendation sentences for five users (the smallest ids)."""
+    model, ratings, user_map, item_map = fit_recommender(spark, base)
     users = ratings.select("user").distinct().orderBy("user").limit(REPORT_USERS)
-    recs = _flatten(model.recommendForUserSubset(users, RECOMMENDATIONS))
+    recs = _flatten(model.recommendForUserSubset(users, RECOMMENDATIONS), user_map, item_map)
     return recs.select(
         "userId", "rank",
         F.format_string("User %d: recommendation %d is course %d (predicted rating %.1f)",

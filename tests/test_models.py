@@ -165,3 +165,16 @@ def test_saved_country_index_matches_the_dictionary_job(spark, odd):
     saved = spark.read.parquet(f"{models.latest_model_dir(spark, 'conversion_model', odd)}/dictionary")
     expected = trials.conversion_country_dictionary(spark, odd)
     assert sorted(map(tuple, saved.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_recommender_handles_ids_beyond_int_range(spark, tmp_path):
+    # Made-up ratings whose ids do not fit in 32 bits.
+    rows = [(10 ** 12 + u, 5 * 10 ** 11 + c, (u * 7 + c * 3) % 10 / 10.0)
+            for u in range(12) for c in range(6) if (u + c) % 3]
+    base = str(tmp_path)
+    spark.createDataFrame(rows, "userId long, courseId long, proportionWatched double") \
+        .write.parquet(f"{base}/course_ratings.parquet")
+    recs = models.course_recommendations(spark, base).collect()
+    assert {r.userId for r in recs} == {u for u, _, _ in rows}
+    assert {r.courseId for r in recs} <= {c for _, c, _ in rows}
+    assert all(r.rank <= 5 for r in recs)
