@@ -13,7 +13,9 @@ def _features(df):
     return np.array([r.features for r in rows], dtype=float), np.array([float(r.label) for r in rows])
 
 
-def test_price_linear_fit_is_the_ridge_minimiser(spark, sf001):
+@pytest.mark.parametrize("base_name", ["sf001", "odd"])
+def test_price_linear_fit_is_the_ridge_minimiser(spark, request, base_name):
+    sf001 = request.getfixturevalue(base_name)
     x, y = _features(houses.price_features(spark, sf001))
     n, p = x.shape
     mean, std = x.mean(0), x.std(0)
@@ -96,7 +98,9 @@ def test_conversion_model_laws(spark, sf001):
     assert accuracy >= _majority(p.label for p in preds) - 0.01
 
 
-def test_retention_logistic_fit_is_the_mle(spark, sf001):
+@pytest.mark.parametrize("base_name", ["sf001", "odd"])
+def test_retention_logistic_fit_is_the_mle(spark, request, base_name):
+    sf001 = request.getfixturevalue(base_name)
     x, y = _features(subscribers.retention_features(spark, sf001))
     a = np.hstack([np.ones((len(x), 1)), x])
     beta = np.zeros(a.shape[1])
