@@ -31,17 +31,22 @@ from engagekit.plans.subscribers import latest_snapshots
 from engagekit.session import work_dir
 from engagekit.sources.tables import load_table
 
+# Seed of the keyed train/holdout splits and of the estimators.
 SEED = 42
+# Price model: train share, tuning grid (regParam x elasticNetParam), single ridge fit.
 PRICE_TRAIN = 0.8
 PRICE_REGS = (0.01, 0.1, 0.5)
 PRICE_MIXES = (0.0, 0.5, 1.0)
 PRICE_FIT_REG = 0.1
+# Retention model: train share and tuning grid (regParam x elasticNetParam).
 RETENTION_TRAIN = 0.9
 RETENTION_REGS = (0.0, 0.2, 0.4, 0.6, 0.8, 1.0)
 RETENTION_MIXES = (0.0, 0.5, 1.0)
+# Conversion tree: train share, depth and bins per continuous feature.
 CONVERSION_TRAIN = 0.9
 TREE_DEPTH = 3
 TREE_BINS = 32
+# Recommender: factor rank, iterations, regularization; courses per user; users reported.
 ALS_RANK = 10
 ALS_ITERATIONS = 10
 ALS_REG = 0.1
