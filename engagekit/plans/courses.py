@@ -11,7 +11,7 @@ from engagekit.operators.joins import small_side
 from engagekit.sources.tables import load_table
 
 # Approximate distinct counting: relative standard deviation of the HyperLogLog++ sketch.
-VIEWERS_RSD = 0.01
+VIEWERS_RSD = 0.02
 
 
 def _views(spark: SparkSession, base: str) -> DataFrame:

@@ -15,7 +15,7 @@ FREQUENT_SUPPORT = 0.001
 # ... estimating each count within this share of all tokens.
 FREQUENT_ERROR = 0.0005
 # Approximate vocabulary: relative standard deviation of the HyperLogLog++ sketch.
-VOCABULARY_RSD = 0.01
+VOCABULARY_RSD = 0.02
 # Keywords reported per course.
 KEYWORDS_PER_COURSE = 10
 
