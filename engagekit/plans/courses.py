@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from engagekit.functions.columns import to_rating
 from engagekit.operators import engagement as eng
 from engagekit.operators.joins import small_side
+from engagekit.sources.sinks import write_lines
 from engagekit.sources.tables import load_table
 
 # Approximate distinct counting: relative standard deviation of the HyperLogLog++ sketch.
@@ -90,9 +91,16 @@ FROM p GROUP BY course_id
 """
 
 
-def course_score_report(spark: SparkSession, base: str) -> DataFrame:
-    """The course scores as sentences, e.g. 'Point of course: 12 is: 40'."""
-    return eng.score_report_lines(course_scores(spark, base))
+def course_score_report(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """The course scores as sentences, e.g. 'Point of course: 12 is: 40'.
+
+    With ``out_dir`` the lines are also written there as text (a new folder).
+    """
+    lines = eng.score_report_lines(course_scores(spark, base))
+    if out_dir is not None:
+        write_lines(lines, out_dir)
+        return spark.read.text(out_dir).withColumnRenamed("value", "line")
+    return lines
 
 
 COURSE_SCORE_REPORT_SQL = """

@@ -9,6 +9,7 @@ a scoring job trains the model first if none was saved for its dataset yet.
 from __future__ import annotations
 
 import hashlib
+import logging
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -53,6 +54,8 @@ ALS_REG = 0.1
 RECOMMENDATIONS = 5
 REPORT_USERS = 5
 
+log = logging.getLogger(__name__)
+
 
 def model_root(spark: SparkSession, name: str, base: str) -> str:
     digest = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:16]
@@ -201,6 +204,8 @@ def train_conversion_model(spark: SparkSession, base: str) -> tuple[PipelineMode
     tree = DecisionTreeClassifier(featuresCol="vec", labelCol="label", maxDepth=TREE_DEPTH,
                                   maxBins=TREE_BINS, impurity="gini", seed=SEED)
     model = Pipeline(stages=[indexer, assembler, tree]).fit(trials.where(F.col("split") == "train"))
+    log.info("conversion model country index: %s",
+             ", ".join(f"{i} = {g}" for i, g in enumerate(indexer.labels)))
     path = new_model_dir(spark, "conversion_model", base)
     model.write().save(f"{path}/pipeline")
     spark.createDataFrame([(float(i), g) for i, g in enumerate(indexer.labels)],

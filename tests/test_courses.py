@@ -56,3 +56,10 @@ def test_utc_date_ignores_session_time_zone(spark):
         assert str(df.select(utc_date("ts")).first()[0]) == "2024-01-01"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_score_report_lines_written_to_text(spark, odd, tmp_path):
+    out = str(tmp_path / "report")
+    written = sorted(r.line for r in courses.course_score_report(spark, odd, out_dir=out).collect())
+    direct = sorted(r.line for r in courses.course_score_report(spark, odd).collect())
+    assert written == direct and all(line.startswith("Point of course: ") for line in written)
