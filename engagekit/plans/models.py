@@ -19,7 +19,7 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionE
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
@@ -28,6 +28,7 @@ from engagekit.ml.features import (PRICE_CATEGORIES, RETENTION_CATEGORIES, price
                                    price_rows, retention_features, retention_rows)
 from engagekit.ml.models import grid, positive_probability, tune, with_vector
 from engagekit.operators.encoding import frequency_dictionary, keyed_split
+from engagekit.operators.ordering import positions
 from engagekit.plans.subscribers import latest_snapshots
 from engagekit.session import work_dir
 from engagekit.sources.tables import load_table
@@ -319,8 +320,8 @@ INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 def _dense_ids(ids: DataFrame, col: str, out: str) -> DataFrame:
     """(col, out): ``col``'s distinct values numbered 0.. in order (ALS needs int ids)."""
-    return (ids.select(col).distinct()
-            .withColumn(out, (F.row_number().over(Window.orderBy(col)) - 1).cast("int")))
+    numbered = positions(ids.select(col).distinct(), [col], out)
+    return numbered.select(col, F.col(out).cast("int").alias(out))
 
 
 def _ratings(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import EUROPE_COUNTRIES, TOP_COUNTRIES, group_country, label_at_least
 from engagekit.operators.encoding import frequency_dictionary
+from engagekit.operators.ordering import positions, running_totals
 from engagekit.sources.tables import load_table
 
 # percentile_approx accuracy: rank error at most 1/ACCURACY of the group's rows.
@@ -87,35 +88,39 @@ def conversion_best_split(spark: SparkSession, base: str) -> DataFrame:
     """Best Gini threshold on chapter_access_count for the conversion label.
 
     Rows are first reduced to one per distinct value (counts and positives,
-    partially aggregated in every task); the cumulative scan runs over those
-    distinct values only.
+    partially aggregated in every task); running totals over those values are
+    computed range by range (no single-task window), and each value meets the
+    next one by position.
     """
     per_value = (_trials(spark, base)
                  .select(F.col("chapter_access_count").alias("v"),
                          label_at_least("payments_made", 1).alias("y"))
                  .groupBy("v").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("pos")))
-    ordered = Window.orderBy("v")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    everything = Window.partitionBy()
-    cum = per_value.select(
-        "v", F.lead("v").over(ordered).alias("next_v"),
-        F.sum("n").over(running).alias("ln"), F.sum("pos").over(running).alias("lp"),
-        F.sum("n").over(everything).alias("tn"), F.sum("pos").over(everything).alias("tp"))
+    totals = per_value.agg(F.sum("n"), F.sum("pos")).first()
+    if not totals[0]:
+        return spark.createDataFrame([], CONVERSION_BEST_SPLIT_SCHEMA)
+    tn, tp = float(totals[0]), float(totals[1])
+    cum = running_totals(per_value, ["v"], {"ln": "n", "lp": "pos"})
+    cum = positions(cum, ["v"], "i")
+    nxt = cum.select((F.col("i") - 1).alias("i"), F.col("v").alias("next_v"))
+    pairs = cum.join(nxt, "i", "inner")
     lshare = F.col("lp") / F.col("ln")
-    rshare = (F.col("tp") - F.col("lp")) / (F.col("tn") - F.col("ln"))
+    rshare = (F.lit(tp) - F.col("lp")) / (F.lit(tn) - F.col("ln"))
 
     def gini(p):
         return F.lit(1.0) - p * p - (F.lit(1.0) - p) * (F.lit(1.0) - p)
 
-    return (cum.where(F.col("next_v").isNotNull())
-            .select(((F.col("v") + F.col("next_v")) / F.lit(2.0)).alias("threshold"),
-                    F.col("ln").alias("left_rows"), (F.col("tn") - F.col("ln")).alias("right_rows"),
-                    lshare.alias("left_positive_share"), rshare.alias("right_positive_share"),
-                    ((F.col("ln") * gini(lshare) + (F.col("tn") - F.col("ln")) * gini(rshare))
-                     / F.col("tn")).alias("impurity"))
+    return (pairs.select(((F.col("v") + F.col("next_v")) / F.lit(2.0)).alias("threshold"),
+                         F.col("ln").alias("left_rows"), (F.lit(int(tn)) - F.col("ln")).alias("right_rows"),
+                         lshare.alias("left_positive_share"), rshare.alias("right_positive_share"),
+                         ((F.col("ln") * gini(lshare) + (F.lit(tn) - F.col("ln")) * gini(rshare))
+                          / F.lit(tn)).alias("impurity"))
             .orderBy("impurity", "threshold").limit(1))
 
 
+CONVERSION_BEST_SPLIT_SCHEMA = ("threshold double, left_rows bigint, right_rows bigint, "
+                                "left_positive_share double, right_positive_share double, impurity double")
+
 CONVERSION_BEST_SPLIT_SQL = """
 WITH pv AS (SELECT chapter_access_count AS v, count(*) AS n,
                    sum(CASE WHEN payments_made >= 1 THEN 1 ELSE 0 END) AS pos

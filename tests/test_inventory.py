@@ -139,3 +139,21 @@ def test_next_by_key_spans_ranges_of_a_hot_key(spark, partitions):
         for (t, seq), nxt in zip(items, items[1:] + [None]):
             expected[seq] = None if nxt is None else nxt[0]
     assert got == expected
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 9])
+def test_running_totals_and_positions_match_pandas(spark, partitions):
+    from engagekit.operators.ordering import positions, running_totals
+    # Made-up rows: one group value holds a third of them.
+    rows = [(i, (i * 37) % 101, 5 if i % 3 == 0 else i % 7) for i in range(300)]
+    df = spark.createDataFrame(rows, "id long, v long, w long")
+    got = {r.id: (r.cum_w, r.pos) for r in positions(
+        running_totals(df, ["v", "id"], {"cum_w": "w"}, partitions), ["v", "id"], "pos", partitions).collect()}
+    ordered = sorted(rows, key=lambda r: (r[1], r[0]))
+    expected, total = {}, 0
+    for pos, (i, _, w) in enumerate(ordered):
+        total += w
+        expected[i] = (total, pos)
+    assert got == expected
+    desc = {r.id: r.pos for r in positions(df, [F.col("v").desc(), F.col("id").asc()], "pos", partitions).collect()}
+    assert desc == {i: p for p, (i, _, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
