@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import concat_series, mask_by_day, null_to_zero, parse_period_code
@@ -111,9 +111,10 @@ def segment_category_profile(spark: SparkSession, base: str) -> DataFrame:
         *[F.col(c).cast("string").alias(c) for c in SEGMENT_MODES]).unpivot(
         [], list(SEGMENT_MODES), "column_name", "value")
     counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
-    per_column = Window.partitionBy("column_name")
-    return counts.withColumn(
-        "share", F.col("rows").cast("double") / F.sum("rows").over(per_column).cast("double"))
+    totals = counts.groupBy("column_name").agg(F.sum("rows").alias("__total"))
+    return (counts.join(F.broadcast(totals), "column_name")
+            .select("column_name", "value", "rows",
+                    (F.col("rows").cast("double") / F.col("__total").cast("double")).alias("share")))
 
 
 SEGMENT_CATEGORY_PROFILE_SQL = """
