@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.operators.joins import small_side
-from engagekit.operators.ordering import positions
+from engagekit.operators.ordering import materialize, positions, small_enough
 
 # Dictionaries with at most this many entries in total are applied as map literals.
 MAP_LOOKUP_MAX = 50_000
@@ -41,17 +41,20 @@ def frequency_dictionary(df: DataFrame, cols: Sequence[str], null_last: bool = F
         [], list(cols), "column_name", "label")
     if not null_last:
         labels = labels.where(F.col("label").isNotNull())
-    counts = labels.groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("rows"))
-    # Number all (column, value) rows in one global order; a value's index is its
-    # position minus the first position of its column. Distributed, so a column
-    # with millions of values is not ranked in one task.
-    ranked = positions(counts.withColumn("__null", F.col("label").isNull()),
-                       [F.col("column_name").asc(), F.col("__null").asc(), F.col("rows").desc(),
-                        F.col("label").asc()], "__pos")
-    starts = ranked.groupBy("column_name").agg(F.min("__pos").alias("__start"))
-    return (ranked.join(F.broadcast(starts), "column_name")
-            .select("column_name", "label",
-                    (F.col("__pos") - F.col("__start")).cast("double").alias("index"), "rows"))
+    counts = materialize(labels.groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("rows"))
+                         .withColumn("__null", F.col("label").isNull()))
+    order = [F.col("__null").asc(), F.col("rows").desc(), F.col("label").asc()]
+    if small_enough(counts):
+        ranked = counts.withColumn(
+            "index", F.row_number().over(Window.partitionBy("column_name").orderBy(*order)) - 1)
+    else:
+        # Number all (column, value) rows in one global order, range by range; a
+        # value's index is its position minus the first position of its column.
+        ranked = positions(counts, [F.col("column_name").asc(), *order], "__pos")
+        starts = ranked.groupBy("column_name").agg(F.min("__pos").alias("__start"))
+        ranked = ranked.join(F.broadcast(starts), "column_name").withColumn(
+            "index", F.col("__pos") - F.col("__start"))
+    return ranked.select("column_name", "label", F.col("index").cast("double").alias("index"), "rows")
 
 
 def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:

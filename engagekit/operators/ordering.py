@@ -56,3 +56,27 @@ def positions(df: DataFrame, order: Sequence[Column | str], out: str,
     ``row_number() - 1`` over the whole table)."""
     counted = running_totals(df.withColumn("__one", F.lit(1)), order, {out: "__one"}, partitions)
     return counted.withColumn(out, F.col(out) - 1).drop("__one")
+
+
+# Up to this many rows, ranking them in one window partition is cheaper than the
+# range-partitioned scan (one sampling job and a Python pass per range).
+SINGLE_TASK_MAX = 1_000_000
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage, for small results read several times.
+
+    The rows are written as a table in a new folder below the shared checkpoint
+    root and read back; unlike ``checkpoint()``, this computes them only once.
+    """
+    from engagekit.session import new_run_dir
+    path = new_run_dir(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def small_enough(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows (default ``SINGLE_TASK_MAX``;
+    reads at most ``max_rows + 1`` rows)."""
+    limit = SINGLE_TASK_MAX if max_rows is None else max_rows
+    return df.limit(limit + 1).count() <= limit

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from engagekit.functions.text import normalize_word, split_tokens
 from engagekit.operators.joins import small_side
-from engagekit.session import checkpoint_root
+from engagekit.operators.ordering import materialize
 
 
 def tokenize_lines(lines: DataFrame, keep: Sequence[str] = ("line_id",),
@@ -108,14 +108,12 @@ def frequent_items(words: DataFrame, col: str, support: float, error: float) ->
 
     Also returns items with counts of at least ``(support - error) * N`` but never
     fewer. Memory per task is bounded by the summary capacity ``ceil(1/error)``;
-    only summaries are shuffled. The merged summary is checkpointed so the scan
+    only summaries are shuffled. The merged summary is materialized so the scan
     runs once, and only N reaches the driver.
     """
     capacity = int(1.0 / error)
-    checkpoint_root(words.sparkSession)
-    merged = (heavy_hitter_summaries(words, col, capacity)
-              .groupBy("item", "is_total").agg(F.sum("count").alias("estimate"))
-              .checkpoint())
+    merged = materialize(heavy_hitter_summaries(words, col, capacity)
+                         .groupBy("item", "is_total").agg(F.sum("count").alias("estimate")))
     n = merged.where("is_total").agg(F.sum("estimate")).first()[0] or 0
     return (merged.where(~F.col("is_total") & (F.col("estimate") >= F.lit((support - error) * n)))
             .select(F.col("item").alias(col), F.col("estimate").cast("bigint")))
