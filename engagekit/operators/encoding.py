@@ -118,9 +118,14 @@ def index_columns(df: DataFrame, dictionary: DataFrame, cols: Mapping[str, str],
 
 def decode_index(df: DataFrame, dictionary: DataFrame, column: str, index_col: str,
                  out: str) -> DataFrame:
-    """Add ``out``: the label that ``index_col`` stands for in ``column``'s dictionary."""
-    labels = {r[0]: r[1] for r in dictionary.where(F.col("column_name") == column)
-              .select("index", "label").collect()}
+    """Add ``out``: the label that ``index_col`` stands for in ``column``'s dictionary
+    (a literal map for dictionaries up to ``MAP_LOOKUP_MAX`` entries, else a join)."""
+    entries = dictionary.where(F.col("column_name") == column).select("index", "label")
+    if entries.limit(MAP_LOOKUP_MAX + 1).count() > MAP_LOOKUP_MAX:
+        part = small_side(entries.select(F.col("index").alias("__index"), F.col("label").alias(out)))
+        return (df.join(part, F.col(index_col).cast("double") == F.col("__index"), "left")
+                .drop("__index"))
+    labels = {r[0]: r[1] for r in entries.collect()}
     if not labels:
         return df.withColumn(out, F.lit(None).cast("string"))
     lookup = F.create_map(*[x for k, v in labels.items() for x in (F.lit(k), F.lit(v))])

@@ -67,8 +67,10 @@ def test_large_dictionary_uses_join_path(spark, monkeypatch):
     monkeypatch.setattr(enc, "MAP_LOOKUP_MAX", 1)
     df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",), (None,)], "v string")
     d = frequency_dictionary(df, ["v"], null_last=True)
-    got = [r.i for r in enc.index_columns(df, d, {"v": "i"}).collect()]
-    assert got == [2.0, 1.0, 0.0, 0.0, 3.0]
+    indexed = enc.index_columns(df, d, {"v": "i"})
+    assert [r.i for r in indexed.collect()] == [2.0, 1.0, 0.0, 0.0, 3.0]
+    back = enc.decode_index(indexed, d, "v", "i", "w").collect()
+    assert sorted((r.v or "", r.w or "") for r in back) == sorted((r.v or "", r.v or "") for r in back)
 
 
 @settings(max_examples=5, deadline=None)
