@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -42,8 +43,11 @@ def _norm(v):
         return (3, tuple(_norm(x) for x in v))
     if hasattr(v, "tolist"):
         return _norm(v.tolist())
+    if isinstance(v, datetime.datetime):
+        # Same instant, whatever the rendering: naive values are local time.
+        return (4, v.astimezone(datetime.timezone.utc).replace(tzinfo=None).isoformat())
     if hasattr(v, "isoformat"):
-        return (4, v.isoformat()[:26].replace("T", " ").replace("+00:00", ""))
+        return (4, v.isoformat())
     return (5, v)
 
 
