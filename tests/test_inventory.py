@@ -159,3 +159,13 @@ def test_running_totals_and_positions_match_pandas(spark, partitions):
     assert got == expected
     desc = {r.id: r.pos for r in positions(df, [F.col("v").desc(), F.col("id").asc()], "pos", partitions).collect()}
     assert desc == {i: p for p, (i, _, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
+
+
+def test_ordering_with_more_ranges_than_rows(spark):
+    from engagekit.operators.ordering import positions, running_totals
+    df = spark.createDataFrame([(3, 1), (1, 2), (2, 3)], "v long, w long")
+    got = sorted((r.v, r.pos, r.cum) for r in positions(
+        running_totals(df, ["v"], {"cum": "w"}, partitions=20), ["v"], "pos", partitions=20).collect())
+    assert got == [(1, 0, 2), (2, 1, 5), (3, 2, 6)]
+    empty = spark.createDataFrame([], "v long, w long")
+    assert positions(empty, ["v"], "pos", partitions=4).count() == 0
