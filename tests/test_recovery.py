@@ -82,3 +82,39 @@ def test_tokens_match_brute_force(spark, lines):
     direct = df.select("id", normalize_word("line").alias("w")).collect()
     assert all(r.w == java_split_words(lines[r.id].replace(" ", ""))[0] if lines[r.id].replace(" ", "") else True
                for r in direct)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 4), st.integers(0, 5), st.sampled_from(["insert", "update", " Delete ", "UPDATE"]),
+                          st.sampled_from(["a", "b", None])), min_size=1, max_size=40))
+def test_latest_change_per_key_matches_brute_force(spark, rows):
+    from engagekit.operators.history import as_of, op_is
+    # Made-up change history: key, time (ties allowed), op, value; change ids in arrival order.
+    data = [(i, k, t, op, v) for i, (k, t, op, v) in enumerate(rows)]
+    df = spark.createDataFrame(data, "seq long, k long, t long, op string, v string")
+    got = sorted(map(tuple, as_of(df, "k", "t", "seq", ["v"], None, op_is("op", "delete"))
+                     .select("k", "t", "seq", "v").collect()))
+    latest = {}
+    for seq, k, t, op, v in data:
+        if k not in latest or (t, seq) > (latest[k][1], latest[k][0]):
+            latest[k] = (seq, t, op, v)
+    expected = sorted((k, t, seq, v) for k, (seq, t, op, v) in latest.items() if op.strip().lower() != "delete")
+    assert got == expected
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.tuples(st.integers(1, 4), st.sampled_from([None, "x", "y"]), st.sampled_from([None, 1, 2])),
+                min_size=1, max_size=30))
+def test_collapse_by_key_matches_brute_force(spark, rows):
+    from engagekit.operators.ingest import collapse_by_key
+    # Made-up exports: key, and two nullable fields; repeats and conflicts allowed.
+    df = spark.createDataFrame(rows, "k long, a string, b int")
+    good, bad = collapse_by_key(df, ["k"])
+    distinct = {}
+    for r in set(rows):
+        distinct.setdefault(r[0], set()).add(r)
+    key = lambda r: tuple((x is None, x) for x in r)
+    assert sorted(map(tuple, good.collect()), key=key) == sorted(
+        (next(iter(v)) for v in distinct.values() if len(v) == 1), key=key)
+    assert sorted(map(tuple, bad.collect()), key=key) == sorted(
+        (r + ("conflict",) for v in distinct.values() if len(v) > 1 for r in v), key=key)
