@@ -30,7 +30,8 @@ def utc_timestamp(at: datetime | str) -> Column:
         at = datetime.fromisoformat(at)
     if at.tzinfo is None:
         at = at.replace(tzinfo=timezone.utc)
-    micros = int(at.timestamp()) * 1_000_000 + at.microsecond
+    since_epoch = at - datetime(1970, 1, 1, tzinfo=timezone.utc)
+    micros = (since_epoch.days * 86_400 + since_epoch.seconds) * 1_000_000 + since_epoch.microseconds
     return F.timestamp_micros(F.lit(micros))
 
 

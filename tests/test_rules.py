@@ -129,3 +129,13 @@ def test_column_rules(spark):
     assert [r.b for r in rows][:5] == [1, 0, 0, 0, 0]
     assert [r.z for r in rows][:5] == [3.0, 0.5, 0.0, -1.0, 0.0] and math.isnan(rows[5].z)
     assert all(r.r is None for r in rows)
+
+
+def test_utc_timestamp_literals(spark):
+    from engagekit.operators.history import utc_timestamp
+    row = spark.range(1).select(
+        F.unix_micros(utc_timestamp("2024-07-01T00:00:00")).alias("a"),
+        F.unix_micros(utc_timestamp("2024-07-01T02:00:00+02:00")).alias("b"),
+        F.unix_micros(utc_timestamp("1969-12-31T23:59:59.500000")).alias("c")).first()
+    assert row.a == row.b == 1_719_792_000_000_000
+    assert row.c == -500_000
