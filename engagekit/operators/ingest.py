@@ -32,7 +32,6 @@ VIEW_SCHEMA = ("user_id bigint, chapter_id bigint, viewed_at timestamp, logged_a
                "source_file string")
 
 
-
 def _commit_log(spark: SparkSession, root: str) -> DataFrame | None:
     """(load_id, attempt) of every committed load; one attempt per load."""
     try:
@@ -123,7 +122,7 @@ def ingest_view_load(spark: SparkSession, raw: DataFrame, chapters: DataFrame, r
             lo, hi = tagged.agg(F.min("logged_at"), F.max("logged_at")).first()
             earlier = prior.where(F.col("logged_at").between(lo, hi))
             clean = clean.join(earlier, list(VIEW_COLUMNS), "left_anti")
-        attempt = uuid.uuid4().hex
+        attempt = f"a{uuid.uuid4().hex}"  # a letter first keeps partition values strings
         tag = [F.lit(load_id).alias("load_id"), F.lit(attempt).alias("attempt")]
         _write_load(clean.select("*", *tag), f"{root}/clean")
         _write_load(tagged.where(F.col("reason").isNotNull()).select("*", *tag), f"{root}/quarantine")
