@@ -60,12 +60,20 @@ def read_pairs(spark: SparkSession, path: str, key_type: str = "int",
     """First two comma-separated fields of each line of headerless files.
 
     Every comma splits (no quoting), extra fields are ignored, and a field that
-    does not cast to its type fails the job (ANSI cast).
+    does not read as its type fails the job.
     """
     parts = F.split(F.col("value"), ",")
+
+    def strict(field, type_name: str, name: str):
+        # Fails the job on a field that does not read as the type, ANSI mode or not.
+        value = field.try_cast(type_name)
+        bad = F.concat(F.lit(f"{name} is not {type_name}: "), field)
+        return F.when(field.isNotNull() & value.isNull(), F.raise_error(bad).cast(type_name)) \
+            .otherwise(value).alias(name)
+
     return spark.read.text(path).select(
-        parts.getItem(0).cast(key_type).alias(names[0]),
-        parts.getItem(1).cast(value_type).alias(names[1]),
+        strict(parts.getItem(0), key_type, names[0]),
+        strict(parts.getItem(1), value_type, names[1]),
     )
 
 

@@ -24,6 +24,13 @@ def test_read_pairs_and_globs(spark, tmp_path):
     (tmp_path / "bad.csv").write_text("x,1\n")
     with pytest.raises(Exception):
         read_pairs(spark, str(tmp_path / "bad.csv")).collect()
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        with pytest.raises(Exception):
+            read_pairs(spark, str(tmp_path / "bad.csv")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def test_csv_with_header_infers_types(spark, tmp_path):
