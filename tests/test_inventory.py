@@ -176,3 +176,12 @@ def test_ordering_with_more_ranges_than_rows(spark):
     assert got == [(1, 0, 2), (2, 1, 5), (3, 2, 6)]
     empty = spark.createDataFrame([], "v long, w long")
     assert positions(empty, ["v"], "pos", partitions=4).count() == 0
+
+
+def test_broadcast_only_within_the_checked_bound(spark):
+    from engagekit.operators.joins import small_side
+    df = spark.createDataFrame([(1,), (2,), (3,)], "k long")
+    assert small_side(df, max_rows=2) is df
+    hinted = small_side(df, max_rows=3)
+    joined = spark.range(10).withColumnRenamed("id", "k").join(hinted, "k")
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
