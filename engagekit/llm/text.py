@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,8 +13,15 @@ import pyarrow.compute as pc
 
 # Bytes of text handled at once inside a task, whatever the number of rows in a batch.
 CHUNK_BYTES = 16 << 20
-# Words whose ids one worker remembers; about 100 MB.
-CACHED_WORDS = 500_000
+# Words whose ids one worker remembers; about 150 MB.
+CACHED_WORDS = 800_000
+# Words of lower-case Latin letters in UTF-8, and words that end in one full stop or comma.
+PLAIN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+").fullmatch
+CLOSED_WORD = re.compile(rb".*[a-z0-9][.,]", re.DOTALL).fullmatch
+# Byte-level vocabularies write a byte as its own character where that is printable, and
+# the others in order from U+0100 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -34,32 +42,56 @@ def as_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
 
 
 class WordEncoder:
-    """Token ids of texts, for a tokenizer that drops white space.
+    """Token ids of texts, for a lower-casing byte-level tokenizer that drops white space
+    and splits letters from marks.
 
     Such a tokenizer never joins characters across white space, so the ids of a text are
-    the ids of its words in order, and each distinct word is encoded once per worker.
+    the ids of its words in order. Each distinct word is encoded once per worker: a form
+    with capitals or a closing mark through its plain form, and plain letters directly by
+    the merge rules.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
         self.known: dict[bytes, bytes] = {}
-
-    def learn(self, texts: list[list[bytes]]) -> None:
-        new = list(set().union(*texts) - self.known.keys()) if texts else []
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = list(set().union(*texts))
-        for i in range(0, len(new), 20_000):
-            words = new[i:i + 20_000]
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(words, coded))
+        self.older: dict[bytes, bytes] = {}
+
+    def _encode_new(self, words: set[bytes]) -> None:
+        """Encode plain forms that are not known yet."""
+        rest = []
+        for word in words:
+            if PLAIN_WORD(word):
+                tokens = self.merge(word.decode("latin-1").translate(BYTE_LETTERS))
+                self.known[word] = np.array([t.id for t in tokens], "<u4").tobytes()
+            else:
+                rest.append(word)
+        coded = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        self.known.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(rest, coded))
+
+    def learn(self, words: set[bytes]) -> None:
+        """Make the ids of ``words`` known; words not seen lately are forgotten."""
+        if len(self.known) > CACHED_WORDS // 2:
+            self.known, self.older = {}, self.known
+        new = words - self.known.keys()
+        again = new & self.older.keys()
+        self.known.update((w, self.older[w]) for w in again)
+        plain = {}
+        for word in new - again:
+            form = word if b"<|" in word else word.lower()
+            mark = form[-1:] if CLOSED_WORD(form) else b""
+            plain[word] = (form[:-1] if mark else form, mark)
+        needed = {part for forms in plain.values() for part in forms if part}
+        self._encode_new(needed - self.known.keys())
+        self.known[b""] = b""
+        self.known.update((w, self.known[form] + self.known[mark]) for w, (form, mark) in plain.items())
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
         words = [t.split() for t in texts]
-        self.learn(words)
+        self.learn(set().union(*words))
         for w in words:
             yield b"".join(map(self.known.__getitem__, w))
 
@@ -68,3 +100,40 @@ class WordEncoder:
 def word_encoder(path: str) -> WordEncoder:
     """The worker's encoder; it outlives a task."""
     return WordEncoder(path)
+
+
+_LOWER = np.arange(256, dtype="uint8")
+_LOWER[65:91] += 32
+_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
+_CODES = np.random.default_rng(20).integers(1, 2**63, 256, dtype="uint64") * np.uint64(2) + np.uint64(1)
+_CODES[_SPACE] = 0
+_STEP = 0x9E3779B97F4A7C15
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Spread 64-bit values evenly."""
+    values = (values ^ (values >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+    return values ^ (values >> np.uint64(32))
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A 64-bit hash of each word, with A-Z in lower case; words end at ASCII white space."""
+    data = _LOWER[np.frombuffer(text, "uint8")]
+    space = _SPACE[data]
+    starts = np.flatnonzero(~space & np.concatenate(([True], space[:-1]))) if len(data) else np.empty(0, "int64")
+    if not starts.size:
+        return np.empty(0, "uint64")
+    place = np.arange(starts[0], len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
+    powers = np.full(int(place.max()) + 1, _STEP, "uint64")
+    powers[0] = 1
+    return mix(np.add.reduceat(_CODES[data[starts[0]:]] * np.multiply.accumulate(powers)[place], starts - starts[0]))
+
+
+def shingle_hashes(text: bytes, width: int) -> np.ndarray:
+    """Sorted distinct hashes of ``width``-word runs; a shorter text is one run of all its words."""
+    words = word_hashes(text)
+    runs = max(1, len(words) - width + 1) if len(words) else 0
+    joined = np.zeros(runs, "uint64")
+    for k in range(min(width, len(words))):
+        joined = mix(joined * np.uint64(_STEP) + words[k:k + runs])
+    return np.unique(joined)
