@@ -77,9 +77,10 @@ def parse_period_code(code: Column | str, letter: str) -> Column:
     """Day/week/month codes such as D3, W05, M7 as a float.
 
     Every upper-case ``letter`` is deleted and the rest is read as a number,
-    surrounding spaces ignored; anything unreadable gives NULL.
+    surrounding spaces ignored; anything but a plain decimal number gives NULL.
     """
-    return F.regexp_replace(_col(code), F.lit(letter), F.lit("")).try_cast("float")
+    number = F.trim(F.regexp_replace(_col(code), F.lit(letter), F.lit("")))
+    return F.when(number.rlike(r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"), number.try_cast("float"))
 
 
 def concat_series(cols: Sequence[Column | str]) -> Column:

@@ -6,23 +6,18 @@ same order MLlib's ``StringIndexer`` uses. It is a DataFrame
 (column_name, label, index, rows), so it can be saved next to a model and
 reused to encode new rows: an unseen value then has no index.
 
-Dictionaries are small (one row per distinct value); when their total size is
-within ``MAP_LOOKUP_MAX`` they are applied as literal map lookups inside the
-projection, otherwise through a join with the dictionary table.
+Dictionaries are applied by a join, which Spark turns into a broadcast when they
+are small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from engagekit.operators.joins import small_side
-from engagekit.operators.ordering import materialize, positions, small_enough
-
-# Dictionaries with at most this many entries in total are applied as map literals.
-MAP_LOOKUP_MAX = 50_000
+from engagekit.operators.ordering import materialize, positions
 
 
 def as_label(c: Column | str) -> Column:
@@ -44,16 +39,11 @@ def frequency_dictionary(df: DataFrame, cols: Sequence[str], null_last: bool = F
     counts = materialize(labels.groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("rows"))
                          .withColumn("__null", F.col("label").isNull()))
     order = [F.col("__null").asc(), F.col("rows").desc(), F.col("label").asc()]
-    if small_enough(counts):
-        ranked = counts.withColumn(
-            "index", F.row_number().over(Window.partitionBy("column_name").orderBy(*order)) - 1)
-    else:
-        # Number all (column, value) rows in one global order, range by range; a
-        # value's index is its position minus the first position of its column.
-        ranked = positions(counts, [F.col("column_name").asc(), *order], "__pos")
-        starts = ranked.groupBy("column_name").agg(F.min("__pos").alias("__start"))
-        ranked = ranked.join(F.broadcast(starts), "column_name").withColumn(
-            "index", F.col("__pos") - F.col("__start"))
+    # Number all (column, value) rows in one global order, range by range; a
+    # value's index is its position minus the first position of its column.
+    ranked = positions(counts, [F.col("column_name").asc(), *order], "__pos")
+    starts = ranked.groupBy("column_name").agg(F.min("__pos").alias("__start"))
+    ranked = ranked.join(starts, "column_name").withColumn("index", F.col("__pos") - F.col("__start"))
     return ranked.select("column_name", "label", F.col("index").cast("double").alias("index"), "rows")
 
 
@@ -62,13 +52,6 @@ def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:
     return {r[0]: r[1] for r in dictionary.groupBy("column_name").count().collect()}
 
 
-def _lookup_maps(dictionary: DataFrame) -> dict[str, dict]:
-    maps: dict[str, dict] = {}
-    for r in dictionary.select("column_name", "label", "index").collect():
-        maps.setdefault(r[0], {})[r[1]] = r[2]
-    return maps
-
-
 def _invalid(value: Column, src: str, size: int, handle_invalid: str) -> Column:
     """What a value without an index becomes: NULL, index ``size``, or an error."""
     if handle_invalid == "null":
@@ -91,45 +74,23 @@ def index_columns(df: DataFrame, dictionary: DataFrame, cols: Mapping[str, str],
     ``StringIndexer(handleInvalid="keep")``), or fail the job (``"error"``).
     """
     sizes = dict(sizes) if sizes is not None else dictionary_sizes(dictionary)
-    if sum(sizes.get(c, 0) for c in cols) <= MAP_LOOKUP_MAX:
-        maps = _lookup_maps(dictionary.where(F.col("column_name").isin(*cols)))
-        exprs = {}
-        for src, out in cols.items():
-            entries = maps.get(src, {})
-            null_index = entries.pop(None, None)
-            if entries:
-                lookup = F.create_map(*[x for k, v in entries.items() for x in (F.lit(k), F.lit(v))])
-                value = lookup[as_label(src)]
-            else:
-                value = F.lit(None).cast("double")
-            if null_index is not None:
-                value = F.when(F.col(src).isNull(), F.lit(null_index)).otherwise(value)
-            exprs[out] = _invalid(value.cast("double"), src, sizes.get(src, 0), handle_invalid)
-        return df.withColumns(exprs)
-    for src, out in cols.items():
-        part = small_side(dictionary.where(F.col("column_name") == src)
-                          .select(F.col("label").alias("__label"), F.col("index").alias(out)))
-        df = (df.withColumn("__key", as_label(src))
-              .join(part, F.col("__key").eqNullSafe(F.col("__label")), "left")
-              .drop("__key", "__label"))
-        df = df.withColumn(out, _invalid(F.col(out), src, sizes.get(src, 0), handle_invalid))
-    return df
+    order = [*df.columns, *[out for out in cols.values() if out not in df.columns]]
+    values = {}
+    for i, (src, out) in enumerate(cols.items()):
+        part = dictionary.where(F.col("column_name") == src).select(
+            F.col("label").alias(f"__label{i}"), F.col("index").alias(f"__index{i}"))
+        df = df.join(part, as_label(src).eqNullSafe(F.col(f"__label{i}")), "left")
+        values[out] = _invalid(F.col(f"__index{i}"), src, sizes.get(src, 0), handle_invalid)
+    return df.withColumns(values).select(*order)
 
 
 def decode_index(df: DataFrame, dictionary: DataFrame, column: str, index_col: str,
                  out: str) -> DataFrame:
-    """Add ``out``: the label that ``index_col`` stands for in ``column``'s dictionary
-    (a literal map for dictionaries up to ``MAP_LOOKUP_MAX`` entries, else a join)."""
-    entries = dictionary.where(F.col("column_name") == column).select("index", "label")
-    if entries.limit(MAP_LOOKUP_MAX + 1).count() > MAP_LOOKUP_MAX:
-        part = small_side(entries.select(F.col("index").alias("__index"), F.col("label").alias(out)))
-        return (df.join(part, F.col(index_col).cast("double") == F.col("__index"), "left")
-                .drop("__index"))
-    labels = {r[0]: r[1] for r in entries.collect()}
-    if not labels:
-        return df.withColumn(out, F.lit(None).cast("string"))
-    lookup = F.create_map(*[x for k, v in labels.items() for x in (F.lit(k), F.lit(v))])
-    return df.withColumn(out, lookup[F.col(index_col).cast("double")])
+    """Add ``out``: the label that ``index_col`` stands for in ``column``'s dictionary."""
+    part = dictionary.where(F.col("column_name") == column).select(
+        F.col("index").alias("__index"), F.col("label").alias("__label"))
+    return (df.join(part, F.col(index_col).cast("double") == F.col("__index"), "left")
+            .withColumn(out, F.col("__label")).drop("__index", "__label"))
 
 
 def one_hot(index: Column | str, categories: int) -> Column:

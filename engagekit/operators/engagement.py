@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import completion_points, ratio
-from engagekit.operators.joins import small_side
 
 
 def distinct_views(views: DataFrame) -> DataFrame:
@@ -40,7 +39,7 @@ def catalog_listing(chapters: DataFrame) -> DataFrame:
 
 def attach_course(pairs: DataFrame, chapters: DataFrame) -> DataFrame:
     """Inner join of view pairs to every catalog row of their chapter."""
-    return (pairs.join(small_side(catalog_rows(chapters)), "chapter_id", "inner")
+    return (pairs.join(catalog_rows(chapters), "chapter_id", "inner")
             .select("chapter_id", "user_id", "course_id"))
 
 
@@ -53,7 +52,7 @@ def user_course_progress(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Per (user, course): chapters watched, course size, fraction and points."""
     watched = (attach_course(distinct_views(views), chapters)
                .groupBy("user_id", "course_id").agg(F.count(F.lit(1)).alias("watched")))
-    return (watched.join(small_side(course_sizes(chapters)), "course_id", "inner")
+    return (watched.join(course_sizes(chapters), "course_id", "inner")
             .select("user_id", "course_id", "watched", "total",
                     ratio("watched", "total").alias("fraction"))
             .withColumn("points", completion_points("fraction")))
@@ -82,7 +81,7 @@ def course_view_rows(views: DataFrame, chapters: DataFrame) -> DataFrame:
     """Distinct (user, chapter, view time) rows, once per distinct course listing."""
     triples = (views.where(F.col("chapter_id").isNotNull())
                .select("user_id", "chapter_id", "viewed_at").distinct())
-    return triples.join(small_side(catalog_listing(chapters)), "chapter_id", "inner")
+    return triples.join(catalog_listing(chapters), "chapter_id", "inner")
 
 
 def utc_date(ts_col: str) -> F.Column:

@@ -9,13 +9,13 @@ merging batches in any order (or twice) gives the same state.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+
+from engagekit.operators.ordering import ranges
 
 
 def op_is(op: Column | str, name: str) -> Column:
@@ -61,55 +61,20 @@ def next_by_key(df: DataFrame, key: str, order: Sequence[str], value: str, out:
     """Add ``out``: ``value`` of the next row of the same key in ``order``
     (NULL for a key's last row), without grouping a key's rows in one task.
 
-    Rows are range-partitioned on (key, order), so a key with a huge history is
-    spread over several consecutive ranges. Each task sorts its range and takes
-    the next row inside it, streaming its Arrow batches; only the last row of a
-    range looks up the first row of the next non-empty range, from a boundary
-    table with one row per range (broadcast, bounded by the partition count).
+    A key with a huge history is spread over several ranges of (key, order). The
+    next row is taken inside the range, and for a range's last row from the first
+    row of the next range.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [key, *order]
-    ranged = (df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
-              .withColumn("__pid", F.spark_partition_id()))
-    value_type = df.schema[value].dataType
-    main_schema = StructType(ranged.schema.fields + [StructField(out, value_type),
-                                                     StructField("__open", BooleanType())])
-
-    def lead_in_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None
-        for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-            if pdf.empty:
-                continue
-            same = pdf[key].shift(-1) == pdf[key]
-            pdf[out] = pdf[value].shift(-1).where(same)
-            pdf["__open"] = False
-            carry = pdf.iloc[-1:].drop(columns=[out, "__open"])
-            yield pdf.iloc[:-1]
-        if carry is not None:
-            carry = carry.copy()
-            carry[out] = pd.Series([None], index=carry.index, dtype=object)
-            carry["__open"] = True
-            yield carry
-
-    def first_of_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if len(pdf):
-                yield pdf.iloc[:1][["__pid", key, value]]
-                return
-
-    boundary_schema = StructType([StructField("__pid", IntegerType()), df.schema[key], df.schema[value]])
-    firsts = ranged.mapInPandas(first_of_range, boundary_schema)
-    in_pid_order = Window.orderBy("__pid")
-    nexts = firsts.select("__pid", F.lead(key).over(in_pid_order).alias("__next_key"),
-                          F.lead(value).over(in_pid_order).alias("__next_value"))
-    main = ranged.mapInPandas(lead_in_range, main_schema)
-    return (main.join(F.broadcast(nexts), "__pid", "left")
-            .withColumn(out, F.when(F.col("__open") & (F.col(key) == F.col("__next_key")),
-                                    F.col("__next_value")).otherwise(F.col(out)))
-            .drop("__pid", "__open", "__next_key", "__next_value"))
+    ranged = ranges(df, sort_cols, partitions)
+    inside = Window.partitionBy("__range").orderBy(*sort_cols)
+    firsts = ranged.groupBy("__range").agg(F.min(F.struct(*sort_cols, F.col(value).alias("__value"))).alias("first"))
+    following = firsts.select("__range", F.lead("first").over(Window.orderBy("__range")).alias("__first"))
+    after = F.coalesce(F.lead(F.struct(F.col(key).alias("key"), F.col(value).alias("value"))).over(inside),
+                       F.struct(F.col(f"__first.{key}").alias("key"), F.col("__first.__value").alias("value")))
+    return (ranged.join(following, "__range").withColumn("__after", after)
+            .withColumn(out, F.when(F.col("__after.key") == F.col(key), F.col("__after.value")))
+            .drop("__range", "__first", "__after"))
 
 
 def validity_intervals(changes: DataFrame, key: str, time_col: str, seq_col: str,

@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
-from engagekit.operators.joins import small_side
 
 VIEW_COLUMNS = ("user_id", "chapter_id", "viewed_at", "logged_at", "source_file")
 VIEW_SCHEMA = ("user_id bigint, chapter_id bigint, viewed_at timestamp, logged_at timestamp, "
@@ -62,7 +61,7 @@ def read_committed(spark: SparkSession, root: str, part: str) -> DataFrame | Non
         df = reader.parquet(f"{root}/{part}")
     except AnalysisException:
         return None
-    df = df.join(small_side(log), ["load_id", "attempt"], "left_semi")
+    df = df.join(log, ["load_id", "attempt"], "left_semi")
     return df.select(*VIEW_COLUMNS) if part == "clean" else df.drop("attempt")
 
 
@@ -73,7 +72,7 @@ def _write_load(df: DataFrame, path: str) -> None:
 
 def tag_views(raw: DataFrame, chapters: DataFrame) -> DataFrame:
     """Raw view rows with ``reason``: NULL, 'missing_chapter' or 'unknown_chapter'."""
-    known = small_side(chapters.select("chapter_id").distinct().withColumn("__known", F.lit(True)))
+    known = chapters.select("chapter_id").distinct().withColumn("__known", F.lit(True))
     return (raw.select(*VIEW_COLUMNS).join(known, "chapter_id", "left")
             .withColumn("reason", F.when(F.col("chapter_id").isNull(), F.lit("missing_chapter"))
                         .when(F.col("__known").isNull(), F.lit("unknown_chapter")))
@@ -107,7 +106,7 @@ def ingest_view_load(spark: SparkSession, raw: DataFrame, chapters: DataFrame, r
             return None
         load_id = load_id or "files-" + hashlib.sha1("\n".join(pending).encode()).hexdigest()[:20]
         pending_df = spark.createDataFrame([(f,) for f in pending], "source_file string")
-        rows = raw.join(small_side(pending_df), "source_file", "left_semi")
+        rows = raw.join(pending_df, "source_file", "left_semi")
     elif load_id is None:
         raise ValueError("a stream load needs the batch's load_id")
     tagged = tag_views(rows, chapters).persist(StorageLevel.MEMORY_AND_DISK)

@@ -1,20 +1,27 @@
 """Positions and running totals in a global order, without a single-task window.
 
 ``Window.orderBy`` with no partition key moves every row to one task. Here the
-rows are range-partitioned on the order instead: each task sorts its range and
-keeps running totals while streaming its Arrow batches, and a table with one
-row per range (bounded by the partition count, so it is broadcast) supplies
-each range's offset.
+rows are range-partitioned on the order instead: a window inside each range
+gives its running totals, and a table with one row per range supplies the
+offsets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+
+
+def ranges(df: DataFrame, order: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
+    """``df`` cut into ranges of ``order``, numbered in ``__range``.
+
+    The rows are written with their range: Spark samples them to choose the bounds, and
+    would choose others each time the plan runs.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return materialize(df.repartitionByRange(n, *order).withColumn("__range", F.spark_partition_id()))
 
 
 def running_totals(df: DataFrame, order: Sequence[Column | str], sums: Mapping[str, str],
@@ -24,45 +31,24 @@ def running_totals(df: DataFrame, order: Sequence[Column | str], sums: Mapping[s
     ``col`` must be a non-null integer column; ties in ``order`` are summed in an
     arbitrary order, so give a unique order for deterministic totals.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("__pid", F.spark_partition_id()))
-    outs = list(sums.items())
-    schema = StructType(ranged.schema.fields + [StructField(o, LongType()) for o, _ in outs])
-
-    def local(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = {o: 0 for o, _ in outs}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            for o, c in outs:
-                pdf[o] = pdf[c].astype("int64").cumsum() + carry[o]
-                carry[o] = int(pdf[o].iloc[-1])
-            yield pdf
-
-    totals = ranged.groupBy("__pid").agg(*[F.sum(c).cast("bigint").alias(f"__t_{o}") for o, c in outs])
-    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("__pid", *[F.coalesce(F.sum(f"__t_{o}").over(before), F.lit(0))
-                                      .alias(f"__o_{o}") for o, _ in outs])
-    result = ranged.mapInPandas(local, schema).join(F.broadcast(offsets), "__pid", "left")
-    return (result.withColumns({o: F.col(o) + F.col(f"__o_{o}") for o, _ in outs})
-            .drop("__pid", *[f"__o_{o}" for o, _ in outs]))
+    ranged = ranges(df, order, partitions)
+    inside = Window.partitionBy("__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("__range").agg(*[F.sum(c).alias(f"__t_{o}") for o, c in sums.items()])
+    offsets = totals.select("__range", *[F.coalesce(F.sum(f"__t_{o}").over(before), F.lit(0)).alias(f"__o_{o}") for o in sums])
+    return (ranged.withColumns({o: F.sum(c).over(inside) for o, c in sums.items()}).join(offsets, "__range")
+            .withColumns({o: (F.col(o) + F.col(f"__o_{o}")).cast("bigint") for o in sums})
+            .drop("__range", *[f"__o_{o}" for o in sums]))
 
 
 def positions(df: DataFrame, order: Sequence[Column | str], out: str,
               partitions: int | None = None) -> DataFrame:
     """Add ``out``: the 0-based position of each row in ``order`` (like
     ``row_number() - 1`` over the whole table)."""
-    counted = running_totals(df.withColumn("__one", F.lit(1)), order, {out: "__one"}, partitions)
+    counted = running_totals(df.withColumn("__one", F.lit(1).cast("bigint")), order, {out: "__one"}, partitions)
     return counted.withColumn(out, F.col(out) - 1).drop("__one")
 
 
-# Up to this many rows, ranking them in one window partition is cheaper than the
-# range-partitioned scan (one sampling job and a Python pass per range).
-SINGLE_TASK_MAX = 1_000_000
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for small results read several times.
 
@@ -73,10 +59,3 @@ def materialize(df: DataFrame) -> DataFrame:
     path = new_run_dir(df.sparkSession, "materialized")
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def small_enough(df: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows (default ``SINGLE_TASK_MAX``;
-    reads at most ``max_rows + 1`` rows)."""
-    limit = SINGLE_TASK_MAX if max_rows is None else max_rows
-    return df.limit(limit + 1).count() <= limit

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions.text import normalize_word, split_tokens
-from engagekit.operators.joins import small_side
 from engagekit.operators.ordering import materialize
 
 
@@ -33,7 +32,7 @@ def count_words(tokens: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def stop_list(words: DataFrame, col: str = "word") -> DataFrame:
     """Distinct entries of a stop-word list, used as-is (no trimming or case folding)."""
-    return small_side(words.select(F.col(col).alias("word")).distinct())
+    return words.select(F.col(col).alias("word")).distinct()
 
 
 def keep_stop_words(tokens: DataFrame, stop: DataFrame) -> DataFrame:

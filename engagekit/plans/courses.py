@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from engagekit.functions.columns import to_rating
 from engagekit.operators import engagement as eng
-from engagekit.operators.joins import small_side
 from engagekit.sources.sinks import write_lines
 from engagekit.sources.tables import load_table
 
@@ -181,7 +180,7 @@ def course_engagement_summary(spark: SparkSession, base: str) -> DataFrame:
                      F.count(F.lit(1)).alias("views")))
     scores = course_scores(spark, base)
     return (catalog
-            .join(small_side(titles), "course_id", "left")
+            .join(titles, "course_id", "left")
             .join(audience, "course_id", "left")
             .join(scores, "course_id", "left")
             .select("course_id", "title", "chapters",
@@ -240,7 +239,7 @@ def course_dropoff(spark: SparkSession, base: str) -> DataFrame:
     listing = eng.catalog_listing(_chapters(spark, base))
     pairs = eng.distinct_views(views)
     chapter_viewers = pairs.groupBy("chapter_id").agg(F.count(F.lit(1)).alias("viewers"))
-    course_viewers = (pairs.join(small_side(listing), "chapter_id", "inner")
+    course_viewers = (pairs.join(listing, "chapter_id", "inner")
                       .select("course_id", "user_id").distinct()
                       .groupBy("course_id").agg(F.count(F.lit(1)).alias("course_viewers")))
     in_order = Window.partitionBy("course_id").orderBy("chapter_id")
@@ -296,7 +295,7 @@ def course_viewers_approx(spark: SparkSession, base: str) -> DataFrame:
     listing = eng.catalog_listing(_chapters(spark, base))
     return (_views(spark, base).where(F.col("chapter_id").isNotNull())
             .select("user_id", "chapter_id")
-            .join(small_side(listing), "chapter_id", "inner")
+            .join(listing, "chapter_id", "inner")
             .groupBy("course_id")
             .agg(F.approx_count_distinct("user_id", VIEWERS_RSD).alias("viewers")))
 

@@ -163,11 +163,9 @@ def price_model(spark: SparkSession, base: str) -> DataFrame:
 
 def price_tuning_candidates(spark: SparkSession, base: str) -> DataFrame:
     """Validation R² of each of the nine penalty pairs tried when tuning
-    (saved with the price model; the model is trained first if none is saved)."""
+    on the current sales."""
+    train_price_model(spark, base)[1].unpersist()
     path = latest_model_dir(spark, "price_model", base)
-    if path is None:
-        train_price_model(spark, base)[1].unpersist()
-        path = latest_model_dir(spark, "price_model", base)
     return spark.read.parquet(f"{path}/candidates")
 
 
@@ -215,6 +213,11 @@ def train_conversion_model(spark: SparkSession, base: str) -> tuple[PipelineMode
     return model, trials
 
 
+def conversion_country_index(spark: SparkSession, base: str) -> DataFrame:
+    """Which index stands for which country group in the latest saved conversion tree."""
+    return spark.read.parquet(f"{latest_model_dir(spark, 'conversion_model', base)}/dictionary")
+
+
 def conversion_model(spark: SparkSession, base: str) -> DataFrame:
     """Accuracy of the conversion tree on its training and holdout trials."""
     model, trials = train_conversion_model(spark, base)
@@ -228,15 +231,9 @@ def conversion_model(spark: SparkSession, base: str) -> DataFrame:
 def conversion_tree_predictions(spark: SparkSession, base: str) -> DataFrame:
     """Holdout trials with label, predicted label and the leaf's conversion share.
 
-    Uses the saved conversion tree (training it first if none is saved); the
-    keyed split reproduces the same holdout rows.
+    The tree is fitted on the current trials.
     """
-    path = latest_model_dir(spark, "conversion_model", base)
-    if path is None:
-        train_conversion_model(spark, base)
-        path = latest_model_dir(spark, "conversion_model", base)
-    model = PipelineModel.load(f"{path}/pipeline")
-    trials = keyed_split(_trials_labelled(spark, base), "trial_id", CONVERSION_TRAIN, SEED)
+    model, trials = train_conversion_model(spark, base)
     scored = model.transform(trials.where(F.col("split") == "holdout"))
     return scored.select("trial_id", F.col("label").cast("int").alias("label"),
                          F.col("prediction").cast("int").alias("prediction"),

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import EUROPE_COUNTRIES, TOP_COUNTRIES, group_country, label_at_least
 from engagekit.operators.encoding import frequency_dictionary
-from engagekit.operators.ordering import materialize, positions, running_totals, small_enough
+from engagekit.operators.ordering import materialize, positions, running_totals
 from engagekit.sources.tables import load_table
 
 # percentile_approx accuracy: rank error at most 1/ACCURACY of the group's rows.
@@ -89,8 +89,7 @@ def conversion_best_split(spark: SparkSession, base: str) -> DataFrame:
 
     Rows are first reduced to one per distinct value (counts and positives,
     partially aggregated in every task) and materialized. Running totals over
-    those values use a window when they are few, and are computed range by
-    range (no single-task sort) when there are very many.
+    those values are computed range by range, without a single-task sort.
     """
     per_value = materialize(
         _trials(spark, base)
@@ -100,16 +99,8 @@ def conversion_best_split(spark: SparkSession, base: str) -> DataFrame:
     if not totals[0]:
         return spark.createDataFrame([], CONVERSION_BEST_SPLIT_SCHEMA)
     tn, tp = float(totals[0]), float(totals[1])
-    if small_enough(per_value):
-        ordered = Window.orderBy("v")
-        running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        pairs = per_value.select("v", F.lead("v").over(ordered).alias("next_v"),
-                                 F.sum("n").over(running).alias("ln"),
-                                 F.sum("pos").over(running).alias("lp")).where(F.col("next_v").isNotNull())
-    else:
-        cum = positions(running_totals(per_value, ["v"], {"ln": "n", "lp": "pos"}), ["v"], "i")
-        nxt = cum.select((F.col("i") - 1).alias("i"), F.col("v").alias("next_v"))
-        pairs = cum.join(nxt, "i", "inner")
+    cum = materialize(positions(running_totals(per_value, ["v"], {"ln": "n", "lp": "pos"}), ["v"], "i"))
+    pairs = cum.join(cum.select((F.col("i") - 1).alias("i"), F.col("v").alias("next_v")), "i")
     lshare = F.col("lp") / F.col("ln")
     rshare = (F.lit(tp) - F.col("lp")) / (F.lit(tn) - F.col("ln"))
 

@@ -12,7 +12,6 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from engagekit.functions.columns import COMPLETION_TIERS
 from engagekit.operators import engagement as eng
 from engagekit.operators.ingest import VIEW_SCHEMA, ingest_view_load
-from engagekit.operators.joins import small_side
 from engagekit.sources import versioned
 from engagekit.streaming import read_landing, start
 
@@ -90,7 +89,7 @@ def course_score_stream(spark: SparkSession, landing: str, chapters: DataFrame,
                .join(eng.course_sizes(chapters), "course_id"))
     views = (read_landing(spark, landing, VIEW_SCHEMA, max_files_per_trigger=max_files_per_trigger)
              .where(F.col("chapter_id").isNotNull()).select("user_id", "chapter_id"))
-    changes = (views.join(small_side(listing), "chapter_id", "inner")
+    changes = (views.join(listing, "chapter_id", "inner")
                .groupBy("user_id", "course_id")
                .applyInPandasWithState(progress_updater(),
                                        "course_id long, old_points int, new_points int",
@@ -131,7 +130,7 @@ def daily_viewer_stream(spark: SparkSession, landing: str, chapters: DataFrame,
     commits exactly once per batch. Two chained aggregations: distinct
     (day, course, user), then a count per (day, course).
     """
-    listing = small_side(eng.catalog_listing(chapters))
+    listing = eng.catalog_listing(chapters)
     views = (read_landing(spark, landing, VIEW_SCHEMA, max_files_per_trigger=max_files_per_trigger)
              .where(F.col("chapter_id").isNotNull())
              .withWatermark("viewed_at", lateness)

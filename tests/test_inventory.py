@@ -14,11 +14,11 @@ from tests.support import duck
 
 def test_read_pairs_and_globs(spark, tmp_path):
     # Made-up headerless view files; every comma splits and extra fields are ignored.
-    (tmp_path / "views-1.csv").write_text("14,96\n14,97,extra\n")
-    (tmp_path / "views-2.csv").write_text("13,96\n")
+    (tmp_path / "views-1.csv").write_text("5,31\n5,32,extra\n")
+    (tmp_path / "views-2.csv").write_text("6,40\n")
     (tmp_path / "titles.csv").write_text("1,How to Spark, part 1\n")
     pairs = read_pairs(spark, str(tmp_path / "views-*.csv"), names=("user_id", "chapter_id"))
-    assert sorted(map(tuple, pairs.collect())) == [(13, 96), (14, 96), (14, 97)]
+    assert sorted(map(tuple, pairs.collect())) == [(5, 31), (5, 32), (6, 40)]
     titles = read_pairs(spark, str(tmp_path / "titles.csv"), value_type="string")
     assert titles.first()[1] == "How to Spark"
     (tmp_path / "bad.csv").write_text("x,1\n")
@@ -69,9 +69,8 @@ def test_encoders_on_small_values(spark):
     assert [r.label for r in frequency_dictionary(nums, ["n"]).orderBy("index").collect()] == ["3", "10", "2"]
 
 
-def test_large_dictionary_uses_join_path(spark, monkeypatch):
+def test_null_category_is_indexed_and_decoded(spark):
     import engagekit.operators.encoding as enc
-    monkeypatch.setattr(enc, "MAP_LOOKUP_MAX", 1)
     df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",), (None,)], "v string")
     d = frequency_dictionary(df, ["v"], null_last=True)
     indexed = enc.index_columns(df, d, {"v": "i"})
@@ -178,10 +177,13 @@ def test_ordering_with_more_ranges_than_rows(spark):
     assert positions(empty, ["v"], "pos", partitions=4).count() == 0
 
 
-def test_broadcast_only_within_the_checked_bound(spark):
-    from engagekit.operators.joins import small_side
-    df = spark.createDataFrame([(1,), (2,), (3,)], "k long")
-    assert small_side(df, max_rows=2) is df
-    hinted = small_side(df, max_rows=3)
-    joined = spark.range(10).withColumnRenamed("id", "k").join(hinted, "k")
-    assert "BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+def test_positions_of_many_rows_with_more_columns(spark):
+    from engagekit.operators.ordering import positions
+    rows = spark.range(300_000).select((F.col("id") * 7919 % 300_000).alias("v"), F.md5(F.col("id").cast("string")).alias("extra"))
+    assert positions(rows, ["v"], "pos", partitions=8).where("v != pos").count() == 0
+
+
+def test_many_categories_are_indexed_in_place(spark):
+    df = spark.range(60_000).select("id", F.concat(F.lit("c"), F.col("id")).alias("v"))
+    indexed = index_columns(df, frequency_dictionary(df, ["v"]), {"v": "v"})
+    assert indexed.columns == ["id", "v"] and indexed.select("v").distinct().count() == 60_000

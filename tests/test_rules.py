@@ -97,15 +97,16 @@ def test_watch_time_quantiles_within_rank_error(spark, request, base_name):
 
 
 def test_small_course_case(spark):
-    # A small made-up case: three courses, two users, repeat views.
+    # Made up: user 1 sees all of course 7 and one of the five chapters of course 8, user 2
+    # half of course 7 and, twice, two chapters of course 8. 10 + 2 points and 0 + 2 points.
     views = spark.createDataFrame(
-        [(14, 96), (14, 97), (13, 96), (13, 96), (13, 96), (14, 99), (13, 100)],
+        [(1, 501), (1, 502), (1, 611), (2, 502), (2, 612), (2, 612), (2, 615)],
         "user_id long, chapter_id long")
     chapters = spark.createDataFrame(
-        [(96, 1), (97, 1), (98, 1), (99, 2)] + [(c, 3) for c in range(100, 110)],
+        [(501, 7), (502, 7), (611, 8), (612, 8), (613, 8), (614, 8), (615, 8), (700, 9)],
         "chapter_id long, course_id long")
     scores = eng.score_courses(eng.user_course_progress(views, chapters))
-    assert {r.course_id: r.score for r in scores.collect()} == {1: 6, 2: 10, 3: 0}
+    assert {r.course_id: r.score for r in scores.collect()} == {7: 12, 8: 2}
 
 
 def test_point_bounds_are_strict(spark):
@@ -118,13 +119,15 @@ def test_column_rules(spark):
     # Made-up codes, countries and values covering the edge cases of each rule.
     df = spark.createDataFrame(
         [("D3", "GB", 3.0, 1), ("D07", "UNKNOWN", 0.5, 0), ("3", "EL", 0.0, None), ("D", "GR", -1.0, 3),
-         ("d3", "gb", None, 2), (None, None, float("nan"), None)],
+         ("d3", "gb", None, 2), (None, None, float("nan"), None),
+         ("3d", None, None, None), ("D3f", None, None, None), ("DNaN", None, None, None), ("DInfinity", None, None, None),
+         (" 3 ", None, None, None)],
         "code string, country string, x double, n int")
     rows = df.select(C.parse_period_code("code", "D").alias("p"), C.group_country("country").alias("g"),
                      C.label_above("x").alias("a"), C.label_at_least("x").alias("b"),
                      C.null_to_zero("x").alias("z"), C.ratio("n", F.lit(0)).alias("r")).collect()
-    assert [r.p for r in rows] == [3.0, 7.0, 3.0, None, None, None]
-    assert [r.g for r in rows] == ["GB", "UNKNOWN", "EUROPE", "OTHER", "OTHER", "OTHER"]
+    assert [r.p for r in rows] == [3.0, 7.0, 3.0, None, None, None, None, None, None, None, 3.0]
+    assert [r.g for r in rows] == ["GB", "UNKNOWN", "EUROPE"] + ["OTHER"] * 8
     assert [r.a for r in rows][:5] == [1, 1, 0, 0, 0]
     assert [r.b for r in rows][:5] == [1, 0, 0, 0, 0]
     assert [r.z for r in rows][:5] == [3.0, 0.5, 0.0, -1.0, 0.0] and math.isnan(rows[5].z)

@@ -27,15 +27,3 @@ CASES = [
 def test_matches_sql(spark, sf001, odd, job, sql):
     for base in (sf001, odd):
         assert_same(job(spark, base), sql, base)
-
-
-@pytest.mark.parametrize("job,sql", [
-    (trials.conversion_best_split, trials.CONVERSION_BEST_SPLIT_SQL),
-    (houses.category_dictionary, houses.CATEGORY_DICTIONARY_SQL),
-    (trials.conversion_country_dictionary, trials.CONVERSION_COUNTRY_DICTIONARY_SQL),
-    (subscribers.retention_features, subscribers.RETENTION_FEATURES_SQL),
-], ids=["best_split", "category_dictionary", "country_dictionary", "retention_features"])
-def test_range_partitioned_path_matches_sql(spark, sf001, monkeypatch, job, sql):
-    import engagekit.operators.ordering as ordering
-    monkeypatch.setattr(ordering, "SINGLE_TASK_MAX", 1)
-    assert_same(job(spark, sf001), sql, sf001)
