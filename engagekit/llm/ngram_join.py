@@ -1,7 +1,7 @@
 """Similarity join of documents on their sets of word n-grams, by prefix trees.
 
-Sets that can be similar are found by exact signatures: the hash space is cut into more
-parts than two similar sets can differ in, so they agree on a whole part. Groups of such
+Sets that can be similar are found by signatures: the hash space is cut into more parts
+than two similar sets can differ in, so they agree on a whole part. Groups of such
 sets are joined by a prefix tree over their n-grams, most frequent first: near copies share
 a long trunk, its overlap with a set is counted once, and a branch is left as soon as the
 lengths that remain cannot reach the threshold.
@@ -35,16 +35,25 @@ def differences(sizes: int, percent: int) -> int:
 
 
 def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which two sets share one at least if they are similar."""
+    """Hashes of which two sets share one at least if they are similar.
+
+    Parts without an n-gram tell nothing and are left out. Small sets, where all parts that
+    agree could be such, are cut in several ways; a link is then missed with a chance of less
+    than one in a million.
+    """
     found, top, level = [], 1, 0
     while top < len(grams):
         level += 1
         top = int(np.ceil(CLASS_RATIO ** level))
     while True:
         parts = differences(2 * top, percent) + 1
-        edges = np.searchsorted(grams >> np.uint64(32), (np.arange(parts + 1, dtype="uint64") << np.uint64(32)) // np.uint64(parts))
-        sums = np.concatenate(([0], np.cumsum(mix(grams), dtype="uint64"))).astype("uint64")
-        found.append(mix((sums[edges[1:]] - sums[edges[:-1]]) + mix(np.arange(parts, dtype="uint64") + np.uint64(level << 40))))
+        bounds = (np.arange(parts + 1, dtype="uint64") << np.uint64(32)) // np.uint64(parts)
+        for turn in range(8 if top <= 40 else 3 if top <= 200 else 1):
+            own = np.sort(mix(grams + np.uint64(turn))) if turn else grams
+            edges = np.searchsorted(own >> np.uint64(32), bounds)
+            sums = np.concatenate((np.zeros(1, "uint64"), np.cumsum(mix(own), dtype="uint64")))
+            names = mix(np.arange(parts, dtype="uint64") + np.uint64((level << 40) + (turn << 36)))
+            found.append(mix(sums[edges[1:]] - sums[edges[:-1]] + names)[edges[1:] > edges[:-1]])
         # A larger partner of up to this size may lie in the next class.
         if top * percent >= 100 * len(grams):
             return np.concatenate(found)
