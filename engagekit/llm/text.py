@@ -12,9 +12,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at once inside a task, whatever the number of rows in a batch.
-CHUNK_BYTES = 16 << 20
-# Words whose ids one worker remembers; about 150 MB.
-CACHED_WORDS = 800_000
+CHUNK_BYTES = 8 << 20
+# Words whose ids one worker remembers; about 60 MB.
+CACHED_WORDS = 300_000
 # Words of lower-case Latin letters in UTF-8, and words that end in one full stop or comma.
 PLAIN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+").fullmatch
 CLOSED_WORD = re.compile(rb".*[a-z0-9][.,]", re.DOTALL).fullmatch
