@@ -1,14 +1,15 @@
 """Similarity join of documents on their sets of word n-grams, by prefix trees.
 
-Sets that can be similar are found by signatures: the hash space is cut into more parts
-than two similar sets can differ in, so they agree on a whole part. Groups of such
-sets are joined by a prefix tree over their n-grams, most frequent first: near copies share
-a long trunk, its overlap with a set is counted once, and a branch is left as soon as the
-lengths that remain cannot reach the threshold.
+Sets that can be similar share a signature, made of their least n-grams in several random
+orders; sets that only have a passage in common rarely do. Groups of such sets are joined by
+a prefix tree over their n-grams, most frequent first: near copies share a long trunk, its
+overlap with a set is counted once, and a branch is left as soon as the lengths that remain
+cannot reach the threshold.
 """
 
 from __future__ import annotations
 
+import functools
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -22,8 +23,9 @@ from engagekit.llm.text import as_bytes, mix, shingle_hashes, text_chunks
 from engagekit.operators.ordering import materialize
 
 WIDTH, PERCENT = 5, 80
-# Sizes of one class differ by this factor at most; similar sets meet in a common class.
-CLASS_RATIO = 1.6
+# Orders that must agree for a shared signature, below a similarity of 90 % and from there on,
+# and the chance of a similar pair to share no signature.
+AGREE, MISSED = (6, 12), 1e-6
 # N-grams in one block of a group; a tree and the sets that search it are one block each.
 BLOCK_GRAMS = 2_000_000
 
@@ -34,31 +36,32 @@ def differences(sizes: int, percent: int) -> int:
     return sizes * (100 - percent) // (100 + percent)
 
 
-def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of which two sets share one at least if they are similar.
+@functools.cache
+def orders(percent: int) -> np.ndarray:
+    """Random orders of the n-grams as odd multipliers, one row per signature.
 
-    Parts without an n-gram tell nothing and are left out. Small sets, where all parts that
-    agree could be such, are cut in several ways; a link is then missed with a chance of less
-    than one in a million.
+    The least n-grams of two sets agree in one order with the chance of their similarity.
+    There are so many signatures that the chance of a similar pair to share none is below
+    ``MISSED``.
     """
-    found, top, level = [], 1, 0
-    while top < len(grams):
-        level += 1
-        top = int(np.ceil(CLASS_RATIO ** level))
-    while True:
-        parts = differences(2 * top, percent) + 1
-        bounds = (np.arange(parts + 1, dtype="uint64") << np.uint64(32)) // np.uint64(parts)
-        for turn in range(8 if top <= 40 else 3 if top <= 200 else 1):
-            own = np.sort(mix(grams + np.uint64(turn))) if turn else grams
-            edges = np.searchsorted(own >> np.uint64(32), bounds)
-            sums = np.concatenate((np.zeros(1, "uint64"), np.cumsum(mix(own), dtype="uint64")))
-            names = mix(np.arange(parts, dtype="uint64") + np.uint64((level << 40) + (turn << 36)))
-            found.append(mix(sums[edges[1:]] - sums[edges[:-1]] + names)[edges[1:] > edges[:-1]])
-        # A larger partner of up to this size may lie in the next class.
-        if top * percent >= 100 * len(grams):
-            return np.concatenate(found)
-        level += 1
-        top = int(np.ceil(CLASS_RATIO ** level))
+    agree = AGREE[percent >= 90]
+    alike = (percent / 100) ** agree
+    rows = int(np.ceil(np.log(MISSED) / np.log1p(-alike))) if alike < 1 else 1
+    return np.random.default_rng(2).integers(2**31, size=(rows, agree), dtype="uint32") * np.uint32(2) + np.uint32(1)
+
+
+def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of which two similar sets share one at least."""
+    if not len(grams):
+        return grams
+    turns, short = orders(percent), grams.astype("uint32")
+    least = np.full(turns.size, 2**32 - 1, "uint32")
+    for low in range(0, len(short), 2048):
+        np.minimum(least, np.multiply.outer(turns.ravel(), short[low:low + 2048]).min(axis=1), out=least)
+    found = np.arange(len(turns), dtype="uint64")
+    for column in least.reshape(turns.shape).T:
+        found = mix(found * np.uint64(0x9E3779B97F4A7C15) + column)
+    return found
 
 
 class Roots:
