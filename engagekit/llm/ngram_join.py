@@ -10,7 +10,6 @@ cannot reach the threshold.
 from __future__ import annotations
 
 import functools
-from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,10 +26,10 @@ WIDTH, PERCENT = 5, 80
 # and the chance of a similar pair to share no signature.
 AGREE, MISSED = (6, 12), 1e-6
 # N-grams in one block of a group; a tree and the sets that search it are one block each.
-BLOCK_GRAMS = 2_000_000
+BLOCK_GRAMS = 500_000
 
 
-def differences(sizes: int, percent: int) -> int:
+def differences(sizes: int | np.ndarray, percent: int) -> int | np.ndarray:
     """In how many elements two sets of ``sizes`` elements together may differ when
     100 * intersection >= percent * union."""
     return sizes * (100 - percent) // (100 + percent)
@@ -64,40 +63,41 @@ def signatures(grams: np.ndarray, percent: int) -> np.ndarray:
     return found
 
 
-class Roots:
-    """Disjoint sets of positions."""
-
-    def __init__(self, n: int):
-        self.above = list(range(n))
-
-    def of(self, i: int) -> int:
-        while self.above[i] != i:
-            self.above[i] = self.above[self.above[i]]
-            i = self.above[i]
-        return i
-
-
-def prefix_tree(rows: list[tuple[int, list[int]]]) -> list[list]:
-    """Nodes [n-grams, last n-gram, smallest set, largest set, children, sets that end here,
-    all sets below] over sorted ``rows`` (position, n-gram ranks). The root comes first."""
-    rows = sorted(rows, key=lambda r: r[1])
-    nodes: list[list] = []
+def with_partners(sets: list[np.ndarray], percent: int) -> list[int]:
+    """Positions of the sets that share enough n-grams with the others, taken together, to be
+    similar to one of them."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    grams = np.unique(np.concatenate(sets), return_inverse=True)[1]
+    sizes, left = np.bincount(owner, minlength=len(sets)), len(sets) + 1
+    while True:
+        held = np.bincount(owner, np.bincount(grams)[grams] > 1, len(sets))
+        stay = (100 * held >= percent * sizes) & (held > 0)
+        if stay.sum() == left or not stay.any():
+            return np.flatnonzero(stay).tolist()
+        left, kept = stay.sum(), stay[owner]
+        owner, grams = owner[kept], grams[kept]
+
+
+def prefix_tree(rows: list[tuple[int, np.ndarray]]) -> list[tuple[np.ndarray, int, int, list[int], list[int]]]:
+    """Nodes (n-grams, smallest set, largest set, children, sets that end here) over ``rows``
+    (position, sorted n-gram ranks). The root comes first."""
+    rows = sorted(rows, key=lambda r: r[1].astype(">u4").tobytes())
+    sizes = np.array([len(r[1]) for r in rows])
+    nodes: list[tuple[np.ndarray, int, int, list[int], list[int]]] = []
     todo = [(0, len(rows), 0, -1)]
     while todo:
         low, high, depth, parent = todo.pop()
         a, b = rows[low][1], rows[high - 1][1]
-        end = depth
-        while end < len(a) and end < len(b) and a[end] == b[end]:
-            end += 1
-        sizes = [len(r[1]) for r in rows[low:high]]
+        both = min(len(a), len(b))
+        apart = np.flatnonzero(a[depth:both] != b[depth:both])
+        end = depth + int(apart[0]) if apart.size else both
         here = low
-        while here < high and len(rows[here][1]) == end:
+        while here < high and sizes[here] == end:
             here += 1
         if parent >= 0:
-            nodes[parent][4].append(len(nodes))
-        nodes.append([frozenset(a[depth:end]), a[end - 1] if end else -1, min(sizes), max(sizes), [],
-                      [r[0] for r in rows[low:here]], [r[0] for r in rows[low:high]]])
-        own = len(nodes) - 1
+            nodes[parent][3].append(len(nodes))
+        own = len(nodes)
+        nodes.append((a[depth:end], int(sizes[low:high].min()), int(sizes[low:high].max()), [], [r[0] for r in rows[low:here]]))
         while here < high:
             first, start = rows[here][1][end], here
             while here < high and rows[here][1][end] == first:
@@ -107,40 +107,55 @@ def prefix_tree(rows: list[tuple[int, list[int]]]) -> list[list]:
 
 
 def tree_links(sets: list[np.ndarray], left: list[int], right: list[int], percent: int) -> list[tuple[int, int]]:
-    """Links between ``left`` and ``right`` positions of ``sets`` that join their components.
+    """Links that join the components of the similar pairs between ``left`` and ``right``
+    positions of ``sets``.
 
-    A pair that other links have joined already is passed over; every other similar pair
-    is found.
+    The tree holds the left sets. All right sets walk it together: a node adds to the
+    overlap of each, and those that its lengths rule out go no further.
     """
+    able = set(with_partners(sets, percent))
+    left, right = [i for i in left if i in able], [i for i in right if i in able]
+    if not left or not right:
+        return []
     values, places, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(values), "int64")
     rank[np.argsort(-counts, kind="stable")] = np.arange(len(values))
-    ranked = [sorted(x.tolist()) for x in np.split(rank[places], np.cumsum([len(s) for s in sets])[:-1])]
-    nodes, roots, links = prefix_tree([(i, ranked[i]) for i in left]), Roots(len(sets)), []
-    for i in right:
-        own, members = ranked[i], set(ranked[i])
-        size = len(own)
-        todo = [(0, 0, 0)]
-        while todo:
-            at, depth, shared = todo.pop()
-            grams, last, smallest, largest, children, ends, below = nodes[at]
-            depth += len(grams)
-            shared += len(grams & members)
-            passed = bisect_right(own, last)
-            if (depth - shared) + (passed - shared) > differences(size + largest, percent):
-                continue
-            if 100 * min(size, largest) < percent * max(size, smallest):
-                continue
-            mine = roots.of(i)
-            if roots.of(below[0]) == mine and len(below) > 1:
-                below[:] = {roots.of(j): j for j in below}.values()
-            if len(below) == 1 and roots.of(below[0]) == mine:
-                continue
-            for j in ends:
-                if roots.of(j) != roots.of(i) and 100 * shared >= percent * (size + depth - shared):
-                    roots.above[roots.of(j)] = roots.of(i)
-                    links.append((i, j))
-            todo += [(child, depth, shared) for child in children]
+    ranked = [np.sort(x) for x in np.split(rank[places], np.cumsum([len(s) for s in sets])[:-1])]
+    nodes = prefix_tree([(i, ranked[i]) for i in left])
+
+    # The right sets by n-gram; an n-gram that only one set has matches nothing.
+    searching, several = np.array(right), int((counts > 1).sum())
+    sizes = np.array([len(ranked[i]) for i in right])
+    begins, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(right)), sizes)
+    grams = np.concatenate([ranked[i] for i in right])
+    order = np.argsort(grams, kind="stable")
+    holders, edges = owner[order], np.searchsorted(grams[order], np.arange(several + 1)).tolist()
+    places = owner * len(values) + grams
+
+    component, links = np.arange(len(sets)), []
+    todo = [(0, 0, np.arange(len(right)), np.zeros(len(right), "int64"))]
+    while todo:
+        at, depth, active, shared = todo.pop()
+        own, smallest, largest, children, ends = nodes[at]
+        size = sizes[active]
+        near = (100 * np.minimum(size, largest) >= percent * np.maximum(size, smallest))
+        if len(own):
+            depth += len(own)
+            found = [holders[edges[g]:edges[g + 1]] for g in own[:np.searchsorted(own, several)].tolist()]
+            if found:
+                shared = shared + np.bincount(np.concatenate(found), minlength=len(right))[active]
+            passed = np.searchsorted(places, active * len(values) + own[-1], "right") - begins[active]
+            near &= depth + passed - 2 * shared <= differences(size + largest, percent)
+        active, shared, size = active[near], shared[near], size[near]
+        if not active.size:
+            continue
+        for j in ends:
+            similar = searching[active[100 * shared >= percent * (size + depth - shared)]]
+            joined = np.setdiff1d(component[similar], component[j])
+            if joined.size:
+                links += [(j, i) for i in joined.tolist()]
+                component[np.isin(component, joined)] = component[j]
+        todo += [(child, depth, active, shared) for child in children]
     return links
 
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Bytes of text handled at once inside a task, whatever the number of rows in a batch.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 1 << 20
 # Words whose ids one worker remembers; about 60 MB.
 CACHED_WORDS = 300_000
 # Words of lower-case Latin letters in UTF-8, and words that end in one full stop or comma.
