@@ -46,9 +46,11 @@ def rotations(dim: int, bits: int) -> np.ndarray:
 
 def similar_rows(a: dict, b: dict, table: int, cosine: float, same: bool) -> tuple[np.ndarray, np.ndarray]:
     """Which rows of ``a`` and ``b`` are similar, and which of these pairs met in no earlier table."""
-    width = a["signs"].shape[1]
+    width, dim = a["signs"].shape[1], a["unit"].shape[1]
     estimate = (a["signs"] @ b["turned"].T) / a["factor"][:, None]
-    error = DOUBT * np.sqrt(np.maximum(0, width / a["factor"] ** 2 - 1) / (width - 1)) if width > 1 else np.full(len(estimate), 2.0)
+    # The errors of width / dim rotations are independent, so their mean is smaller but never zero.
+    error = (DOUBT * np.sqrt(np.maximum(0, width / a["factor"] ** 2 - dim / width) / (dim - 1)) if dim > 1
+             else np.full(len(estimate), 2.0))
     close = estimate >= cosine - error[:, None]
     if same:
         np.fill_diagonal(close, False)

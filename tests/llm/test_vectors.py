@@ -38,6 +38,19 @@ def test_links_match_brute_force(spark, monkeypatch, bucket, block):
     assert sum(r.component_id == root[r.vec_id] for r in got) >= 0.97 * len(rows)
 
 
+def test_pairs_near_the_threshold_are_found_with_many_rotations(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "BUCKET", 2)
+    tables, bits = vectors.table_shape(800, 0.9)
+    assert tables * bits > 4 * 16
+    rng = np.random.default_rng(5)
+    a, b = np.linalg.qr(rng.standard_normal((400, 16, 2)))[0].transpose(2, 0, 1)
+    rows = np.concatenate((a, 0.905 * a + (1 - 0.905 ** 2) ** 0.5 * b)).tolist()
+    links, _ = brute_force(list(enumerate(rows)))
+    got = near_duplicate_vectors(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).collect()
+    assert all(r.n_links <= links[r.vec_id] for r in got)
+    assert sum(r.n_links for r in got) >= 0.97 * sum(links.values()) > 0
+
+
 def test_recall_on_a_whole_table(spark, tiny):
     rows = [(r.vec_id, r.embedding) for r in spark.read.parquet(f"{tiny}/embeddings.parquet").collect()]
     unit = np.array([v for _, v in rows], float)
