@@ -246,9 +246,14 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
 
 
 def drop_near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with one document, the smallest doc_id, of each group of linked ones."""
-    dropped = similar_documents(docs, width, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one row of each group of linked ones: that with the smallest doc_id, or any
+    where none has a doc_id. Rows that share a doc_id, or lack one, count as rows of their own."""
+    # Row numbers are written with the rows: they could differ each time the plan runs.
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()))
+    groups = similar_documents(rows.select(F.col("__row").alias("doc_id"), "text"), width, percent)
+    kept = (groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row")
+            .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("least")))
+    return rows.join(kept.select("least.__row"), "__row", "left_semi").select(*docs.columns)
 
 
 def document_components(spark: SparkSession, base: str) -> DataFrame:

@@ -2,9 +2,11 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from engagekit.llm import ngram_join
 from engagekit.llm.ngram_join import drop_near_copies, similar_documents
+from engagekit.llm.passages import without_repeats
 
 
 def brute_force(rows, width, percent):
@@ -52,3 +54,17 @@ def test_one_document_of_each_group_stays(spark):
                                  "doc_id long, text string, lang string")
     assert {(r.doc_id, r.lang) for r in drop_near_copies(docs).collect()} == {(3, "b"), (9, None), (None, "c")}
     assert drop_near_copies(docs.limit(0)).count() == 0
+
+
+def test_one_row_stays_of_repeated_rows_and_copies_without_ids(spark):
+    # Made-up texts, each longer than a passage that is cut when it occurs again.
+    texts = [" ".join(f"{name}{i}" for i in range(100)) for name in "abcd"]
+    docs = spark.createDataFrame(
+        [(1, texts[0])] * 3 + [(None, texts[1])] * 2 + [(None, texts[1] + " x"), (None, texts[2]), (7, texts[2]), (1, texts[3])]
+        + [(2, None)] * 2, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long")).repartition(3)
+    left = drop_near_copies(docs)
+    assert left.columns == docs.columns
+    rows = [(r.doc_id, r.text) for r in without_repeats(left).collect()]
+    assert len(rows) == 6 and rows.count((2, None)) == 2
+    assert {(1, texts[0]), (7, texts[2]), (1, texts[3])} < set(rows)
+    assert sum(i is None and t in (texts[1], texts[1] + " x") for i, t in rows) == 1
