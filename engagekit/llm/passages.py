@@ -4,7 +4,8 @@ Every window of ``LENGTH`` bytes has an anchor: the run of ``GRAM`` bytes in it
 smallest hash. Equal windows have equal anchors, so windows are dealt to tasks by anchor,
 neighbours with the same anchor together. Equal stretches are settled at once; where an
 anchor has different surroundings, a suffix array over blocks counted from the anchor finds
-the windows that still agree.
+the windows that still agree. An anchor with more surroundings than one array should hold
+has its windows dealt out again, each by its own content.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from engagekit.llm.text import as_bytes, mix, text_chunks
 from engagekit.operators.ordering import materialize
 
 LENGTH, GRAM, BLOCK = 200, 32, 20
-# Bytes of surroundings under one suffix array; an anchor's own are never divided.
+# Bytes of surroundings under one suffix array.
 ARRAY_BYTES = 2 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -147,6 +148,26 @@ def common_windows(texts: list[bytes], anchors: np.ndarray) -> list[np.ndarray]:
     return np.split(again, np.cumsum(windows)[:-1])
 
 
+def single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of the texts around anchors as a run of its own."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, 1024):
+            rows = batch.slice(low, 1024)
+            texts = rows.column("around").to_pylist()
+            anchor, key, start = (rows.column(c).to_numpy() for c in ("anchor", "text_key", "start"))
+            sizes = np.array([len(t) for t in texts])
+            windows = sizes - LENGTH + 1
+            of = np.repeat(np.arange(len(texts)), windows)
+            offset = np.arange(len(of)) - np.repeat(np.cumsum(windows) - windows, windows)
+            grams, at = gram_hashes(np.frombuffer(b"".join(texts), "uint8")), (np.cumsum(sizes) - sizes)[of] + offset
+            content = np.zeros(len(at), "uint64")
+            for step in (*range(0, LENGTH - GRAM, GRAM), LENGTH - GRAM):
+                content = mix(content * _STEP + grams[at + step])
+            first = start[of] + offset
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (anchor[of], content.view("int64"), key[of], first, first + LENGTH)],
+                                             ["anchor", "content", "text_key", "start", "stop"])
+
+
 def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Spans of repeated windows from texts sorted by anchor."""
     held: list[tuple] = []
@@ -206,17 +227,25 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     found = materialize(docs.select("text_key", "text").mapInArrow(runs, fields).repartition("anchor")
                         .sortWithinPartitions("anchor", "content", "text_key", "start")
                         .mapInArrow(settle, f"{fields}, repeated boolean, compared boolean"))
-    wanted = found.where("compared").groupBy("text_key").agg(
-        F.collect_list(F.struct("anchor", "start", "stop", "repeated")).alias("runs"))
+    compared = found.where("compared")
+    large = materialize(compared.groupBy("anchor").agg(F.sum(F.col("stop") - F.col("start")).alias("size"))
+                        .where(F.col("size") > ARRAY_BYTES).select("anchor"))
     # Of equal texts, one is enough.
     one = docs.groupBy("text_key").agg(F.min(F.coalesce("doc_id", F.lit(-1))).alias("one"))
-    texts = docs.select("text_key", "text", F.coalesce("doc_id", F.lit(-1)).alias("one")).join(
-        wanted.join(one, "text_key"), ["text_key", "one"])
-    around = texts.select("text_key", "text", "runs").mapInArrow(
-        surroundings, "anchor long, text_key long, start long, repeated boolean, around binary")
-    partial = around.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+
+    def around(runs: DataFrame) -> DataFrame:
+        wanted = runs.groupBy("text_key").agg(F.collect_list(F.struct("anchor", "start", "stop", "repeated")).alias("runs"))
+        texts = docs.select("text_key", "text", F.coalesce("doc_id", F.lit(-1)).alias("one")).join(
+            wanted.join(one, "text_key"), ["text_key", "one"])
+        return texts.select("text_key", "text", "runs").mapInArrow(
+            surroundings, "anchor long, text_key long, start long, repeated boolean, around binary")
+
+    partial = around(compared.join(large, "anchor", "left_anti")).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         compare, "text_key long, start long, stop long")
-    return (found.where("repeated and not compared").select("text_key", "start", "stop").union(partial)
+    single = (around(compared.join(large, "anchor", "left_semi")).mapInArrow(single_windows, fields)
+              .repartition("anchor", "content").sortWithinPartitions("anchor", "content", "text_key", "start")
+              .mapInArrow(settle, f"{fields}, repeated boolean, compared boolean"))
+    return (found.union(single).where("repeated and not compared").select("text_key", "start", "stop").union(partial)
             .groupBy("text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
 
 

@@ -1,9 +1,11 @@
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from engagekit.llm import passages
 from engagekit.llm.passages import remove_repeats, without_repeats
 
 LENGTH = 200
@@ -49,6 +51,35 @@ def test_matches_brute_force(spark, seed):
         assert hashlib.sha256(bytes(got[i].kept)).digest() == hashlib.sha256(kept).digest()
 
 
+@pytest.mark.parametrize("line", [32, 120, 199, 230])
+def test_a_common_line_does_not_fill_one_array(spark, monkeypatch, line):
+    limit, compare = 20_000, passages.compare
+
+    def checked(batches):
+        sizes = Counter()
+
+        def counted():
+            for batch in batches:
+                for anchor, text in zip(batch.column("anchor").to_pylist(), batch.column("around").to_pylist()):
+                    sizes[anchor] += len(text)
+                assert max(sizes.values(), default=0) <= limit
+                yield batch
+
+        yield from compare(counted())
+
+    monkeypatch.setattr(passages, "ARRAY_BYTES", limit)
+    monkeypatch.setattr(passages, "compare", checked)
+    # Made-up texts that share a line; some also share what is next to it.
+    rng = random.Random(line)
+    word = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    common, after = word(line), [word(190) for _ in range(5)]
+    texts = [word(300) + common + (rng.choice(after) if i % 4 == 0 else "") + word(300) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.row.doc_id: r.repeats for r in remove_repeats(docs).collect()}
+    for i, (removed, spans, kept) in enumerate(brute_force([t.encode() for t in texts])):
+        assert (got[i].n_removed, got[i].n_spans, bytes(got[i].kept)) == (removed, spans, kept), i
+
+
 def test_columns_stay_and_halved_characters_go(spark):
     passage = "é" * 120
     docs = spark.createDataFrame([(1, "a" + passage, "en", 0), (2, "b" + passage, None, 0), (None, None, "x", 0)],
