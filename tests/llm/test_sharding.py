@@ -25,6 +25,18 @@ def test_even_shards_keep_links_together(spark, n, hot):
         assert sum(len(h) > 1 for h in homes.values()) <= 0.1 * len(homes)
 
 
+def test_a_common_text_leaves_other_groups_whole(spark):
+    # A third of the rows share one hub, a quarter come in groups of five, the others have no link.
+    n, hot, shards = 12_000, 4_000, 12
+    hub = F.when(F.col("spread") < hot, 0).when(F.col("spread") < hot + 3_000, F.floor(F.col("spread") / 5) + 1)
+    rows = spark.range(n).withColumnRenamed("id", "spread").withColumn("hub", hub.cast("long"))
+    homes = {}
+    for r in balanced_shards(rows, shards=shards).where("hub is not null").collect():
+        homes.setdefault(r.hub, set()).add(r.shard)
+    assert len(homes.pop(0)) == 4
+    assert len(homes) == 600 and all(len(h) == 1 for h in homes.values())
+
+
 def test_repeated_rows_keep_their_own_slots(spark):
     rows = spark.createDataFrame([(1, 7)] * 9 + [(None, None)] * 4, "spread long, hub long")
     placed = balanced_shards(rows, shards=4).collect()
