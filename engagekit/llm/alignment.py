@@ -249,7 +249,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, size: int = RANG
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(byte_level, pieces)
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, size=4 * RANGE_BYTES):
             texts = [b" " + t for t in batch.column("text").cast(pa.binary()).to_pylist()]
             out = aligned(*pair.fragments(texts), pair)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *out.columns], ["doc_id", *out.schema.names])
