@@ -69,6 +69,22 @@ def score_report_lines(scores: DataFrame) -> DataFrame:
         F.format_string("Point of course: %d is: %d", "course_id", "score").alias("line"))
 
 
+def common_viewers(viewers: DataFrame, block: int = 1000) -> DataFrame:
+    """Per pair of courses (course_id < other_id) with common viewers: how many there are.
+
+    ``viewers`` has one row per user and course. Pairs are added up in every task before
+    they are shuffled. A user with more than ``block`` courses is split: each part pairs about
+    ``block`` of them with all, so an account that opens everything is no single task's work.
+    """
+    parts = viewers.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / block).alias("parts")).where(F.col("parts") > 1)
+    split = viewers.join(parts, "user_id", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    left = split.select("user_id", "course_id", F.pmod(F.xxhash64("course_id"), "parts").alias("part"))
+    right = split.select("user_id", F.col("course_id").alias("other_id"),
+                         F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    return (left.join(right, ["user_id", "part"]).where(F.col("course_id") < F.col("other_id"))
+            .groupBy("course_id", "other_id").agg(F.count(F.lit(1)).alias("common_viewers")))
+
+
 def views_per_chapter(views: DataFrame) -> DataFrame:
     """Per chapter id: distinct viewers and distinct (user, view time) views."""
     return (views.where(F.col("chapter_id").isNotNull())

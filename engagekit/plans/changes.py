@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from engagekit.operators import history as H
+from engagekit.operators.engagement import utc_date
 from engagekit.session import new_run_dir
 from engagekit.sources import versioned
 from engagekit.sources.tables import load_table
@@ -128,3 +129,70 @@ SUBSCRIPTION_PLAN_MIX_SQL = """
 SELECT plan, count(*) AS subscribers, avg(monthly_price) AS avg_monthly_price
 FROM (""" + TABLE_AS_OF_SQL + """) s GROUP BY plan
 """
+
+
+def revenue_changes(changes: DataFrame) -> DataFrame:
+    """(month, subscriber_id, before, after): recurring revenue of the subscribers whose last change of a month sets a price.
+
+    A subscriber pays the monthly price of its latest change; nothing after a delete, and
+    nothing when the price is missing, not finite or not above 0. Months without a change of
+    a subscriber move nothing and have no row, so a long history costs its changes only.
+    """
+    price = F.col("monthly_price")
+    pays = ~H.op_is("op", "delete") & (price > 0) & (price < float("inf"))
+    month = F.trunc(utc_date("changed_at"), "month").alias("month")
+    last = changes.groupBy(month, "subscriber_id").agg(
+        F.max_by(F.when(pays, price).otherwise(0.0), F.struct("changed_at", "change_id")).alias("after"))
+    earlier = Window.partitionBy("subscriber_id").orderBy("month")
+    return last.withColumn("before", F.coalesce(F.lag("after").over(earlier), F.lit(0.0)))
+
+
+def monthly_revenue_movements(spark: SparkSession, base: str) -> DataFrame:
+    """Recurring revenue at each month's end and what moved it since the month before.
+
+    Revenue and subscribers are running totals of the movements: one row per month is all
+    that is ordered, whatever the number of subscribers.
+    """
+    changes = _changes(spark, base)
+    rise = F.col("after") - F.col("before")
+
+    def total(when) -> F.Column:
+        return F.sum(F.when(when, F.abs(rise)).otherwise(0.0))
+
+    moved = revenue_changes(changes).groupBy("month").agg(
+        F.sum((F.col("after") > 0).cast("long") - (F.col("before") > 0).cast("long")).alias("joined"),
+        total((F.col("before") == 0) & (rise > 0)).alias("new_revenue"),
+        total((F.col("before") > 0) & (rise > 0)).alias("expansion"),
+        total((F.col("after") > 0) & (rise < 0)).alias("contraction"),
+        total((F.col("after") == 0) & (rise < 0)).alias("lost_revenue"))
+    movements = ["new_revenue", "expansion", "contraction", "lost_revenue"]
+    month = F.trunc(utc_date("changed_at"), "month")
+    span = changes.agg(F.min(month).alias("low"), F.max(month).alias("high"))
+    months = span.where("low is not null").select(F.explode(F.sequence("low", "high", F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    subscribers = F.sum(F.coalesce("joined", F.lit(0))).over(so_far)
+    revenue = F.sum(F.coalesce(F.col("new_revenue") + F.col("expansion") - F.col("contraction") - F.col("lost_revenue"),
+                               F.lit(0.0))).over(so_far)
+    return months.join(moved, "month", "left").select(
+        "month", subscribers.cast("bigint").alias("subscribers"),
+        F.when(subscribers > 0, revenue).otherwise(0.0).alias("revenue"),
+        *[F.coalesce(c, F.lit(0.0)).alias(c) for c in movements])
+
+
+MONTHLY_REVENUE_MOVEMENTS_SQL = """
+WITH c AS (SELECT *, CAST(date_trunc('month', timezone('UTC', changed_at)) AS DATE) AS m FROM subscription_changes),
+months AS (SELECT CAST(unnest(generate_series((SELECT min(m) FROM c), (SELECT max(m) FROM c), INTERVAL 1 MONTH)) AS DATE) AS month),
+latest AS (SELECT month, subscriber_id, op, monthly_price,
+                  row_number() OVER (PARTITION BY month, subscriber_id ORDER BY changed_at DESC, change_id DESC) AS rn
+           FROM months JOIN c ON m <= month),
+r AS (SELECT month, subscriber_id, CASE WHEN lower(trim(op)) <> 'delete' AND monthly_price > 0 AND isfinite(monthly_price)
+                                        THEN monthly_price ELSE 0 END AS now
+      FROM latest WHERE rn = 1),
+b AS (SELECT *, coalesce(lag(now) OVER (PARTITION BY subscriber_id ORDER BY month), 0) AS before FROM r)
+SELECT month, count(*) FILTER (WHERE now > 0) AS subscribers, CAST(sum(now) AS DOUBLE) AS revenue,
+       CAST(sum(CASE WHEN before = 0 THEN now ELSE 0 END) AS DOUBLE) AS new_revenue,
+       CAST(sum(CASE WHEN before > 0 AND now > before THEN now - before ELSE 0 END) AS DOUBLE) AS expansion,
+       CAST(sum(CASE WHEN now > 0 AND now < before THEN before - now ELSE 0 END) AS DOUBLE) AS contraction,
+       CAST(sum(CASE WHEN now = 0 THEN before ELSE 0 END) AS DOUBLE) AS lost_revenue
+FROM b GROUP BY month
+"""

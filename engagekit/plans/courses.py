@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from engagekit.functions.columns import to_rating
 from engagekit.operators import engagement as eng
+from engagekit.operators.ordering import materialize
 from engagekit.sources.sinks import write_lines
-from engagekit.sources.tables import load_table
+from engagekit.sources.tables import load_table, read_pairs
 
 # Approximate distinct counting: relative standard deviation of the HyperLogLog++ sketch.
 VIEWERS_RSD = 0.02
@@ -338,3 +339,47 @@ SELECT user_id, count(*) AS courses, count(*) FILTER (WHERE fraction > 0.9) AS c
        avg(fraction) AS avg_fraction
 FROM p GROUP BY user_id
 """
+
+
+def course_scores_from_files(spark: SparkSession, view_files: str, chapter_files: str) -> DataFrame:
+    """Course scores straight from comma-separated files without a header.
+
+    ``view_files`` (user, chapter, ...) and ``chapter_files`` (chapter, course, ...) may hold
+    wildcards. The first two fields of a line count; one that is no whole number fails the job.
+    """
+    views = read_pairs(spark, view_files, "bigint", "bigint", ("user_id", "chapter_id"))
+    chapters = read_pairs(spark, chapter_files, "bigint", "bigint", ("chapter_id", "course_id"))
+    return eng.score_courses(eng.user_course_progress(views, chapters))
+
+
+SIMILAR_COURSES = 10
+
+
+def similar_courses(spark: SparkSession, base: str) -> DataFrame:
+    """The ten courses with the most similar audience for each course: common viewers over viewers of either."""
+    viewers = materialize(eng.distinct_views(_views(spark, base)).join(eng.catalog_listing(_chapters(spark, base)), "chapter_id")
+                          .select("user_id", "course_id").distinct())
+    sizes = viewers.groupBy("course_id").agg(F.count(F.lit(1)).alias("viewers"))
+    pairs = eng.common_viewers(viewers)
+    both = pairs.select(F.inline(F.array(*[F.struct(F.col(a).alias("course_id"), F.col(b).alias("similar_course_id"))
+                                           for a, b in (("course_id", "other_id"), ("other_id", "course_id"))])), "common_viewers")
+    either = F.col("viewers") + F.col("others") - F.col("common_viewers")
+    compared = (both.join(sizes, "course_id")
+                .join(sizes.select(F.col("course_id").alias("similar_course_id"), F.col("viewers").alias("others")), "similar_course_id")
+                .withColumn("similarity", F.col("common_viewers") / either))
+    order = Window.partitionBy("course_id").orderBy(F.desc("similarity"), "similar_course_id")
+    return compared.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= SIMILAR_COURSES).select(
+        "course_id", "rank", "similar_course_id", "common_viewers", "similarity")
+
+
+SIMILAR_COURSES_SQL = f"""
+WITH v AS (SELECT DISTINCT user_id, course_id FROM chapter_views JOIN chapters USING (chapter_id)),
+n AS (SELECT course_id, count(*) AS viewers FROM v GROUP BY 1),
+p AS (SELECT a.course_id, b.course_id AS similar_course_id, count(*) AS common_viewers
+      FROM v a JOIN v b ON a.user_id = b.user_id AND a.course_id <> b.course_id GROUP BY 1, 2),
+s AS (SELECT p.*, CAST(common_viewers AS DOUBLE) / (n.viewers + o.viewers - common_viewers) AS similarity
+      FROM p JOIN n USING (course_id) JOIN n o ON o.course_id = similar_course_id)
+SELECT course_id, CAST(row_number() OVER (PARTITION BY course_id ORDER BY similarity DESC, similar_course_id) AS INTEGER) AS rank,
+       similar_course_id, common_viewers, similarity
+FROM s QUALIFY rank <= {SIMILAR_COURSES}
+"""

@@ -9,7 +9,7 @@ a scoring job trains the model first if none was saved for its dataset yet.
 from __future__ import annotations
 
 import hashlib
-import logging
+import sys
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -27,6 +27,7 @@ from engagekit.functions.columns import group_country, label_at_least, to_rating
 from engagekit.ml.features import (PRICE_CATEGORIES, RETENTION_CATEGORIES, price_features,
                                    price_rows, retention_features, retention_rows)
 from engagekit.ml.models import grid, positive_probability, tune, with_vector
+from engagekit.ml.trees import leaf_rules, save_tree
 from engagekit.operators.encoding import frequency_dictionary, keyed_split
 from engagekit.operators.ordering import positions
 from engagekit.plans.subscribers import latest_snapshots
@@ -55,8 +56,6 @@ ALS_REG = 0.1
 RECOMMENDATIONS = 5
 REPORT_USERS = 5
 
-log = logging.getLogger(__name__)
-
 
 def model_root(spark: SparkSession, name: str, base: str) -> str:
     digest = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:16]
@@ -190,23 +189,28 @@ def _trials_labelled(spark: SparkSession, base: str) -> DataFrame:
             .withColumn("label", label_at_least("payments_made", 1).cast("double")))
 
 
+CONVERSION_NUMBERS = ("rebill_period", "chapter_access_count", "seconds_watched")
+
+
 def train_conversion_model(spark: SparkSession, base: str) -> tuple[PipelineModel, DataFrame]:
     """Depth-3 Gini tree on (rebill_period, chapter_access_count, seconds_watched,
     country index). The country index, fitted on all trials, is categorical
-    through its column metadata. Returns the saved pipeline and the split rows."""
+    through its column metadata, and is shown on standard error. Returns the saved
+    pipeline and the split rows."""
     trials = keyed_split(_trials_labelled(spark, base), "trial_id", CONVERSION_TRAIN, SEED)
     indexer = StringIndexer(inputCol="country_group", outputCol="country_index",
                             stringOrderType="frequencyDesc").fit(trials)
     assembler = VectorAssembler(
-        inputCols=["rebill_period", "chapter_access_count", "seconds_watched", "country_index"],
+        inputCols=[*CONVERSION_NUMBERS, "country_index"],
         outputCol="vec")
     tree = DecisionTreeClassifier(featuresCol="vec", labelCol="label", maxDepth=TREE_DEPTH,
                                   maxBins=TREE_BINS, impurity="gini", seed=SEED)
     model = Pipeline(stages=[indexer, assembler, tree]).fit(trials.where(F.col("split") == "train"))
-    log.info("conversion model country index: %s",
-             ", ".join(f"{i} = {g}" for i, g in enumerate(indexer.labels)))
+    print("Country groups of the conversion tree:", ", ".join(f"{i} = {g}" for i, g in enumerate(indexer.labels)),
+          file=sys.stderr)
     path = new_model_dir(spark, "conversion_model", base)
     model.write().save(f"{path}/pipeline")
+    save_tree(model.stages[-1], f"{path}/tree")
     spark.createDataFrame([(float(i), g) for i, g in enumerate(indexer.labels)],
                           "country_index double, country_group string").write.parquet(f"{path}/dictionary")
     publish_model(spark, path)
@@ -240,6 +244,25 @@ def conversion_tree_predictions(spark: SparkSession, base: str) -> DataFrame:
                          positive_probability().alias("probability"))
 
 
+def conversion_tree_rules(spark: SparkSession, base: str) -> DataFrame:
+    """The conversion tree fitted on the current trials, one rule per leaf with its trials and conversions.
+
+    A trial meets a leaf's rule if its country group is listed and each number is above its
+    ``_above`` and at most its ``_to`` bound, where there is one; it meets exactly one.
+    """
+    model, trials = train_conversion_model(spark, base)
+    rules = leaf_rules(spark, f"{latest_model_dir(spark, 'conversion_model', base)}/tree",
+                       [*CONVERSION_NUMBERS, "country_group"], {"country_group": model.stages[0].labels})
+    leaf = F.coalesce(*[F.when(r.condition(), F.lit(i)) for i, r in enumerate(rules, 1)])
+    counts = trials.groupBy(leaf.alias("leaf")).agg(F.count(F.lit(1)).alias("trials"), F.sum("label").cast("bigint").alias("converted"))
+    bounds = [f"{c}_{side} double" for c in CONVERSION_NUMBERS for side in ("above", "to")]
+    rows = [(i, list(r.within["country_group"]), *[side.get(c) for c in CONVERSION_NUMBERS for side in (r.above, r.up_to)], r.prediction)
+            for i, r in enumerate(rules, 1)]
+    shown = spark.createDataFrame(rows, f"leaf int, country_groups array<string>, {', '.join(bounds)}, prediction int")
+    return shown.join(counts, "leaf", "left").select(
+        *shown.columns[:-1], *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("trials", "converted")], "prediction")
+
+
 # --------------------------------------------------------- retention model
 
 def _retention_data(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:

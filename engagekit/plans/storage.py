@@ -15,6 +15,7 @@ from engagekit.operators.ingest import VIEW_SCHEMA, collapse_by_key, ingest_view
 from engagekit.plans.snapshots import PERIOD_CODES, SEGMENT_MODES
 from engagekit.session import new_run_dir
 from engagekit.sources import versioned
+from engagekit.sources.named import NamedTable, refresh
 from engagekit.sources.sinks import export_tsv, overwrite_table, read_tsv_text
 from engagekit.sources.tables import load_table, read_csv, read_selected, read_table, table_path
 
@@ -117,6 +118,18 @@ def table_append(spark: SparkSession, base: str, target: str | None = None) -> D
 TABLE_APPEND_SQL = "SELECT * FROM segment_snapshots"
 
 
+def table_refresh(spark: SparkSession, base: str, target: NamedTable | None = None) -> DataFrame:
+    """The segment table by name: replaced by the current snapshots, then extended by the next batch.
+
+    Without ``target`` a new Parquet table is filled.
+    """
+    current, arrivals = (NamedTable(table_path(base, t)) for t in ("segment_snapshots", "segment_arrivals"))
+    return refresh(spark, current, arrivals, target or NamedTable(new_run_dir(spark, "table_refresh")))
+
+
+TABLE_REFRESH_SQL = "SELECT * FROM segment_snapshots UNION ALL BY NAME SELECT * FROM segment_arrivals"
+
+
 def encode_segments(segments: DataFrame, dictionary: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Parse period codes and replace the mode columns by their frequency index.
 

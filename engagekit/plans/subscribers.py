@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import label_above
@@ -134,3 +134,32 @@ JOIN d dc ON dc.column_name = 'country' AND dc.label IS NOT DISTINCT FROM r.coun
 JOIN d dr ON dr.column_name = 'rebill_period_in_months'
          AND dr.label IS NOT DISTINCT FROM CAST(r.rebill_period_in_months AS VARCHAR)
 """
+
+
+def subscriber_retention_cohorts(spark: SparkSession, base: str) -> DataFrame:
+    """Per starting month and months since: subscribers still active, and their share of the cohort.
+
+    A subscriber's rows are reduced to its set of active months, which is then read out
+    against its first one; pauses leave gaps.
+    """
+    month = F.trunc("observation_date", "month")
+    active = (_months(spark, base).where(F.col("is_cancelled") == F.lit(False))
+              .groupBy("subscriber_id").agg(F.collect_set(month).alias("months"))
+              .select(F.array_min("months").alias("cohort_month"), F.explode("months").alias("month")))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    counts = active.groupBy("cohort_month", since).agg(F.count(F.lit(1)).alias("active"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active"))).over(Window.partitionBy("cohort_month"))
+    return counts.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active", (F.col("active") / F.col("cohort_size")).alias("retention"))
+
+
+SUBSCRIBER_RETENTION_COHORTS_SQL = """
+WITH a AS (SELECT DISTINCT subscriber_id, CAST(date_trunc('month', observation_date) AS DATE) AS m
+           FROM subscriber_months WHERE is_cancelled = false),
+c AS (SELECT subscriber_id, min(m) AS cohort_month FROM a GROUP BY 1),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS months_since, cohort_size,
+       count(*) AS active, CAST(count(*) AS DOUBLE) / cohort_size AS retention
+FROM a JOIN c USING (subscriber_id) JOIN s USING (cohort_month)
+GROUP BY 1, 2, 3
+"""

@@ -58,9 +58,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent, a local session gets a fresh temporary folder
-    (and Spark's checkpoint directory is pointed at it); a cluster session must
-    configure it, because a machine-local folder is not visible to executors.
+    When the setting is absent, a local session gets a temporary folder, which
+    becomes Spark's checkpoint directory and so stays the same for the session; a
+    cluster session must configure it, because a machine-local folder is not visible
+    to executors.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
@@ -69,8 +70,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             return current
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder for this cluster")
-        root = tempfile.mkdtemp(prefix="engagekit-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="engagekit-"))
+        return spark.sparkContext.getCheckpointDir()
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

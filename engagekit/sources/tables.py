@@ -59,10 +59,10 @@ def read_pairs(spark: SparkSession, path: str, key_type: str = "int",
                value_type: str = "int", names: Sequence[str] = ("key", "value")) -> DataFrame:
     """First two comma-separated fields of each line of headerless files.
 
-    Every comma splits (no quoting), extra fields are ignored, and a field that
-    does not read as its type fails the job.
+    Every comma splits (no quoting), extra fields are ignored, an empty field is NULL,
+    and any other field that does not read as its type fails the job.
     """
-    parts = F.split(F.col("value"), ",")
+    parts = F.transform(F.split(F.col("value"), ","), lambda field: F.nullif(field, F.lit("")))
 
     def strict(field, type_name: str, name: str):
         # Fails the job on a field that does not read as the type, ANSI mode or not.
