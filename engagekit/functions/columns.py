@@ -84,8 +84,8 @@ def parse_period_code(code: Column | str, letter: str) -> Column:
 
 
 def concat_series(cols: Sequence[Column | str]) -> Column:
-    """The values' text forms joined with no separator; NULL if any value is NULL."""
-    return F.concat(*[_col(c).cast("string") for c in cols])
+    """The numbers' text forms joined with no separator; NULL if any value is NULL. Zero has no sign."""
+    return F.concat(*[(_col(c) + F.lit(0.0)).cast("string") for c in cols])
 
 
 def mask_by_day(prefix: str, day: Column | str, days: int = 7) -> dict[str, Column]:

@@ -1,13 +1,17 @@
 """Training rows for the price and retention models.
 
-Features are built as ``array<double>`` columns (portable, easy to check and
-store) and turned into MLlib vectors only at the estimator boundary. Category
+Features come in two forms: ``array<double>`` columns (portable, easy to check and
+store), and sparse vectors for the models, which hold one entry per category column
+however many categories there are. Both have the same values in the same order. Category
 dictionaries come from ``operators.encoding.frequency_dictionary`` and are saved
 with the models, so scoring encodes new rows exactly as training did.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +25,34 @@ RETENTION_CATEGORIES = ("payment_method_type", "country", "rebill_period_in_mont
 RETENTION_COUNTS = ("firstSub", "all_time_views", "last_month_views")
 
 
+def sparse_features(rows: DataFrame, dictionary: DataFrame, numbers: Sequence[str], categories: Sequence[str],
+                    numbers_first: bool = True, out: str = "vec") -> DataFrame:
+    """Add ``out``: the numeric columns and one slot per category but the last of each column.
+
+    The last and unseen categories have no slot filled. Columns with fewer than two
+    categories have no slots.
+    """
+    sizes = dictionary_sizes(dictionary)
+    used = [c for c in categories if sizes.get(c, 0) > 1]
+    indexed = index_columns(rows, dictionary, {c: f"{c}__idx" for c in used}, sizes)
+    # The number of categories travels with the column, so the encoder needs no pass over the rows.
+    known = {f"{c}__idx": F.coalesce(f"{c}__idx", F.lit(sizes[c] - 1.0)).alias(
+        f"{c}__idx", metadata={"ml_attr": {"type": "nominal", "num_vals": sizes[c]}}) for c in used}
+    indexed = indexed.select(*[known.get(c, F.col(c)) for c in indexed.columns],
+                             *[F.col(c).cast("double").alias(f"{c}__num") for c in numbers])
+    slots = [f"{c}__hot" for c in used]
+    if used:
+        indexed = OneHotEncoder(inputCols=[*known], outputCols=slots).fit(indexed).transform(indexed)
+    inputs = [f"{c}__num" for c in numbers]
+    ordered = [*inputs, *slots] if numbers_first else [*slots, *inputs]
+    return VectorAssembler(inputCols=ordered, outputCol=out).transform(indexed).drop(*known, *slots, *inputs)
+
+
+def price_vectors(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add ``vec``: the values of ``price_features`` as a sparse vector."""
+    return sparse_features(rows, dictionary, PRICE_NUMERIC, PRICE_CATEGORIES)
+
+
 def price_rows(houses: DataFrame, require_price: bool = True) -> DataFrame:
     """Sales usable for the price model: a positive living area (and a price)."""
     rows = houses.where(F.col("sqft_living") > 0)
@@ -46,6 +78,12 @@ def retention_rows(months: DataFrame) -> DataFrame:
             .withColumn("label", label_above("next_month_views", 0)))
 
 
+def retention_vectors(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Add ``vec``: the values of ``retention_features`` as a sparse vector."""
+    filled = rows.withColumns({c: null_to_zero(c) for c in RETENTION_COUNTS})
+    return sparse_features(filled, dictionary, RETENTION_COUNTS, RETENTION_CATEGORIES, numbers_first=False)
+
+
 def retention_features(rows: DataFrame, dictionary: DataFrame,
                        sizes: dict[str, int] | None = None) -> DataFrame:
     """Add ``features``: one-hot payment, country and rebill period, then the filled counts."""

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,11 +25,6 @@ from pyspark.storagelevel import StorageLevel
 from engagekit.operators.encoding import keyed_split
 
 
-def with_vector(df: DataFrame, array_col: str = "features", out: str = "vec") -> DataFrame:
-    """A dense MLlib vector column from an ``array<double>`` column."""
-    return df.withColumn(out, array_to_vector(F.col(array_col)))
-
-
 def positive_probability(col: str = "probability") -> F.Column:
     """Probability of class 1 from a classifier's probability vector."""
     return vector_to_array(F.col(col))[1]

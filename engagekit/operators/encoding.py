@@ -44,7 +44,7 @@ def frequency_dictionary(df: DataFrame, cols: Sequence[str], null_last: bool = F
     ranked = positions(counts, [F.col("column_name").asc(), *order], "__pos")
     starts = ranked.groupBy("column_name").agg(F.min("__pos").alias("__start"))
     ranked = ranked.join(starts, "column_name").withColumn("index", F.col("__pos") - F.col("__start"))
-    return ranked.select("column_name", "label", F.col("index").cast("double").alias("index"), "rows")
+    return materialize(ranked.select("column_name", "label", F.col("index").cast("double").alias("index"), "rows"))
 
 
 def dictionary_sizes(dictionary: DataFrame) -> dict[str, int]:

@@ -1,14 +1,12 @@
 """Loading raw exports into clean tables, with quarantine and safe reruns.
 
 View files: a row is valid when its chapter id is present and in the catalog.
-Valid rows are deduplicated (an exact copy carries the same ``source_file``, so
-copies never span files); invalid rows go to a quarantine with a reason. Work
-is done in *loads*: a load writes its clean rows, quarantine, per-file report and file list under its own id, and is
-visible only once logged in ``_commits``. A batch load takes the source files
-not loaded yet; a rerun of a stopped load recomputes the same pending files,
-hence the same id, and writes a new attempt of it (the unlogged attempt is
-never read). A stream load is one
-micro-batch, named by its batch id. Either way no row is lost or stored twice.
+Valid rows are kept once; invalid rows go to a quarantine with a reason. Work is done in
+*loads*: a load takes the rows of all files that no committed load has read, writes its
+clean rows, quarantine, per-file report and file list under its own id, and is visible only
+once logged in ``_commits``. A load that stopped before is never read, and the next one
+takes its files again. A file that grew is read again as a whole, and only what is new in
+it is added. So no row is lost or stored twice, in batches and streams alike.
 
 Subscriber exports: rows collapse per (subscriber, month); a key whose rows
 disagree is quarantined as a conflict instead of guessing a winner.
@@ -16,7 +14,6 @@ disagree is quarantined as a conflict instead of guessing a winner.
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Sequence
 
@@ -25,119 +22,81 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
+from engagekit.sources.files import FILE_FIELDS, files_of, not_loaded, with_file
 
 VIEW_COLUMNS = ("user_id", "chapter_id", "viewed_at", "logged_at", "source_file")
 VIEW_SCHEMA = ("user_id bigint, chapter_id bigint, viewed_at timestamp, logged_at timestamp, "
                "source_file string")
 
 
-def _commit_log(spark: SparkSession, root: str) -> DataFrame | None:
-    """(load_id, attempt) of every committed load; one attempt per load."""
-    try:
-        log = spark.read.schema("load_id string, attempt string").json(f"{root}/_commits")
-    except AnalysisException:
-        return None
-    return log.groupBy("load_id").agg(F.min("attempt").alias("attempt"))
-
-
-def committed_loads(spark: SparkSession, root: str) -> list[str]:
-    log = _commit_log(spark, root)
-    return [] if log is None else [r[0] for r in log.select("load_id").collect()]
-
-
 def read_committed(spark: SparkSession, root: str, part: str) -> DataFrame | None:
     """Rows of ``part`` ('clean', 'quarantine', 'report', 'files') from committed loads.
 
-    Each part is one table partitioned by ``load_id`` and ``attempt``; only the
-    committed attempt of each load is read (a semi join with the commit log,
-    which prunes the other partitions).
+    Each part is one table partitioned by ``load_id``; a semi join with the commit log
+    leaves out the partitions of loads that stopped.
     """
-    log = _commit_log(spark, root)
-    if log is None:
-        return None
-    reader = (spark.read.schema(f"{VIEW_SCHEMA}, load_id string, attempt string") if part == "clean"
-              else spark.read)
     try:
+        log = spark.read.schema("load_id string").json(f"{root}/_commits").distinct()
+        reader = spark.read.schema(f"{VIEW_SCHEMA}, load_id string") if part == "clean" else spark.read
         df = reader.parquet(f"{root}/{part}")
     except AnalysisException:
         return None
-    df = df.join(log, ["load_id", "attempt"], "left_semi")
-    return df.select(*VIEW_COLUMNS) if part == "clean" else df.drop("attempt")
+    df = df.join(log, "load_id", "left_semi")
+    return df.select(*VIEW_COLUMNS) if part == "clean" else df
 
 
 def _write_load(df: DataFrame, path: str) -> None:
-    """Append one attempt of a load as new partitions; nothing is replaced."""
-    df.write.mode("append").partitionBy("load_id", "attempt").parquet(path)
+    """Add the rows of one load as a new partition; nothing is replaced."""
+    df.write.mode("append").partitionBy("load_id").parquet(path)
 
 
 def tag_views(raw: DataFrame, chapters: DataFrame) -> DataFrame:
     """Raw view rows with ``reason``: NULL, 'missing_chapter' or 'unknown_chapter'."""
     known = chapters.select("chapter_id").distinct().withColumn("__known", F.lit(True))
-    return (raw.select(*VIEW_COLUMNS).join(known, "chapter_id", "left")
+    return (raw.join(known, "chapter_id", "left")
             .withColumn("reason", F.when(F.col("chapter_id").isNull(), F.lit("missing_chapter"))
                         .when(F.col("__known").isNull(), F.lit("unknown_chapter")))
-            .select(*VIEW_COLUMNS, "reason"))
-
-
-def _pending_files(spark: SparkSession, raw: DataFrame, root: str) -> list[str]:
-    done = read_committed(spark, root, "files")
-    files = raw.select("source_file").distinct()
-    if done is not None:
-        files = files.join(done.select("source_file"), "source_file", "left_anti")
-    return sorted(r[0] for r in files.collect())
+            .select(*raw.columns, "reason"))
 
 
-def ingest_view_load(spark: SparkSession, raw: DataFrame, chapters: DataFrame, root: str,
-                     load_id: str | None = None, whole_files: bool = True) -> str | None:
-    """Run one load of view rows into ``root``; returns its id (None if nothing to do).
+def ingest_view_load(spark: SparkSession, raw: DataFrame, chapters: DataFrame, root: str) -> str | None:
+    """Load the view rows of all files not loaded yet into ``root``; returns the load's id (None if there are none).
 
-    ``whole_files``: the rows are complete source files (a batch of files), so
-    files already loaded are skipped and ``load_id`` defaults to a digest of
-    the pending file names. Otherwise (a stream micro-batch) ``load_id`` names
-    the batch and a committed batch is skipped. Either way, clean rows already
-    held by earlier loads of the same source files are not stored again.
+    ``raw`` is a table of view files as it was read, or a batch of a stream with its files
+    (``with_file``). Rows from elsewhere are compared with what earlier loads stored.
     """
-    if load_id is not None and load_id in committed_loads(spark, root):
-        return None
-    rows = raw
-    if whole_files:
-        pending = _pending_files(spark, raw, root)
-        if not pending:
-            return None
-        load_id = load_id or "files-" + hashlib.sha1("\n".join(pending).encode()).hexdigest()[:20]
-        pending_df = spark.createDataFrame([(f,) for f in pending], "source_file string")
-        rows = raw.join(pending_df, "source_file", "left_semi")
-    elif load_id is None:
-        raise ValueError("a stream load needs the batch's load_id")
+    rows = not_loaded(with_file(raw).select(*VIEW_COLUMNS, *FILE_FIELDS), read_committed(spark, root, "files"))
     tagged = tag_views(rows, chapters).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        files = tagged.select("source_file").distinct()
+        lo, hi, n = tagged.agg(F.min("logged_at"), F.max("logged_at"), F.count(F.lit(1))).first()
+        if not n:
+            return None
         clean = tagged.where(F.col("reason").isNull()).select(*VIEW_COLUMNS).distinct()
-        prior = None if whole_files else read_committed(spark, root, "clean")
+        prior = read_committed(spark, root, "clean")
         if prior is not None:
-            # Copies share logged_at, so only earlier rows inside this batch's
-            # logged_at range can be copies; the range filter reaches the scan
-            # and skips the files of other arrival periods.
-            lo, hi = tagged.agg(F.min("logged_at"), F.max("logged_at")).first()
-            earlier = prior.where(F.col("logged_at").between(lo, hi))
-            clean = clean.join(earlier, list(VIEW_COLUMNS), "left_anti")
-        attempt = f"a{uuid.uuid4().hex}"  # a letter first keeps partition values strings
-        tag = [F.lit(load_id).alias("load_id"), F.lit(attempt).alias("attempt")]
-        _write_load(clean.select("*", *tag), f"{root}/clean")
-        _write_load(tagged.where(F.col("reason").isNotNull()).select("*", *tag), f"{root}/quarantine")
-        kept = (spark.read.schema(f"{VIEW_SCHEMA}, load_id string, attempt string").parquet(f"{root}/clean")
-                .where((F.col("load_id") == load_id) & (F.col("attempt") == attempt))
+            # Copies share logged_at, so only earlier rows inside this load's range can be
+            # copies; the filter reaches the scan and skips the files of other periods.
+            clean = clean.join(prior.where(F.col("logged_at").between(lo, hi)), list(VIEW_COLUMNS), "left_anti")
+        held = [*VIEW_COLUMNS, "file_path", "reason"]
+        invalid = tagged.where(F.col("reason").isNotNull()).select(*held)
+        earlier = read_committed(spark, root, "quarantine")
+        if earlier is not None:
+            # A file that grew still holds the rows that were quarantined before.
+            again = tagged.select(F.col("file_path").alias("__path")).distinct()
+            invalid = invalid.exceptAll(earlier.join(again, F.col("file_path").eqNullSafe(F.col("__path")), "left_semi").select(*held))
+        load_id = f"load-{uuid.uuid4().hex}"
+        tag = F.lit(load_id).alias("load_id")
+        _write_load(clean.select("*", tag), f"{root}/clean")
+        _write_load(invalid.select("*", tag), f"{root}/quarantine")
+        kept = (spark.read.schema(f"{VIEW_SCHEMA}, load_id string").parquet(f"{root}/clean").where(F.col("load_id") == load_id)
                 .groupBy("source_file").agg(F.count(F.lit(1)).alias("kept")))
         report = (tagged.groupBy("source_file")
-                  .agg(F.count(F.lit(1)).alias("read"),
-                       F.count("reason").alias("quarantined"))
+                  .agg(F.count(F.lit(1)).alias("read"), F.count("reason").alias("quarantined"))
                   .join(kept, "source_file", "left")
-                  .select("source_file", "read", F.coalesce("kept", F.lit(0)).alias("kept"),
-                          "quarantined", *tag))
+                  .select("source_file", "read", F.coalesce("kept", F.lit(0)).alias("kept"), "quarantined", tag))
         _write_load(report, f"{root}/report")
-        _write_load(files.select("*", *tag), f"{root}/files")
-        (spark.createDataFrame([(load_id, attempt)], "load_id string, attempt string").coalesce(1)
-         .write.mode("append").json(f"{root}/_commits"))
+        _write_load(files_of(tagged).select("*", tag), f"{root}/files")
+        spark.createDataFrame([(load_id,)], "load_id string").coalesce(1).write.mode("append").json(f"{root}/_commits")
     finally:
         tagged.unpersist()
     return load_id

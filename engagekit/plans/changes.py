@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from engagekit.operators import history as H
 from engagekit.operators.engagement import utc_date
 from engagekit.session import new_run_dir
-from engagekit.sources import versioned
+from engagekit.sources import buckets
 from engagekit.sources.tables import load_table
 
 DEFAULT_AS_OF = datetime.fromisoformat("2024-07-01T00:00:00+00:00")
@@ -60,27 +60,22 @@ def change_state_rows(changes: DataFrame) -> DataFrame:
     return changes.select(*OUT, H.op_is("op", "delete").alias("deleted"))
 
 
-def merge_change_batch(spark: SparkSession, target: str, batch: DataFrame, step: str) -> int:
-    """Merge one batch into the versioned subscription state at ``target``.
+def merge_change_batch(spark: SparkSession, target: str, batch: DataFrame, step: str) -> bool:
+    """Merge one batch into the subscription state at ``target``; returns whether it was new.
 
-    ``step`` names the batch; a batch already committed is skipped, so a
-    replay changes nothing. Returns the version holding the result.
+    ``step`` names the batch; a batch already merged is skipped, so a replay changes
+    nothing. Only the key buckets that the batch touches are rewritten.
     """
-    done = versioned.step_version(spark, target, step)
-    if done is not None:
-        return done
-    current = versioned.latest_version(spark, target)
-    state = None if current is None else versioned.read_version(spark, target, current)
-    merged = H.merge_latest(state, change_state_rows(batch), "subscriber_id", "changed_at",
-                            "change_id", (*VALUES, "deleted"))
-    version = 0 if current is None else current + 1
-    versioned.commit(spark, target, version, step, merged)
-    return version
+    return buckets.merge(spark, target, change_state_rows(batch), ["subscriber_id"], step, lambda state, rows: H.merge_latest(
+        state, rows, "subscriber_id", "changed_at", "change_id", (*VALUES, "deleted")))
 
 
 def current_subscriptions(spark: SparkSession, target: str) -> DataFrame:
     """Visible rows of a merged subscription state (tombstones hidden)."""
-    state = versioned.read_latest(spark, target)
+    state = buckets.read(spark, target)
+    if state is None:
+        return spark.createDataFrame([], "subscriber_id bigint, changed_at timestamp, change_id bigint, plan string, "
+                                         "country string, monthly_price double")
     return state.where(~F.col("deleted")).select(*OUT)
 
 
@@ -89,6 +84,8 @@ def change_id_batches(changes: DataFrame, batches: int) -> list[tuple[int, int]]
     probs = [i / batches for i in range(1, batches)]
     cuts = changes.approxQuantile("change_id", probs, 0.001) if probs else []
     lo_hi = changes.agg(F.min("change_id"), F.max("change_id")).first()
+    if lo_hi[0] is None:
+        return []
     bounds = [lo_hi[0] - 1, *sorted(set(int(c) for c in cuts)), lo_hi[1]]
     return [(bounds[i], bounds[i + 1]) for i in range(len(bounds) - 1) if bounds[i] < bounds[i + 1]]
 

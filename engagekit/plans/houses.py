@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from engagekit.ml.features import PRICE_CATEGORIES, price_features as build_price_features, price_rows
 from engagekit.operators.encoding import frequency_dictionary, keyed_split as split_by_key
-from engagekit.sources.tables import load_table
+from engagekit.sources.tables import load_table, read_csv
 
 QUANTILE_ACCURACY = 10_000
 SPLIT_SEED = 42
@@ -18,9 +18,9 @@ def _houses(spark: SparkSession, base: str) -> DataFrame:
     return load_table(spark, base, "house_listings")
 
 
-def house_price_by_zipcode(spark: SparkSession, base: str) -> DataFrame:
+def zipcode_prices(houses: DataFrame) -> DataFrame:
     """Sales and price statistics per zipcode (every priced sale, resales included)."""
-    return (_houses(spark, base).where(F.col("price").isNotNull())
+    return (houses.where(F.col("price").isNotNull())
             .groupBy("zipcode")
             .agg(F.count(F.lit(1)).alias("sales"), F.avg("price").alias("avg_price"),
                  F.min("price").alias("min_price"), F.max("price").alias("max_price"),
@@ -28,6 +28,16 @@ def house_price_by_zipcode(spark: SparkSession, base: str) -> DataFrame:
                  .alias("avg_price_per_sqft")))
 
 
+def house_price_by_zipcode(spark: SparkSession, base: str) -> DataFrame:
+    """Sales and price statistics per zipcode."""
+    return zipcode_prices(_houses(spark, base))
+
+
+def house_price_from_files(spark: SparkSession, csv_files: str) -> DataFrame:
+    """The same statistics straight from CSV files with a header, whose types are inferred."""
+    return zipcode_prices(read_csv(spark, csv_files))
+
+
 HOUSE_PRICE_BY_ZIPCODE_SQL = """
 SELECT zipcode, count(*) AS sales, avg(price) AS avg_price, min(price) AS min_price,
        max(price) AS max_price,

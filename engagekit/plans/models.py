@@ -24,15 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
 
 from engagekit.functions.columns import group_country, label_at_least, to_rating
-from engagekit.ml.features import (PRICE_CATEGORIES, RETENTION_CATEGORIES, price_features,
-                                   price_rows, retention_features, retention_rows)
-from engagekit.ml.models import grid, positive_probability, tune, with_vector
+from engagekit.ml.features import (PRICE_CATEGORIES, RETENTION_CATEGORIES, price_rows, price_vectors,
+                                   retention_rows, retention_vectors)
+from engagekit.ml.models import grid, positive_probability, tune
 from engagekit.ml.trees import leaf_rules, save_tree
 from engagekit.operators.encoding import frequency_dictionary, keyed_split
 from engagekit.operators.ordering import positions
 from engagekit.plans.subscribers import latest_snapshots
 from engagekit.session import work_dir
-from engagekit.sources.tables import load_table
+from engagekit.sources.tables import from_rows, load_table
 
 # Seed of the keyed train/holdout splits and of the estimators.
 SEED = 42
@@ -70,7 +70,7 @@ def new_model_dir(spark: SparkSession, name: str, base: str) -> str:
 def publish_model(spark: SparkSession, path: str) -> None:
     """Record ``path`` as the latest saved model of its kind (append-only log)."""
     root = path.rsplit("/", 1)[0]
-    (spark.createDataFrame([(path,)], "path string").withColumn("saved_at", F.current_timestamp())
+    (from_rows(spark, [(path,)], "path string").withColumn("saved_at", F.current_timestamp())
      .coalesce(1).write.mode("append").json(f"{root}/_saved"))
 
 
@@ -89,27 +89,25 @@ def latest_model_dir(spark: SparkSession, name: str, base: str) -> str | None:
 def _price_data(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     rows = price_rows(load_table(spark, base, "house_listings"))
     dictionary = frequency_dictionary(rows, list(PRICE_CATEGORIES))
-    return price_features(rows, dictionary), dictionary
+    return price_vectors(rows, dictionary), dictionary
 
 
-def _regression(reg: float = PRICE_FIT_REG, mix: float = 0.0, solver: str = "auto") -> LinearRegression:
+def _regression(reg: float = PRICE_FIT_REG, mix: float = 0.0, max_iter: int = 100, tol: float = 1e-6) -> LinearRegression:
     return LinearRegression(featuresCol="vec", labelCol="price", regParam=reg, elasticNetParam=mix,
-                            standardization=True, fitIntercept=True, maxIter=100, tol=1e-6, solver=solver)
+                            standardization=True, fitIntercept=True, maxIter=max_iter, tol=tol)
 
 
 def price_linear_fit(spark: SparkSession, base: str) -> DataFrame:
     """Ridge (0.1) least-squares price model on all eligible sales: its coefficients.
 
-    The penalty is on the standardized scale (features and label divided by
-    their population deviations). MLlib's normal-equation solver divides
-    ``regParam`` by the label's deviation, so it is given ``0.1 * sd(price)``.
+    Features count by their population deviation, and the penalty is 0.1 over that of the
+    price. Up to 4,096 features the normal equations are solved; more of them are fitted
+    in passes over the rows, to the same minimum.
     """
     data, _ = _price_data(spark, base)
-    label_sd = data.agg(F.stddev_pop("price")).first()[0] or 0.0
-    reg = PRICE_FIT_REG * label_sd if label_sd > 0 else PRICE_FIT_REG
-    model = _regression(reg, 0.0, solver="normal").fit(with_vector(data))
+    model = _regression(max_iter=1000, tol=1e-12).fit(data)
     rows = [(-1, float(model.intercept))] + [(i, float(c)) for i, c in enumerate(model.coefficients)]
-    return spark.createDataFrame(rows, "position int, coefficient double")
+    return from_rows(spark, rows, "position int, coefficient double")
 
 
 def _fit_report(predictions: DataFrame, split: str) -> DataFrame:
@@ -127,7 +125,7 @@ def train_price_model(spark: SparkSession, base: str):
     """Tuned elastic-net price model; saved with its dictionary. Returns
     (model, chosen (reg, mix), candidate scores, split rows)."""
     data, dictionary = _price_data(spark, base)
-    data = keyed_split(with_vector(data), "listing_id", PRICE_TRAIN, SEED).persist(StorageLevel.MEMORY_AND_DISK)
+    data = keyed_split(data, "listing_id", PRICE_TRAIN, SEED).persist(StorageLevel.MEMORY_AND_DISK)
     train = data.where(F.col("split") == "train")
     estimator = _regression()
     maps = grid(estimator, regParam=PRICE_REGS, elasticNetParam=PRICE_MIXES)
@@ -143,7 +141,7 @@ def train_price_model(spark: SparkSession, base: str):
 
 def _candidate_frame(spark: SparkSession, tuned) -> DataFrame:
     rows = [(float(m["regParam"]), float(m["elasticNetParam"]), float(s)) for m, s in tuned.candidates]
-    return spark.createDataFrame(rows, "reg_param double, elastic_net_param double, validation_r2 double")
+    return from_rows(spark, rows, "reg_param double, elastic_net_param double, validation_r2 double")
 
 
 def price_model(spark: SparkSession, base: str) -> DataFrame:
@@ -154,7 +152,7 @@ def price_model(spark: SparkSession, base: str) -> DataFrame:
     mix = tuned.model.getElasticNetParam()
     report = _fit_report(scored.where(F.col("split") == "train"), "train").unionByName(
         _fit_report(scored.where(F.col("split") == "holdout"), "holdout"))
-    result = spark.createDataFrame(report.collect(), report.schema)
+    result = from_rows(spark, report.collect(), report.schema)
     data.unpersist()
     return result.select("split", "rows", "r2", "rmse", F.lit(float(reg)).alias("reg_param"),
                          F.lit(float(mix)).alias("elastic_net_param"))
@@ -177,7 +175,7 @@ def price_model_scoring(spark: SparkSession, base: str) -> DataFrame:
     model = LinearRegressionModel.load(f"{path}/regression")
     dictionary = spark.read.parquet(f"{path}/dictionary")
     rows = price_rows(load_table(spark, base, "house_listings"), require_price=False)
-    scored = model.transform(with_vector(price_features(rows, dictionary)))
+    scored = model.transform(price_vectors(rows, dictionary))
     return scored.select("listing_id", "sale_date", "prediction")
 
 
@@ -211,7 +209,7 @@ def train_conversion_model(spark: SparkSession, base: str) -> tuple[PipelineMode
     path = new_model_dir(spark, "conversion_model", base)
     model.write().save(f"{path}/pipeline")
     save_tree(model.stages[-1], f"{path}/tree")
-    spark.createDataFrame([(float(i), g) for i, g in enumerate(indexer.labels)],
+    from_rows(spark, [(float(i), g) for i, g in enumerate(indexer.labels)],
                           "country_index double, country_group string").write.parquet(f"{path}/dictionary")
     publish_model(spark, path)
     return model, trials
@@ -229,7 +227,7 @@ def conversion_model(spark: SparkSession, base: str) -> DataFrame:
     report = (scored.groupBy("split")
               .agg(F.count(F.lit(1)).alias("rows"),
                    F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy")))
-    return spark.createDataFrame(report.collect(), "split string, rows bigint, accuracy double")
+    return from_rows(spark, report.collect(), "split string, rows bigint, accuracy double")
 
 
 def conversion_tree_predictions(spark: SparkSession, base: str) -> DataFrame:
@@ -258,7 +256,7 @@ def conversion_tree_rules(spark: SparkSession, base: str) -> DataFrame:
     bounds = [f"{c}_{side} double" for c in CONVERSION_NUMBERS for side in ("above", "to")]
     rows = [(i, list(r.within["country_group"]), *[side.get(c) for c in CONVERSION_NUMBERS for side in (r.above, r.up_to)], r.prediction)
             for i, r in enumerate(rules, 1)]
-    shown = spark.createDataFrame(rows, f"leaf int, country_groups array<string>, {', '.join(bounds)}, prediction int")
+    shown = from_rows(spark, rows, f"leaf int, country_groups array<string>, {', '.join(bounds)}, prediction int")
     return shown.join(counts, "leaf", "left").select(
         *shown.columns[:-1], *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("trials", "converted")], "prediction")
 
@@ -268,7 +266,7 @@ def conversion_tree_rules(spark: SparkSession, base: str) -> DataFrame:
 def _retention_data(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
     rows = retention_rows(load_table(spark, base, "subscriber_months"))
     dictionary = frequency_dictionary(rows, list(RETENTION_CATEGORIES), null_last=True)
-    return retention_features(rows, dictionary), dictionary
+    return retention_vectors(rows, dictionary), dictionary
 
 
 def _logistic(reg: float = 0.0, mix: float = 0.0, max_iter: int = 100, tol: float = 1e-6) -> LogisticRegression:
@@ -280,15 +278,15 @@ def _logistic(reg: float = 0.0, mix: float = 0.0, max_iter: int = 100, tol: floa
 def retention_logistic_fit(spark: SparkSession, base: str) -> DataFrame:
     """Unpenalised logistic regression of next-month retention: its coefficients."""
     data, _ = _retention_data(spark, base)
-    data = with_vector(data).withColumn("label_d", F.col("label").cast("double"))
+    data = data.withColumn("label_d", F.col("label").cast("double"))
     model = _logistic(0.0, 0.0, max_iter=500, tol=1e-12).fit(data)
     rows = [(-1, float(model.intercept))] + [(i, float(c)) for i, c in enumerate(model.coefficients)]
-    return spark.createDataFrame(rows, "position int, coefficient double")
+    return from_rows(spark, rows, "position int, coefficient double")
 
 
 def train_retention_model(spark: SparkSession, base: str):
     data, dictionary = _retention_data(spark, base)
-    data = (keyed_split(with_vector(data), "subscriber_id", RETENTION_TRAIN, SEED)
+    data = (keyed_split(data, "subscriber_id", RETENTION_TRAIN, SEED)
             .withColumn("label_d", F.col("label").cast("double"))
             .persist(StorageLevel.MEMORY_AND_DISK))
     estimator = _logistic()
@@ -310,7 +308,7 @@ def retention_model(spark: SparkSession, base: str) -> DataFrame:
     report = (scored.groupBy("split")
               .agg(F.count(F.lit(1)).alias("rows"),
                    F.avg((F.col("prediction") == F.col("label_d")).cast("double")).alias("accuracy")))
-    result = spark.createDataFrame(report.collect(), "split string, rows bigint, accuracy double")
+    result = from_rows(spark, report.collect(), "split string, rows bigint, accuracy double")
     data.unpersist()
     return result.select("split", "rows", "accuracy",
                          F.lit(float(tuned.model.getRegParam())).alias("reg_param"),
@@ -327,7 +325,7 @@ def retention_model_scoring(spark: SparkSession, base: str) -> DataFrame:
     dictionary = spark.read.parquet(f"{path}/dictionary")
     latest = latest_snapshots(load_table(spark, base, "subscriber_months"))
     rows = latest.where(F.col("is_cancelled") == F.lit(False))
-    scored = model.transform(with_vector(retention_features(rows, dictionary)))
+    scored = model.transform(retention_vectors(rows, dictionary))
     probability = positive_probability()
     return scored.select("subscriber_id", probability.alias("probability"),
                          F.when(probability > 0.5, F.lit(1)).otherwise(F.lit(0)).alias("prediction"))

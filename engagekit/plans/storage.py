@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import parse_period_code
-from engagekit.operators.encoding import frequency_dictionary, index_columns
+from engagekit.operators.encoding import decode_index, frequency_dictionary, index_columns
 from engagekit.operators.ingest import VIEW_SCHEMA, collapse_by_key, ingest_view_load, read_committed
 from engagekit.plans.snapshots import PERIOD_CODES, SEGMENT_MODES
 from engagekit.session import new_run_dir
-from engagekit.sources import versioned
+from engagekit.sources import buckets, versioned
+from engagekit.sources.appended import append_new, append_once, read_appended, replace_rows
+from engagekit.sources.files import FILE_SCHEMA, digest, files_of, not_loaded, with_file
 from engagekit.sources.named import NamedTable, refresh
-from engagekit.sources.sinks import export_tsv, overwrite_table, read_tsv_text
+from engagekit.sources.sinks import export_tsv, read_tsv_text
 from engagekit.sources.tables import load_table, read_csv, read_selected, read_table, table_path
 
 SUBSCRIBER_KEY = ("subscriber_id", "observation_date")
@@ -65,53 +65,14 @@ SELECT CAST(course_id AS VARCHAR) AS course_id, title FROM course_titles
 """
 
 
-def _load_log(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        log = spark.read.schema("load_id string, path string").json(f"{target}/_loads")
-    except AnalysisException:
-        return None
-    return log.groupBy("load_id").agg(F.min("path").alias("path"))
-
-
-def append_once(spark: SparkSession, df: DataFrame, target: str, load_id: str,
-                fmt: str = "parquet", options: Mapping[str, str] | None = None) -> bool:
-    """Append ``df`` to the table at ``target`` exactly once per ``load_id``.
+def table_append(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Segment snapshots appended to ``target`` exactly once; the target's rows.
 
-    Each load is written to a new folder below the target and then logged in
-    ``<target>/_loads``; a load already logged is skipped, and an attempt that
-    stopped before its log entry is never read, so a rerun adds no row twice.
-    Columns follow the existing target's order, matched by name. Returns
-    whether rows were appended.
+    A rerun adds the rows that are new in the source since.
     """
-    log = _load_log(spark, target)
-    if log is not None and log.where(F.col("load_id") == load_id).limit(1).count():
-        return False
-    existing = read_appended(spark, target, fmt, options)
-    if existing is not None:
-        df = df.select(*existing.columns, *[c for c in df.columns if c not in existing.columns])
-    path = f"{target}/load-{versioned.new_attempt()}"
-    df.write.format(fmt).options(**dict(options or {})).mode("errorifexists").save(path)
-    (spark.createDataFrame([(load_id, path)], "load_id string, path string").coalesce(1)
-     .write.mode("append").json(f"{target}/_loads"))
-    return True
-
-
-def read_appended(spark: SparkSession, target: str, fmt: str = "parquet",
-                  options: Mapping[str, str] | None = None) -> DataFrame | None:
-    """All committed loads of an ``append_once`` target (None if there are none)."""
-    log = _load_log(spark, target)
-    if log is None:
-        return None
-    paths = sorted(r[0] for r in log.select("path").collect())
-    return spark.read.format(fmt).options(**dict(options or {})).load(paths)
-
-
-def table_append(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
-    """Segment snapshots appended once to a fresh target; the target's rows."""
     target = target or new_run_dir(spark, "table_append")
     source = table_path(base, "segment_snapshots")
-    load_id = hashlib.sha1(source.encode()).hexdigest()[:20]
-    append_once(spark, load_table(spark, base, "segment_snapshots"), target, load_id)
+    append_new(spark, read_table(spark, source), target, source)
     return read_appended(spark, target)
 
 
@@ -145,7 +106,7 @@ def encode_segments(segments: DataFrame, dictionary: DataFrame | None = None) ->
 
 def segment_features_job(spark: SparkSession, source: str, target: str, fmt: str = "parquet",
                          options: Mapping[str, str] | None = None) -> DataFrame:
-    """Read segments through ``fmt``, encode them and overwrite the training table.
+    """Read segments through ``fmt``, encode them and replace the training table.
 
     The dictionary is committed next to the table (``<target>_dictionaries``)
     for incremental encoding of later arrivals.
@@ -153,8 +114,8 @@ def segment_features_job(spark: SparkSession, source: str, target: str, fmt: str
     segments = read_table(spark, source, fmt, options)
     encoded, dictionary = encode_segments(segments)
     _commit_dictionary(spark, target, dictionary)
-    overwrite_table(encoded, target)
-    return spark.read.parquet(target)
+    replace_rows(spark, encoded, target)
+    return read_appended(spark, target)
 
 
 def _commit_dictionary(spark: SparkSession, target: str, dictionary: DataFrame) -> DataFrame:
@@ -173,7 +134,7 @@ def segment_features(spark: SparkSession, base: str, target: str | None = None)
 
 def append_segment_features(spark: SparkSession, new_rows: DataFrame, target: str,
                             load_id: str) -> DataFrame:
-    """Encode newly arrived segments with the indexes in use and append them once.
+    """Encode newly arrived segments with the indexes in use and append them to the training table once.
 
     Values never seen before get new indexes after the existing ones (by falling
     frequency in the new rows), so no existing index changes meaning.
@@ -189,8 +150,31 @@ def append_segment_features(spark: SparkSession, new_rows: DataFrame, target: st
                         .cast("double").alias("index"), "rows"))
     full = _commit_dictionary(spark, target, dictionary.unionByName(extended))
     encoded, _ = encode_segments(new_rows, full)
-    append_once(spark, encoded, f"{target}_appended", load_id)
-    return read_appended(spark, f"{target}_appended")
+    append_once(spark, encoded, target, load_id)
+    return read_appended(spark, target)
+
+
+def segment_features_incremental(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The training table after the next batch of segments: earlier rows as they were, new ones encoded alike."""
+    target = target or new_run_dir(spark, "segment_features_incremental")
+    segment_features_job(spark, table_path(base, "segment_snapshots"), target)
+    return append_segment_features(spark, load_table(spark, base, "segment_arrivals"), target, "segment_arrivals")
+
+
+def segment_features_readable(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """The training table with its category indexes turned back into text, by the saved dictionary."""
+    target = target or new_run_dir(spark, "segment_features_readable")
+    rows = segment_features_job(spark, table_path(base, "segment_snapshots"), target)
+    dictionary = versioned.read_latest(spark, f"{target}_dictionaries")
+    for mode in SEGMENT_MODES:
+        rows = decode_index(rows, dictionary, mode, mode, mode)
+    return rows.select("user_pseudo_id", "app_id", "snapshot_date", *SEGMENT_MODES)
+
+
+SEGMENT_FEATURES_READABLE_SQL = f"""
+SELECT user_pseudo_id, app_id, snapshot_date, {', '.join(f'CAST({c} AS VARCHAR) AS {c}' for c in SEGMENT_MODES)}
+FROM segment_snapshots
+"""
 
 
 def read_view_files(spark: SparkSession, path: str, fmt: str = "csv") -> DataFrame:
@@ -225,41 +209,47 @@ def read_subscriber_exports(spark: SparkSession, path: str) -> DataFrame:
     return read_csv(spark, path, SUBSCRIBER_SCHEMA, strict_header=True)
 
 
-def merge_subscriber_months(spark: SparkSession, exports: DataFrame, root: str, load_id: str) -> DataFrame:
-    """Collapse exports by (subscriber, month), quarantine conflicts and merge by key.
+def merge_subscriber_months(spark: SparkSession, exports: DataFrame, root: str, load_id: str | None = None) -> DataFrame:
+    """Merge exports into the table at ``root``, one row per subscriber and month; returns its rows.
 
-    A load already committed is skipped. Returns the target's rows.
+    ``exports`` is a table of export files as it was read; files merged before are skipped, and
+    so is a ``load_id`` merged before. A key whose rows ever disagreed, in one export or
+    several, has no row: all of them are quarantined.
     """
-    if versioned.step_version(spark, f"{root}/table", load_id) is None:
-        attempt = versioned.new_attempt()
-        good, conflicts = collapse_by_key(exports, SUBSCRIBER_KEY)
-        conflicts.write.mode("errorifexists").parquet(f"{root}/quarantine/{attempt}")
-        current = versioned.latest_version(spark, f"{root}/table")
-        merged = good
-        if current is not None:
-            old = versioned.read_version(spark, f"{root}/table", current)
-            merged = old.join(good.select(*SUBSCRIBER_KEY), list(SUBSCRIBER_KEY), "left_anti").unionByName(good)
-        versioned.commit(spark, f"{root}/table", 0 if current is None else current + 1, load_id, merged,
-                         attempt=attempt)
-    return versioned.read_latest(spark, f"{root}/table")
-
-
-def read_subscriber_quarantine(spark: SparkSession, root: str, load_id: str) -> DataFrame | None:
-    """Conflicting rows quarantined by the committed attempt of ``load_id``."""
-    log = versioned.committed(spark, f"{root}/table")
-    entry = None if log is None else log.where(F.col("step") == load_id).first()
-    if entry is None:
-        return None
-    attempt = entry["path"].rsplit("-", 1)[1]
-    return spark.read.parquet(f"{root}/quarantine/{attempt}")
+    target, done = f"{root}/table", buckets.merges(spark, f"{root}/table")
+    known = None if done is None else spark.read.schema(f"{FILE_SCHEMA}, step string").parquet(f"{root}/files").join(
+        done.select("step"), "step", "left_semi")
+    rows = not_loaded(with_file(exports), known)
+    if known is None or not rows.isEmpty():
+        files = files_of(rows)
+        step = load_id or digest(files)
+        files.withColumn("step", F.lit(step)).write.mode("append").partitionBy("step").parquet(f"{root}/files")
+
+        def combine(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
+            months = batch if stored is None else batch.unionByName(stored.select(*batch.columns))
+            good, conflicts = collapse_by_key(months, SUBSCRIBER_KEY)
+            return good.withColumn("reason", F.lit(None).cast("string")).unionByName(conflicts)
+
+        buckets.merge(spark, target, rows.select(*exports.columns), SUBSCRIBER_KEY, step, combine)
+    return _stored_months(spark, root).where(F.col("reason").isNull()).drop("reason")
+
+
+def _stored_months(spark: SparkSession, root: str) -> DataFrame:
+    columns = [c.split()[0] for c in SUBSCRIBER_SCHEMA.split(", ")]
+    rows = buckets.read(spark, f"{root}/table")
+    rows = spark.createDataFrame([], f"{SUBSCRIBER_SCHEMA}, reason string") if rows is None else rows
+    return rows.select(*columns, "reason")
+
+
+def read_subscriber_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """All distinct rows of the keys whose rows disagree, with their reason."""
+    return _stored_months(spark, root).where(F.col("reason").isNotNull())
 
 
 def subscriber_months_ingest(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Subscriber months keyed by (subscriber, month), repeats collapsed, conflicts quarantined."""
     root = root or new_run_dir(spark, "subscriber_months_ingest")
-    source = table_path(base, "subscriber_months")
-    load_id = hashlib.sha1(source.encode()).hexdigest()[:20]
-    return merge_subscriber_months(spark, load_table(spark, base, "subscriber_months"), root, load_id)
+    return merge_subscriber_months(spark, load_table(spark, base, "subscriber_months"), root)
 
 
 SUBSCRIBER_MONTHS_INGEST_SQL = """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from engagekit.functions.columns import EUROPE_COUNTRIES, TOP_COUNTRIES, group_country, label_at_least
+from engagekit.functions.columns import EUROPE_COUNTRIES, TOP_COUNTRIES, group_country, label_at_least, register_function
 from engagekit.operators.encoding import frequency_dictionary
 from engagekit.operators.ordering import materialize, positions, running_totals
 from engagekit.sources.tables import load_table
@@ -59,6 +59,24 @@ GROUP BY country_group
 """
 
 
+def trial_conversion_in_sql(spark: SparkSession, base: str) -> DataFrame:
+    """Trials and conversions per country group, written in SQL with ``country_group`` as a function.
+
+    The function stays registered in the session, so analysts can group any table's
+    countries as the conversion model does.
+    """
+    register_function(spark, "country_group", "country STRING", "STRING", _GROUP_SQL)
+    return spark.sql("""SELECT country_group(country) AS country_group, count(*) AS trials,
+                               count(CASE WHEN payments_made >= 1 THEN 1 END) AS converted
+                        FROM {trials} GROUP BY 1""", trials=_trials(spark, base))
+
+
+TRIAL_CONVERSION_IN_SQL_SQL = f"""
+SELECT {_GROUP_SQL} AS country_group, count(*) AS trials, count(*) FILTER (WHERE payments_made >= 1) AS converted
+FROM free_trials GROUP BY 1
+"""
+
+
 def watch_time_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of valid watch time per country group."""
     q = F.percentile_approx("seconds_watched", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)

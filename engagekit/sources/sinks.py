@@ -1,9 +1,7 @@
-"""Writers: pair text files, text reports, TSV exports, overwrites and exactly-once appends."""
+"""Writers: pair text files, text reports and TSV exports."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,9 +56,3 @@ def read_tsv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .option("enforceSchema", "false")
             .csv(path))
-
-
-def overwrite_table(df: DataFrame, name: str, fmt: str = "parquet",
-                    options: Mapping[str, str] | None = None) -> None:
-    """Replace a table through any data source (connectors that write directly included)."""
-    df.write.format(fmt).options(**dict(options or {})).mode("overwrite").save(name)

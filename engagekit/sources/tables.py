@@ -96,5 +96,5 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def from_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """A small table from literal rows (fixtures and lookup lists)."""
+    """A small table from rows that the program holds: lookup lists, coefficients, rules."""
     return spark.createDataFrame(list(rows), schema)

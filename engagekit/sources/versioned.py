@@ -32,17 +32,19 @@ def committed(spark: SparkSession, root: str) -> DataFrame | None:
         return None
 
 
-def _latest_entry(spark: SparkSession, root: str, step: str | None = None):
+def _latest_entry(spark: SparkSession, root: str, step: str | None = None, prefix: str = ""):
     log = committed(spark, root)
     if log is None:
         return None
+    log = log.where(F.col("step").startswith(prefix))
     if step is not None:
         log = log.where(F.col("step") == step)
     return log.orderBy(F.col("version").desc()).first()
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
-    entry = _latest_entry(spark, root)
+def latest_version(spark: SparkSession, root: str, prefix: str = "") -> int | None:
+    """The highest version, among those of steps that begin with ``prefix``."""
+    entry = _latest_entry(spark, root, prefix=prefix)
     return None if entry is None else entry["version"]
 
 

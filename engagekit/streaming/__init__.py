@@ -25,6 +25,16 @@ def read_landing(spark: SparkSession, path: str, schema: str, fmt: str = "parque
     return reader.load(path)
 
 
+def query_steps(batch: DataFrame) -> str:
+    """What the steps of the running query begin with: the id that its checkpoint keeps."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") + "-"
+
+
+def batch_step(batch: DataFrame, epoch: int) -> str:
+    """A name for this batch that no other checkpoint gives to one of its own."""
+    return f"{query_steps(batch)}{epoch}"
+
+
 def start(writer, checkpoint: str, trigger: Mapping[str, object] | None):
     """Start a stream writer with its checkpoint and trigger."""
     writer = writer.option("checkpointLocation", checkpoint)

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from engagekit.plans.changes import current_subscriptions, merge_change_batch
-from engagekit.streaming import read_landing, start
+from engagekit.streaming import batch_step, read_landing, start
 
 CHANGE_SCHEMA = ("change_id bigint, subscriber_id bigint, changed_at timestamp, op string, "
                  "plan string, country string, monthly_price double")
@@ -19,12 +19,13 @@ def subscription_merge_stream(spark: SparkSession, landing: str, target: str, ch
     """Upsert every micro-batch of changes into the current-state table.
 
     Uses the batch merge (latest (changed_at, change_id) wins, deletes kept as
-    tombstones), with the batch id as the commit step, so replays are no-ops.
+    tombstones), named by checkpoint and batch, so replays are no-ops and a new
+    checkpoint skips nothing.
     """
     changes = read_landing(spark, landing, CHANGE_SCHEMA, max_files_per_trigger=max_files_per_trigger)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        merge_change_batch(spark, target, batch, f"epoch-{epoch}")
+        merge_change_batch(spark, target, batch, batch_step(batch, epoch))
 
     return start(changes.writeStream.foreachBatch(merge), checkpoint, trigger)
 

@@ -13,7 +13,8 @@ from engagekit.functions.columns import COMPLETION_TIERS
 from engagekit.operators import engagement as eng
 from engagekit.operators.ingest import VIEW_SCHEMA, ingest_view_load
 from engagekit.sources import versioned
-from engagekit.streaming import read_landing, start
+from engagekit.sources.files import with_file
+from engagekit.streaming import batch_step, query_steps, read_landing, start
 
 # Days a view may arrive after it happened and still be counted for its day.
 LATENESS_ALLOWANCE = "31 days"
@@ -24,13 +25,13 @@ def view_ingest_stream(spark: SparkSession, landing: str, chapters: DataFrame, r
                        max_files_per_trigger: int | None = None):
     """Load view files as they land: clean rows, quarantine and report per load.
 
-    Every micro-batch is one load (``epoch-<id>``); a replayed batch finds its
-    load committed and does nothing. A source file may span batches.
+    Every micro-batch is one load. A replayed batch, or a new checkpoint that starts over,
+    finds its files loaded and adds nothing.
     """
-    views = read_landing(spark, landing, VIEW_SCHEMA, max_files_per_trigger=max_files_per_trigger)
+    views = with_file(read_landing(spark, landing, VIEW_SCHEMA, max_files_per_trigger=max_files_per_trigger))
 
     def load(batch: DataFrame, epoch: int) -> None:
-        ingest_view_load(spark, batch, chapters, root, load_id=f"epoch-{epoch}", whole_files=False)
+        ingest_view_load(spark, batch, chapters, root)
 
     return start(views.writeStream.foreachBatch(load), checkpoint, trigger)
 
@@ -83,7 +84,8 @@ def course_score_stream(spark: SparkSession, landing: str, chapters: DataFrame,
     emits only the point changes of the pairs it touched; the per-course score
     table (one row per course) is updated with their sum and committed as the
     batch's version, so the complete current scores are published after every
-    batch and a replayed batch is skipped. No watermark: late views count.
+    batch and a replayed batch is skipped. A new checkpoint counts from nothing again,
+    beginning with the first landed file. No watermark: late views count.
     """
     listing = (chapters.groupBy("chapter_id", "course_id").agg(F.count(F.lit(1)).alias("k"))
                .join(eng.course_sizes(chapters), "course_id"))
@@ -97,12 +99,12 @@ def course_score_stream(spark: SparkSession, landing: str, chapters: DataFrame,
                                        GroupStateTimeout.NoTimeout))
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        step = f"epoch-{epoch}"
+        step = batch_step(batch, epoch)
         if versioned.step_version(spark, root, step) is not None:
             return
         deltas = batch.groupBy("course_id").agg(
             F.sum(F.col("new_points") - F.col("old_points")).cast("bigint").alias("delta"))
-        current = versioned.latest_version(spark, root)
+        latest, current = versioned.latest_version(spark, root), versioned.latest_version(spark, root, query_steps(batch))
         if current is None:
             scores = deltas.select("course_id", F.col("delta").alias("score"))
         else:
@@ -110,7 +112,7 @@ def course_score_stream(spark: SparkSession, landing: str, chapters: DataFrame,
                       .join(deltas, "course_id", "full")
                       .select("course_id", (F.coalesce("score", F.lit(0))
                                             + F.coalesce("delta", F.lit(0))).cast("bigint").alias("score")))
-        versioned.commit(spark, root, 0 if current is None else current + 1, step, scores)
+        versioned.commit(spark, root, 0 if latest is None else latest + 1, step, scores)
 
     return start(changes.writeStream.outputMode("update").foreachBatch(publish), checkpoint, trigger)
 

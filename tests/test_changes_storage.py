@@ -17,6 +17,7 @@ CASES = [
     (storage.view_files_ingest, storage.VIEW_FILES_INGEST_SQL),
     (storage.subscriber_months_ingest, storage.SUBSCRIBER_MONTHS_INGEST_SQL),
     (storage.segment_features, storage.SEGMENT_FEATURES_SQL),
+    (storage.segment_features_readable, storage.SEGMENT_FEATURES_READABLE_SQL),
 ]
 
 
@@ -101,7 +102,7 @@ def test_subscriber_ingest_quarantine_and_rerun(spark, odd, tmp_path):
     n = first.count()
     assert storage.merge_subscriber_months(spark, exports, root, "load-a").count() == n
     assert storage.merge_subscriber_months(spark, exports, root, "load-b").count() == n
-    conflicts = storage.read_subscriber_quarantine(spark, root, "load-a")
+    conflicts = storage.read_subscriber_quarantine(spark, root)
     expected = duck(odd).sql("""WITH d AS (SELECT DISTINCT * FROM subscriber_months)
         SELECT count(*) FROM d JOIN (SELECT subscriber_id, observation_date FROM d GROUP BY 1, 2
         HAVING count(*) > 1) k USING (subscriber_id, observation_date)""").fetchall()[0][0]

@@ -22,7 +22,7 @@ def test_price_linear_fit_is_the_ridge_minimiser(spark, request, base_name):
     live = std > 0
     xs = (x[:, live] - mean[live]) / std[live]
     ys = (y - y.mean()) / y.std()
-    w = np.linalg.solve(xs.T @ xs / n + 0.1 * np.eye(live.sum()), xs.T @ ys / n)
+    w = np.linalg.solve(xs.T @ xs / n + 0.1 / y.std() * np.eye(live.sum()), xs.T @ ys / n)
     coef = np.zeros(p)
     coef[live] = w * y.std() / std[live]
     intercept = y.mean() - coef @ mean
@@ -33,6 +33,48 @@ def test_price_linear_fit_is_the_ridge_minimiser(spark, request, base_name):
         assert got[j] == pytest.approx(coef[j], rel=1e-6, abs=1e-3)
 
 
+def test_price_fit_handles_thousands_of_zipcodes(spark, tmp_path):
+    # Made-up sales in 5,000 zipcodes, more than normal equations are solved for.
+    rng = np.random.default_rng(2)
+    codes = np.concatenate((np.arange(5000), rng.integers(0, 5000, 10_000)))
+    rooms, size, n = rng.integers(1, 6, 15_000), rng.integers(500, 4000, 15_000), 15_000
+    price = 50_000.0 * rooms + 150.0 * size + rng.normal(0, 1e5, 5000)[codes] + rng.normal(0, 3e4, n)
+    spark.createDataFrame([(i, float(price[i]), int(rooms[i]), 1.0, int(size[i]), int(size[i]) // 2 + int(codes[i]) % 7, 1.0, 3, 7,
+                            int(codes[i]), 0) for i in range(n)],
+                          "listing_id long, price double, bedrooms int, bathrooms double, sqft_living int, sqft_above int, floors double, "
+                          "condition int, grade int, zipcode int, waterfront int").write.parquet(f"{tmp_path}/house_listings.parquet")
+    counts = np.bincount(codes)
+    order = sorted(range(5000), key=lambda z: (-counts[z], str(z)))
+    slot = np.empty(5000, int)
+    slot[order] = np.arange(5000)
+    x = np.zeros((n, 5 + 4999))
+    x[:, :5] = np.c_[rooms, np.ones(n), size, (size // 2 + codes % 7) / size, np.ones(n)]
+    held = np.flatnonzero(slot[codes] < 4999)
+    x[held, 5 + slot[codes[held]]] = 1
+    std = x.std(0)
+    live = std > 1e-9
+    xs, ys = (x[:, live] - x[:, live].mean(0)) / std[live], (price - price.mean()) / price.std()
+    coef = np.zeros(x.shape[1])
+    coef[live] = np.linalg.solve(xs.T @ xs / n + 0.1 / price.std() * np.eye(live.sum()), xs.T @ ys / n) * price.std() / std[live]
+    got = {r.position: r.coefficient for r in models.price_linear_fit(spark, str(tmp_path)).collect()}
+    assert len(got) == x.shape[1] + 1
+    assert np.allclose([got[j] for j in range(x.shape[1])], coef, rtol=1e-4, atol=1)
+    assert got[-1] == pytest.approx(price.mean() - coef @ x.mean(0), rel=1e-4)
+
+
+def test_sparse_and_listed_features_are_equal(spark, odd):
+    from engagekit.ml import features
+    from engagekit.operators.encoding import frequency_dictionary
+    for table, rows, categories, listed, vectors in (
+            ("house_listings", features.price_rows, features.PRICE_CATEGORIES, features.price_features, features.price_vectors),
+            ("subscriber_months", features.retention_rows, features.RETENTION_CATEGORIES, features.retention_features,
+             features.retention_vectors)):
+        data = rows(spark.read.parquet(f"{odd}/{table}.parquet"))
+        dictionary = frequency_dictionary(data.limit(40), list(categories), null_last=True)
+        got = vectors(listed(data, dictionary), dictionary).select("features", "vec").collect()
+        assert got and all(r.vec.toArray().tolist() == r.features for r in got)
+
+
 def test_price_model_laws(spark, sf001):
     report = {r.split: r for r in models.price_model(spark, sf001).collect()}
     eligible = duck(sf001).sql(

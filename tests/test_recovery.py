@@ -7,7 +7,7 @@ from engagekit.functions.text import normalize_word, split_tokens
 from engagekit.operators import ingest
 from engagekit.operators.ingest import read_committed
 from engagekit.plans import changes
-from engagekit.sources import versioned
+from engagekit.sources import buckets
 from engagekit.sources.tables import load_table
 
 
@@ -43,20 +43,19 @@ def test_view_load_stopped_before_commit_reruns_once(spark, odd, tmp_path, monke
 def test_merge_step_stopped_before_commit_reruns_once(spark, odd, tmp_path, monkeypatch):
     target = str(tmp_path / "subs")
     expected = sorted(map(tuple, changes.subscription_merge(spark, odd, target=str(tmp_path / "ok")).collect()))
-    real = versioned.commit
+    real = buckets.record
     calls = {"n": 0}
 
-    def stop_on_second(spark_, root, version, step, df, fmt="parquet", attempt=None):
+    def stop_on_second(spark_, root, entry):
         calls["n"] += 1
         if calls["n"] == 2:
-            df.write.parquet(f"{root}/version-{version:08d}-orphan")
             raise Stop()
-        return real(spark_, root, version, step, df, fmt, attempt)
+        return real(spark_, root, entry)
 
-    monkeypatch.setattr(versioned, "commit", stop_on_second)
+    monkeypatch.setattr(buckets, "record", stop_on_second)
     with pytest.raises(Stop):
         changes.subscription_merge(spark, odd, target=target)
-    monkeypatch.setattr(versioned, "commit", real)
+    monkeypatch.setattr(buckets, "record", real)
     got = sorted(map(tuple, changes.subscription_merge(spark, odd, target=target).collect()))
     assert got == expected
 
