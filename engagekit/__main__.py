@@ -16,9 +16,10 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from engagekit.plans import changes, courses, forecasts, houses, models, snapshots, storage, subscribers, trials, words
+from engagekit.plans import (changes, courses, forecasts, houses, models, ratings, segments, snapshots, storage, subscribers,
+                             trials, words)
 
-PLAN_MODULES = (courses, words, trials, houses, subscribers, snapshots, changes, storage, models, forecasts)
+PLAN_MODULES = (courses, words, trials, houses, subscribers, snapshots, changes, storage, models, forecasts, ratings, segments)
 
 
 def jobs() -> dict[str, Callable]:

@@ -15,7 +15,7 @@ tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from engagekit.functions.columns import completion_points, ratio
@@ -85,6 +85,29 @@ def common_viewers(viewers: DataFrame, block: int = 1000) -> DataFrame:
             .groupBy("course_id", "other_id").agg(F.count(F.lit(1)).alias("common_viewers")))
 
 
+def learning_sessions(views: DataFrame, pause_minutes: int = 30) -> DataFrame:
+    """Runs of one user's views in which each follows the one before within ``pause_minutes``.
+
+    Views are first joined to runs within every hour, and the few runs of an hour then across
+    hours, so a user with a huge number of views is spread over as many tasks as hours.
+    """
+    pause = pause_minutes * 60_000_000
+    rows = views.select("user_id", "chapter_id", F.unix_micros("viewed_at").alias("start")).distinct().withColumn(
+        "end", F.col("start")).withColumn("hour", F.floor(F.col("start") / F.lit(3_600_000_000)))
+
+    def runs(parts: DataFrame, keys: list[str], count: F.Column, chapters: F.Column) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("start", "end")
+        starts = F.coalesce((F.col("start") - F.lag("end").over(order) > pause).cast("int"), F.lit(0))
+        return (parts.withColumn("__starts", starts).withColumn("__run", F.sum("__starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+                .groupBy(*keys, "__run").agg(F.min("start").alias("start"), F.max("end").alias("end"), count.alias("views"),
+                                             chapters.alias("chapters")))
+
+    hourly = runs(rows, ["user_id", "hour"], F.count(F.lit(1)), F.collect_set("chapter_id"))
+    whole = runs(hourly, ["user_id"], F.sum("views"), F.array_distinct(F.flatten(F.collect_list("chapters"))))
+    return whole.select("user_id", F.timestamp_micros("start").alias("session_start"), F.timestamp_micros("end").alias("session_end"),
+                        F.col("views").cast("bigint").alias("views"), F.size("chapters").cast("bigint").alias("chapters"))
+
+
 def views_per_chapter(views: DataFrame) -> DataFrame:
     """Per chapter id: distinct viewers and distinct (user, view time) views."""
     return (views.where(F.col("chapter_id").isNotNull())

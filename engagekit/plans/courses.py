@@ -383,3 +383,19 @@ SELECT course_id, CAST(row_number() OVER (PARTITION BY course_id ORDER BY simila
        similar_course_id, common_viewers, similarity
 FROM s QUALIFY rank <= {SIMILAR_COURSES}
 """
+
+
+def learning_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """When and how long users study at a stretch, with pauses of up to 30 minutes."""
+    return eng.learning_sessions(_views(spark, base))
+
+
+LEARNING_SESSIONS_SQL = """
+WITH v AS (SELECT DISTINCT user_id, chapter_id, viewed_at FROM chapter_views),
+s AS (SELECT *, CASE WHEN viewed_at - lag(viewed_at) OVER w > INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS starts
+      FROM v WINDOW w AS (PARTITION BY user_id ORDER BY viewed_at, chapter_id)),
+r AS (SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY viewed_at, chapter_id ROWS UNBOUNDED PRECEDING) AS run FROM s)
+SELECT user_id, min(viewed_at) AS session_start, max(viewed_at) AS session_end, count(*) AS views,
+       count(DISTINCT chapter_id) AS chapters
+FROM r GROUP BY user_id, run
+"""

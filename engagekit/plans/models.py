@@ -336,7 +336,7 @@ def retention_model_scoring(spark: SparkSession, base: str) -> DataFrame:
 INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
-def _dense_ids(ids: DataFrame, col: str, out: str) -> DataFrame:
+def dense_ids(ids: DataFrame, col: str, out: str) -> DataFrame:
     """(col, out): ``col``'s distinct values numbered 0.. in order (ALS needs int ids)."""
     numbered = positions(ids.select(col).distinct(), [col], out)
     return numbered.select(col, F.col(out).cast("int").alias(out))
@@ -351,8 +351,8 @@ def _ratings(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame | Non
     if fits:
         return (raw.select(F.col("userId").cast("int").alias("user"),
                            F.col("courseId").cast("int").alias("item"), "rating"), None, None)
-    users = _dense_ids(raw, "userId", "user")
-    items = _dense_ids(raw, "courseId", "item")
+    users = dense_ids(raw, "userId", "user")
+    items = dense_ids(raw, "courseId", "item")
     ratings = raw.join(users, "userId").join(F.broadcast(items), "courseId").select("user", "item", "rating")
     return ratings, users, items
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from engagekit.functions.columns import label_above
 from engagekit.ml.features import RETENTION_CATEGORIES, retention_features as build_features, retention_rows
 from engagekit.operators.encoding import frequency_dictionary
+from engagekit.operators.engagement import utc_date
 from engagekit.sources.tables import load_table
 
 SNAPSHOT_FIELDS = ("is_cancelled", "payment_method_type", "country", "rebill_period_in_months",
@@ -163,3 +164,37 @@ SELECT cohort_month, CAST(date_diff('month', cohort_month, m) AS INTEGER) AS mon
 FROM a JOIN c USING (subscriber_id) JOIN s USING (cohort_month)
 GROUP BY 1, 2, 3
 """
+
+
+def retention_history_features(spark: SparkSession, base: str) -> DataFrame:
+    """What the subscription history said before each subscriber month.
+
+    Changes are reduced to one row per subscriber and day first, so that the ordered rows of
+    a subscriber are at most its days, and a month never sees a change of its own first day.
+    """
+    changes = load_table(spark, base, "subscription_changes")
+    last = F.max_by(F.struct(F.lower(F.trim("op")).alias("op"), "plan", "monthly_price"), F.struct("changed_at", "change_id"))
+    days = changes.groupBy("subscriber_id", utc_date("changed_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("changes"), last.alias("last")).withColumn("last", F.struct("day", "last.*"))
+    months = _months(spark, base).select("subscriber_id", F.col("observation_date").alias("day")).distinct()
+    earlier = Window.partitionBy("subscriber_id").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
+    both = days.unionByName(months, allowMissingColumns=True).withColumn("day", F.unix_date("day"))
+    seen = both.select("subscriber_id", "day", F.col("changes").isNull().alias("asked"), F.sum("changes").over(earlier).alias("changes"),
+                       F.max("last").over(earlier).alias("last")).where("asked")
+    kept = F.col("last.op") != "delete"
+    return seen.select(
+        "subscriber_id", F.date_from_unix_date("day").alias("observation_date"), F.coalesce("changes", F.lit(0)).cast("bigint").alias("changes"),
+        (F.col("day") - F.unix_date("last.day")).alias("days_since_change"), kept.alias("subscribed"),
+        F.when(kept, F.col("last.plan")).alias("plan"), F.when(kept, F.col("last.monthly_price")).alias("monthly_price"))
+
+
+RETENTION_HISTORY_FEATURES_SQL = """
+WITH m AS (SELECT DISTINCT subscriber_id, observation_date FROM subscriber_months),
+c AS (SELECT *, timezone('UTC', changed_at) AS utc, lower(trim(op)) <> 'delete' AS kept FROM subscription_changes),
+j AS (SELECT m.*, c.* EXCLUDE (subscriber_id), count(change_id) OVER (PARTITION BY m.subscriber_id, observation_date) AS changes,
+             row_number() OVER (PARTITION BY m.subscriber_id, observation_date ORDER BY changed_at DESC, change_id DESC) AS rn
+      FROM m LEFT JOIN c ON c.subscriber_id = m.subscriber_id AND utc < observation_date)
+SELECT subscriber_id, observation_date, changes, CAST(observation_date - CAST(utc AS DATE) AS INTEGER) AS days_since_change,
+       kept AS subscribed, CASE WHEN kept THEN plan END AS plan, CASE WHEN kept THEN monthly_price END AS monthly_price
+FROM j WHERE rn = 1
+"""

@@ -1,17 +1,21 @@
-"""Revenue movements, retention cohorts, similar courses and scores from files."""
+"""Revenue movements, cohorts, histories, similar courses, sessions, drift and scores from files."""
 
 import datetime
 
 import pytest
 
-from engagekit.operators.engagement import common_viewers
-from engagekit.plans import changes, courses, subscribers
+from engagekit.operators.engagement import common_viewers, learning_sessions
+from engagekit.plans import changes, courses, segments, subscribers
+from engagekit.sources.tables import load_table
 from tests.support import assert_same
 
 CASES = [
     (changes.monthly_revenue_movements, changes.MONTHLY_REVENUE_MOVEMENTS_SQL),
     (subscribers.subscriber_retention_cohorts, subscribers.SUBSCRIBER_RETENTION_COHORTS_SQL),
     (courses.similar_courses, courses.SIMILAR_COURSES_SQL),
+    (courses.learning_sessions, courses.LEARNING_SESSIONS_SQL),
+    (subscribers.retention_history_features, subscribers.RETENTION_HISTORY_FEATURES_SQL),
+    (segments.segment_drift, segments.SEGMENT_DRIFT_SQL),
 ]
 
 
@@ -61,3 +65,23 @@ def test_scores_from_files(spark, tmp_path):
     (tmp_path / "views-3.csv").write_text("1,1.5\n")
     with pytest.raises(Exception):
         courses.course_scores_from_files(spark, f"{tmp_path}/views-*.csv", f"{tmp_path}/chapters.csv").collect()
+
+
+def test_sessions_across_hours_and_midnight(spark):
+    # Made-up views: pauses of exactly and of just over 30 minutes, a null chapter and a repeated row.
+    at = lambda h, m, s=0, d=1: datetime.datetime(2024, 1, d, h, m, s, tzinfo=datetime.timezone.utc)
+    rows = [(1, 5, at(22, 50)), (1, 5, at(23, 20)), (1, None, at(23, 50)), (1, 6, at(0, 20, d=2)), (1, 6, at(0, 20, d=2)),
+            (1, 6, at(0, 50, 1, 2)), (2, 5, at(0, 0))]
+    got = sorted(map(tuple, learning_sessions(spark.createDataFrame(rows, "user_id long, chapter_id long, viewed_at timestamp"))
+                     .selectExpr("user_id", "unix_seconds(session_start)", "unix_seconds(session_end)", "views", "chapters").collect()))
+    second = lambda t: int(t.timestamp())
+    assert got == [(1, second(at(22, 50)), second(at(0, 20, d=2)), 4, 2), (1, second(at(0, 50, 1, 2)), second(at(0, 50, 1, 2)), 1, 1),
+                   (2, second(at(0, 0)), second(at(0, 0)), 1, 1)]
+
+
+def test_drift_of_equal_and_swapped_tables(spark, odd):
+    before, after = (load_table(spark, odd, t) for t in ("segment_snapshots", "segment_arrivals"))
+    assert all(r.drift == 0 and r.new_share in (0, None) for r in segments.drift(before, before).collect())
+    there, back = ({r.column_name: r.drift for r in segments.drift(*t).collect()} for t in ((before, after), (after, before)))
+    assert there == pytest.approx(back) and all(0 <= x <= 1 for x in there.values())
+    assert all(r.drift is None for r in segments.drift(before, after.limit(0)).where("column_name = 'session_count'").collect())
