@@ -41,21 +41,43 @@ def as_bytes(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return [x or b"" for x in batch.column(column).cast(pa.binary()).to_pylist()]
 
 
+# Western European text in lower case: white space, digits, and runs of marks or the ends of short forms.
+_BLANK = "\t\n\x0b\x0c\r \x85\xa0"
+_DIGITS = "0123456789\xb2\xb3\xb9\xbc\xbd\xbe"
+_MARKS = re.compile(f"'(?:s|t|re|ve|m|ll|d)|[^a-z\xaa\xb5\xba\xdf-\xf6\xf8-\xff{_DIGITS}{_BLANK}]+")
+_APART = str.maketrans({c: " " for c in _BLANK} | {d: f" {d} " for d in _DIGITS})
+
+
+def is_western(text: str) -> bool:
+    """Whether all characters lie below U+0100."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return True
+
+
 class WordEncoder:
     """Token ids of texts, for a lower-casing byte-level tokenizer that drops white space
     and splits letters from marks.
 
     Such a tokenizer never joins characters across white space, so the ids of a text are
-    the ids of its words in order. Each distinct word is encoded once per worker: a form
-    with capitals or a closing mark through its plain form, and plain letters directly by
-    the merge rules.
+    the ids of its words in order. Texts in Western European letters are cut into words here
+    and encoded as a whole: the space after each word plays the part of its end mark. In
+    other texts each distinct word is encoded once per worker: a form with capitals or a
+    closing mark through its plain form, and plain letters directly by the merge rules.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.merge = self.tokenizer.model.tokenize
+        letters = {chr(BYTE_LETTERS.get(x, x)): x for x in range(256)}
+        ranks = {bytes(letters[c] for c in token.removesuffix("</w>")) + b" " * token.endswith("</w>"): i
+                 for token, i in self.tokenizer.get_vocab(with_added_tokens=False).items()}
+        self.western = Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
 
@@ -90,10 +112,15 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        words = [t.split() for t in texts]
-        self.learn(set().union(*words))
-        for w in words:
-            yield b"".join(map(self.known.__getitem__, w))
+        for text in texts:
+            plain = text.decode()
+            if is_western(plain) and "<|" not in plain:
+                words = _MARKS.sub(r" \g<0> ", plain.lower()).translate(_APART) + " "
+                yield np.array(self.western.encode_ordinary(words), "<u4").tobytes()
+            else:
+                split = text.split()
+                self.learn(set(split))
+                yield b"".join(map(self.known.__getitem__, split))
 
 
 @functools.lru_cache(maxsize=1)

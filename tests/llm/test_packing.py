@@ -1,3 +1,4 @@
+import functools
 import os
 import zlib
 
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from engagekit.llm.packing import pack_documents, pack_histogram
+from engagekit.llm.text import word_encoder
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -52,3 +54,14 @@ def test_every_id_lies_in_one_piece(spark, size):
 
 def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), TOKENIZER).count() == 0
+
+
+@given(st.text("ab'stremvldXÉéßØ÷×µªº²½0 9\t\n\x0b\x1c\x85\xa0.,!-_€ı\x00<|", max_size=20))
+def test_ids_equal_the_tokenizers(text):
+    expected = tokenizer().encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(next(word_encoder(TOKENIZER).encode([text.encode()])), "<u4").tolist() == expected
+
+
+@functools.lru_cache(1)
+def tokenizer():
+    return Tokenizer.from_file(TOKENIZER)
