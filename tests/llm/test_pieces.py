@@ -2,6 +2,7 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -18,6 +19,20 @@ def test_decoding_gives_the_text(text, key):
     assert lattice(MODEL, 1.0).sample(text, key) == ids
 
 
+def test_negative_keys_differ():
+    text = "these words are cut in many ways " * 3
+    assert len({tuple(lattice(MODEL, 1.0).sample(text, key)) for key in (-1, -2, -1000, 0, 1)}) == 5
+
+
+def test_texts_are_cut_alike_alone_and_together():
+    texts = ["\U0001f600" * 31, "one two", "these " * 50, "x" * 100 + " é\U0001f600", "\n\n a  b", "one two"]
+    keys = np.array([3, -4, 5, 6, 7, 8])
+    pieces = lattice(MODEL, 1.0)
+    together = [x.tolist() for x in pieces.sample_texts(texts, keys)]
+    assert together == [pieces.sample(t, k) for t, k in zip(texts, keys.tolist())]
+    assert [pieces.decode(x) for x in together] == texts
+
+
 def ways(pieces, word):
     if not word:
         yield (), 1.0
