@@ -5,6 +5,10 @@ orders; sets that only have a passage in common rarely do. Groups of such sets a
 a prefix tree over their n-grams, most frequent first: near copies share a long trunk, its
 overlap with a set is counted once, and a branch is left as soon as the lengths that remain
 cannot reach the threshold.
+
+A large group is cut into blocks. Only components matter, so each block is joined on its own
+first, then one set of each component and block with the others like it. Most groups are one
+component by then; what is still apart is compared with all blocks.
 """
 
 from __future__ import annotations
@@ -14,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from engagekit.llm.components import components
@@ -166,13 +170,14 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
     ``width``-word shingles; component_id is the smallest doc_id reachable by links. A text
     shorter than one shingle is one shingle of all its words; null, empty and blank texts
     are linked with nothing. Equal sets are joined once for all their documents. Rows with a
-    null doc_id link others but get a null component unless a numbered document is linked.
+    null doc_id link others but get a null component unless a numbered document is linked;
+    rows that share a doc_id are documents of their own.
     """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in text_chunks(batches):
-            ids, digests, sizes, keys = batch.column("doc_id").to_pylist(), [], [], []
+            digests, sizes, keys = [], [], []
             for text in as_bytes(batch):
                 grams = shingle_hashes(text, width)
                 digest = int(mix(np.add.reduce(mix(grams), dtype="uint64", keepdims=True)).view("int64")[0]) if len(grams) else None
@@ -183,12 +188,12 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
                 sizes.append(len(grams))
                 keys.append(signatures(grams, percent) if new else grams[:0])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(digests, pa.int64()), pa.array(sizes, pa.int64()),
+                [batch.column("doc_id").cast(pa.int64()), batch.column("text_key"), pa.array(digests, pa.int64()), pa.array(sizes, pa.int64()),
                  pa.ListArray.from_arrays(np.cumsum([0, *map(len, keys)]).astype("int32"), np.concatenate(keys).view("int64"))],
-                ["doc_id", "digest", "n_shingles", "keys"])
+                ["doc_id", "text_key", "digest", "n_shingles", "keys"])
 
-    found = materialize(docs.select("doc_id", "text").mapInArrow(
-        sets, "doc_id long, digest long, n_shingles long, keys array<long>"))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
+    found = materialize(texts.mapInArrow(sets, "doc_id long, text_key long, digest long, n_shingles long, keys array<long>"))
     members = found.select("doc_id", "digest", "n_shingles")
 
     # Neighbours among the sets that share a signature, in the order of their digests.
@@ -210,34 +215,70 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     groups = components(spread.mapInArrow(neighbours, "a long, b long"))
-    chosen = members.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
-    chosen = materialize(chosen.join(groups, chosen.digest == groups.node).select("doc_id", "digest", "component", "n"))
+    least = F.min(F.struct("doc_id", "text_key"))
+    chosen = found.groupBy("digest").agg(least.alias("one"), F.max("n_shingles").alias("n"))
+    chosen = materialize(chosen.join(groups, chosen.digest == groups.node).select("digest", "component", "n", "one.*"))
     blocks = chosen.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_GRAMS).alias("blocks"))
-    placed = chosen.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("digest"), "blocks"))
+    placed = materialize(chosen.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("digest"), "blocks")))
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in text_chunks(batches):
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("digest", "component", "block", "blocks")),
-                 pa.array([shingle_hashes(t, width).tobytes() for t in as_bytes(batch)], pa.binary())],
-                ["digest", "component", "block", "blocks", "grams"])
-
-    def join(table: pa.Table) -> pa.Table:
-        sets = [np.frombuffer(g, "uint64") for g in table.column("grams").to_pylist()]
-        digests, mine, other = (table.column(c).to_numpy() for c in ("digest", "block", "other"))
-        low, high = np.minimum(mine, other).min(), np.maximum(mine, other).max()
-        left, right = (np.flatnonzero(mine == block).tolist() for block in (low, high))
+            # Rows with the same text and doc_id are one set.
+            fresh = [d not in seen and not seen.add(d) for d in batch.column("digest").to_pylist()]
+            batch = batch.filter(pa.array(fresh, pa.bool_()))
+            held = [shingle_hashes(t, width).tobytes() for t in as_bytes(batch)]
+            yield pa.RecordBatch.from_arrays([batch.column("digest"), batch.column("cells"), pa.array(held, pa.binary())],
+                                             ["digest", "cells", "grams"])
+
+    def join(rows: pa.Table) -> pa.Table:
+        sets = [np.frombuffer(g, "uint64") for g in rows.column("grams").to_pylist()]
+        digests, side = rows.column("digest").to_numpy(), rows.column("side").to_numpy()
+        left, right = (np.flatnonzero(side != k).tolist() for k in (1, 0))
         links = tree_links(sets, left, right, percent) if left and right else []
         a, b = (np.array([digests[pair[k]] for pair in links], "int64") for k in (0, 1))
         return pa.table({"a": a, "b": b})
 
-    # Every two blocks of a group meet once.
-    paired = (docs.select("doc_id", "text").join(placed, "doc_id")
-              .select("digest", "component", "block", "blocks", "text")
-              .mapInArrow(grams, "digest long, component long, block long, blocks long, grams binary")
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
-    links = paired.groupBy("component", F.least("block", "other"), F.greatest("block", "other")).applyInArrow(
-        join, "a long, b long")
+    def joined(rows: DataFrame, cells: Column) -> DataFrame:
+        """Links within the ``cells`` (component, x, y, side) of each set. Side 0 is compared with
+        side 1 of the same cell, and side 2 with all."""
+        own = F.xxhash64("text") == F.col("__key")
+        wanted = rows.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), "digest", cells.alias("cells"))
+        held = (docs.select("doc_id", "text").join(wanted, own & F.col("doc_id").eqNullSafe(F.col("__id"))).select("digest", "cells", "text")
+                .mapInArrow(grams, "digest long, cells array<struct<component: long, x: long, y: long, side: int>>, grams binary"))
+        return held.select("digest", "grams", F.inline("cells")).groupBy("component", "x", "y").applyInArrow(join, "a long, b long")
+
+    def cell(x: Column, y: Column, side: int) -> Column:
+        return F.struct("component", x.cast("long").alias("x"), y.cast("long").alias("y"), F.lit(side).alias("side"))
+
+    def numbers(n: str) -> Column:
+        return F.sequence(F.lit(0), F.col(n) - 1)
+
+    def labelled(links: DataFrame) -> DataFrame:
+        """The sets of the groups with several blocks, with their components so far."""
+        return (placed.where("blocks > 1").join(components(links).select(F.col("node").alias("digest"), F.col("component").alias("label")),
+                                                "digest", "left").withColumn("label", F.coalesce("label", "digest")))
+
+    links = materialize(joined(placed, F.array(cell(F.col("block"), F.lit(0), 2))))
+    if not placed.where("blocks > 1").isEmpty():
+        # One set of each component in each block stands for it; two such blocks meet once.
+        leaders = labelled(links).groupBy("component", "label", "block").agg(
+            F.min(F.struct("digest", "n", "doc_id", "text_key")).alias("one")).select("component", "one.*")
+        parts = leaders.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_GRAMS).alias("parts"))
+        leaders = leaders.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("digest"), "parts"))
+        meetings = F.transform(numbers("parts"), lambda other: F.when(other == F.col("part"), cell(other, other, 2)).when(
+            other > F.col("part"), cell(F.col("part"), other, 0)).otherwise(cell(other, F.col("part"), 1)))
+        links = materialize(links.union(joined(leaders, meetings)))
+        # Sets outside the largest component of their group are compared with all blocks.
+        sets_now = materialize(labelled(links))
+        sizes = sets_now.groupBy("component", "label").agg(F.count("*").alias("size"), F.sum("n").alias("grams"))
+        rest = sizes.groupBy("component").agg(F.max_by("label", F.struct("size", "label")).alias("main"),
+                                              (F.sum("grams") - F.max_by("grams", F.struct("size", "label"))).alias("apart")).where("apart > 0")
+        last = sets_now.join(rest.withColumn("parts", F.ceil(F.col("apart") / BLOCK_GRAMS)), "component")
+        part = F.pmod(F.xxhash64("digest"), F.col("parts"))
+        inside = F.transform(numbers("parts"), lambda other: cell(F.col("block"), other, 0))
+        outside = F.transform(numbers("blocks"), lambda other: cell(other, part, 1))
+        links = links.union(joined(last, F.when(F.col("label") == F.col("main"), inside).otherwise(F.concat(inside, outside))))
     linked = components(links).withColumnRenamed("node", "digest")
     classes = members.join(linked, "digest", "left").withColumn("component", F.coalesce("component", "digest"))
     smallest = classes.where("digest is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))

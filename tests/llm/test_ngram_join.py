@@ -48,6 +48,16 @@ def test_components_match_brute_force(spark, monkeypatch, width, percent, block)
     assert len({c for _, c in expected.values()}) < len(rows) - 10
 
 
+def test_rows_without_ids_or_with_shared_ids_link_others(spark):
+    # Made-up texts: two documents are alike only through a row without an id, two rows share an id.
+    words = [f"w{i}" for i in range(100)]
+    change = lambda at: " ".join("x" if i in at else w for i, w in enumerate(words))
+    rows = [(1, change(range(0, 6))), (None, change(())), (2, change(range(94, 100))), (3, "a b c d e f"), (3, change(range(50, 90)))]
+    got = sorted(((r.doc_id is None, r.doc_id), r.component_id) for r in similar_documents(
+        spark.createDataFrame(rows * 2, "doc_id long, text string"), 3, 90).collect() if r.doc_id)
+    assert got == [((False, i), c) for i, c in ((1, 1), (1, 1), (2, 1), (2, 1), (3, 3), (3, 3), (3, 3), (3, 3))]
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(map(str, range(100)))
     docs = spark.createDataFrame([(5, text, "a"), (3, text + " x", "b"), (9, None, None), (None, "alone", "c")],
