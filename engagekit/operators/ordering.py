@@ -14,6 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Row groups of intermediate tables. A writer keeps one in memory, which matters for whole texts.
+ROW_GROUP_BYTES = 16 << 20
+
+
 def ranges(df: DataFrame, order: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
     """``df`` cut into ranges of ``order``, numbered in ``__range``.
 
@@ -57,5 +61,5 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     from engagekit.session import new_run_dir
     path = new_run_dir(df.sparkSession, "materialized")
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.parquet(path)
