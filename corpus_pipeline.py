@@ -15,21 +15,30 @@ from engagekit.llm.ngram_join import drop_near_copies
 from engagekit.llm.packing import pack_documents
 from engagekit.llm.passages import without_repeats
 from engagekit.llm.quality import keep_good
-from engagekit.operators.ordering import materialize
+from engagekit.operators.ordering import ROW_GROUP_BYTES, materialize
+
+
+def small_row_groups(spark: SparkSession) -> None:
+    """Let writers of whole texts keep 16 MB in memory instead of 128, unless the session says otherwise."""
+    if spark.conf.get("parquet.block.size", None) is None:
+        spark.conf.set("parquet.block.size", str(ROW_GROUP_BYTES))
 
 
 def quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that pass the quality rules, whose threshold ``labels`` sets."""
+    small_row_groups(spark)
     return keep_good(docs, spark.read.parquet(f"{base}/labels.parquet"))
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """One document of each group with five-word shingles at a similarity of 0.8 or more."""
+    small_row_groups(spark)
     return drop_near_copies(docs)
 
 
 def passages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents without the passages of 200 bytes or more that occur again."""
+    small_row_groups(spark)
     return without_repeats(docs)
 
 
