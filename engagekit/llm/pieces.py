@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from engagekit.llm.text import text_chunks
 
 SEED, ALPHA = 5, 1.0
-# Words up to this length share passes; lattice entries held at once, 16 bytes each.
-SHORT_WORD, ENTRIES = 32, 1 << 20
+# Words up to this length share passes; lattice entries held at once, 8 bytes each.
+SHORT_WORD, ENTRIES = 32, 1 << 18
 # Bytes of text that are sampled at once.
 SAMPLED_BYTES = 1 << 18
 # Slots of a table of pieces; small enough to stay in a core's cache.
@@ -108,12 +108,12 @@ class Lattice:
         return [self.byte_ids[b] for b in character.encode()]
 
     def forward(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For words of one length, given as rows of characters: (chances, ids) by word, end and
+        """For words of one length, given as rows of characters: (chances, ids) by end, word and
         length of the piece that closes there. Chances add up from the shortest piece on; the
         id of a character without a piece is its code, negative."""
         words, length = codes.shape
         widest = min(length, self.longest)
-        chances, ids = np.zeros((words, length + 1, widest)), np.zeros((words, length + 1, widest), "int32")
+        chances, ids = np.ones((length + 1, words, widest), "float32"), np.zeros((length + 1, words, widest), "int32")
         hashes, reach = prefix_hashes(codes), np.ones((words, length + 1))
         for end in range(1, length + 1):
             # All pieces that close here, the shortest first.
@@ -125,10 +125,10 @@ class Lattice:
                 code = codes[bare, end - 1].astype("int64")
                 weights[bare, 0] = self.fallback ** (1 + (code > 0x7F) + (code > 0x7FF).astype(int) + (code > 0xFFFF))
                 own[bare, 0] = -code - 1
-            chances[:, end, :len(widths)], ids[:, end, :len(widths)] = reach[:, end - widths] * weights, own
-            total = np.cumsum(chances[:, end], axis=1)
+            ids[end, :, :len(widths)] = own
+            total = np.cumsum(reach[:, end - widths] * weights, axis=1)
             reach[:, end] = total[:, -1]
-            chances[:, end] = total / total[:, -1:]
+            chances[end, :, :len(widths)] = total / total[:, -1:]
             # Only ratios matter, and only among the starts still in reach.
             small = np.flatnonzero(reach[:, end] < 1e-100)
             reach[small, max(0, end + 1 - widest):end + 1] *= 1e100
@@ -183,8 +183,8 @@ class Lattice:
                 at, end = np.searchsorted(part, word[here]), np.full(len(here), length)
                 while len(here):
                     draw = uniform(keys[row[here]], number[here], end)
-                    width = np.minimum((chances[at, end] <= draw[:, None]).sum(1), chances.shape[2] - 1)
-                    found.append((here, end - width - 1, ids[at, end, width]))
+                    width = np.minimum((chances[end, at] <= draw[:, None]).sum(1), chances.shape[2] - 1)
+                    found.append((here, end - width - 1, ids[end, at, width]))
                     end = end - width - 1
                     left = end > 0
                     here, at, end = here[left], at[left], end[left]
