@@ -244,7 +244,8 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
         side 1 of the same cell, and side 2 with all."""
         own = F.xxhash64("text") == F.col("__key")
         wanted = rows.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), "digest", cells.alias("cells"))
-        held = (docs.select("doc_id", "text").join(wanted, own & F.col("doc_id").eqNullSafe(F.col("__id"))).select("digest", "cells", "text")
+        # The same join at every size: the texts are spread by document, in proportion to the table.
+        held = (docs.select("doc_id", "text").join(wanted.hint("merge"), own & F.col("doc_id").eqNullSafe(F.col("__id"))).select("digest", "cells", "text")
                 .mapInArrow(grams, "digest long, cells array<struct<component: long, x: long, y: long, side: int>>, grams binary"))
         return held.select("digest", "grams", F.inline("cells")).groupBy("component", "x", "y").applyInArrow(join, "a long, b long")
 
