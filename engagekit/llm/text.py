@@ -112,15 +112,16 @@ class WordEncoder:
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each text as little-endian 32-bit integers."""
-        for text in texts:
-            plain = text.decode()
-            if is_western(plain) and "<|" not in plain:
-                words = _MARKS.sub(r" \g<0> ", plain.lower()).translate(_APART) + " "
-                yield np.array(self.western.encode_ordinary(words), "<u4").tobytes()
+        plain = [t.decode() for t in texts]
+        whole = [is_western(t) and "<|" not in t for t in plain]
+        split = [[] if w else t.split() for t, w in zip(texts, whole)]
+        self.learn(set().union(*split))
+        for text, western, words in zip(plain, whole, split):
+            if western:
+                parts = _MARKS.sub(r" \g<0> ", text.lower()).translate(_APART) + " "
+                yield np.array(self.western.encode_ordinary(parts), "<u4").tobytes()
             else:
-                split = text.split()
-                self.learn(set(split))
-                yield b"".join(map(self.known.__getitem__, split))
+                yield b"".join(map(self.known.__getitem__, words))
 
 
 @functools.lru_cache(maxsize=1)
