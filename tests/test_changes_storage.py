@@ -133,15 +133,15 @@ def test_preview_returns_a_table_row(spark, odd):
 def test_view_files_read_with_fixed_schema_and_ingested(spark, odd, tmp_path):
     # Made-up daily view files; the second repeats a line and names an unknown chapter.
     header = "user_id,chapter_id,viewed_at,logged_at,source_file\n"
-    (tmp_path / "views-0001.csv").write_text(header + "7,96,2024-01-01T10:00:00Z,2024-01-01T10:00:05Z,views-0001.csv\n")
+    (tmp_path / "views-0001.csv").write_text(header + "7,4101,2024-01-01T10:00:00Z,2024-01-01T10:00:05Z,views-0001.csv\n")
     (tmp_path / "views-0002.csv").write_text(
-        header + "7,97,2024-01-02T10:00:00Z,2024-01-02T10:00:05Z,views-0002.csv\n"
-        + "7,97,2024-01-02T10:00:00Z,2024-01-02T10:00:05Z,views-0002.csv\n"
+        header + "7,4102,2024-01-02T10:00:00Z,2024-01-02T10:00:05Z,views-0002.csv\n"
+        + "7,4102,2024-01-02T10:00:00Z,2024-01-02T10:00:05Z,views-0002.csv\n"
         + "8,999999,2024-01-02T11:00:00Z,2024-01-02T11:00:05Z,views-0002.csv\n"
         + "9,,2024-01-02T12:00:00Z,2024-01-02T12:00:05Z,views-0002.csv\n")
     raw = storage.read_view_files(spark, str(tmp_path / "views-*.csv"))
     assert raw.count() == 5
-    chapters = spark.createDataFrame([(96, 1), (97, 1)], "chapter_id long, course_id long")
+    chapters = spark.createDataFrame([(4101, 1), (4102, 1)], "chapter_id long, course_id long")
     root = str(tmp_path / "clean")
     clean = storage.ingest_views(spark, raw, chapters, root)
     assert clean.count() == 2

@@ -47,11 +47,11 @@ def test_appended_table_follows_a_growing_source(spark, odd, tmp_path):
 def test_grown_view_file_brings_its_new_rows(spark, tmp_path):
     # Made-up view lines; the file is sent again with two more.
     path, root = tmp_path / "views-1.csv", str(tmp_path / "clean")
-    chapters = spark.createDataFrame([(96, 1)], "chapter_id long, course_id long")
+    chapters = spark.createDataFrame([(4101, 1)], "chapter_id long, course_id long")
     line = lambda u, c: f"{u},{c},2024-01-01T10:00:00Z,2024-01-01T10:00:05Z,views-1.csv\n"
-    text = "user_id,chapter_id,viewed_at,logged_at,source_file\n" + line(1, 96) + line(2, "") + line(2, "") + line(3, 5)
+    text = "user_id,chapter_id,viewed_at,logged_at,source_file\n" + line(1, 4101) + line(2, "") + line(2, "") + line(3, 5)
     counts = []
-    for more in ("", "", line(4, 96) + line(2, ""), ""):
+    for more in ("", "", line(4, 4101) + line(2, ""), ""):
         text += more
         path.write_text(text)
         clean = storage.ingest_views(spark, storage.read_view_files(spark, str(path)), chapters, root)
