@@ -2,9 +2,10 @@
 
 Native Spark expressions do all the work. Windows hold twice as many shingles as the
 largest notice of their class and start half a window apart, so every occurrence lies whole
-in one. A notice has at least a quarter of the shingles of such a window, and with ``BANDS``
-bands of one hash each they share one with a chance of 99 %. Containment of the notice's
-shingles is then computed exactly.
+in one. A notice as it stands has at least a quarter of the shingles of such a window, and one
+with a fifth of them changed a similarity of 0.19 at least. With ``BANDS`` bands of one hash each
+they share one with a chance of 99 and 96 %. Containment of the notice's shingles is then
+computed exactly.
 """
 
 from __future__ import annotations
