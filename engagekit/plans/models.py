@@ -29,7 +29,7 @@ from engagekit.ml.features import (PRICE_CATEGORIES, RETENTION_CATEGORIES, price
 from engagekit.ml.models import grid, positive_probability, tune
 from engagekit.ml.trees import leaf_rules, save_tree
 from engagekit.operators.encoding import frequency_dictionary, keyed_split
-from engagekit.operators.ordering import positions
+from engagekit.operators.ordering import materialize, positions
 from engagekit.plans.subscribers import latest_snapshots
 from engagekit.session import work_dir
 from engagekit.sources.tables import from_rows, load_table
@@ -337,9 +337,12 @@ INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
 def dense_ids(ids: DataFrame, col: str, out: str) -> DataFrame:
-    """(col, out): ``col``'s distinct values numbered 0.. in order (ALS needs int ids)."""
+    """(col, out): ``col``'s distinct values numbered 0.. in order (ALS needs int ids).
+
+    The map grows with the users or courses, so it is hinted to be merged, never broadcast.
+    """
     numbered = positions(ids.select(col).distinct(), [col], out)
-    return numbered.select(col, F.col(out).cast("int").alias(out))
+    return materialize(numbered.select(col, F.col(out).cast("int").alias(out))).hint("merge")
 
 
 def _ratings(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
@@ -353,7 +356,7 @@ def _ratings(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame | Non
                            F.col("courseId").cast("int").alias("item"), "rating"), None, None)
     users = dense_ids(raw, "userId", "user")
     items = dense_ids(raw, "courseId", "item")
-    ratings = raw.join(users, "userId").join(F.broadcast(items), "courseId").select("user", "item", "rating")
+    ratings = raw.join(users, "userId").join(items, "courseId").select("user", "item", "rating")
     return ratings, users, items
 
 
