@@ -380,7 +380,7 @@ def _flatten(recs: DataFrame, users: DataFrame | None, items: DataFrame | None)
     if users is None:
         return flat.select(F.col("user").cast("bigint").alias("userId"), "rank",
                            F.col("item").cast("bigint").alias("courseId"), "rating")
-    return (flat.join(users, "user").join(F.broadcast(items), "item")
+    return (flat.join(users, "user").join(items, "item")
             .select("userId", "rank", "courseId", "rating"))
 
 

@@ -224,3 +224,15 @@ def test_recommender_handles_ids_beyond_int_range(spark, tmp_path):
     assert {r.userId for r in recs} == {u for u, _, _ in rows}
     assert {r.courseId for r in recs} <= {c for _, c, _ in rows}
     assert all(r.rank <= 5 for r in recs)
+
+
+def test_recommender_broadcasts_no_id_map(spark, tmp_path):
+    # Made-up ratings whose ids do not fit in 32 bits.
+    rows = [(10 ** 12 + u, 5 * 10 ** 11 + c, 0.5) for u in range(4) for c in range(3)]
+    spark.createDataFrame(rows, "userId long, courseId long, proportionWatched double").write.parquet(f"{tmp_path}/course_ratings.parquet")
+    ratings, users, items = models._ratings(spark, str(tmp_path))
+    recs = ratings.groupBy("user").agg(F.collect_list(F.struct("item", "rating")).alias("recommendations"))
+    for df in (ratings, models._flatten(recs, users, items)):
+        assert sorted(df.select("rating").distinct().collect()) == [(50.0,)]
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
