@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from engagekit.functions.columns import COMPLETION_TIERS
+from engagekit.functions.columns import completion_points, ratio
 from engagekit.operators import engagement as eng
 from engagekit.operators.ingest import VIEW_SCHEMA, ingest_view_load
 from engagekit.sources import versioned
@@ -36,74 +34,42 @@ def view_ingest_stream(spark: SparkSession, landing: str, chapters: DataFrame, r
     return start(views.writeStream.foreachBatch(load), checkpoint, trigger)
 
 
-def progress_updater(tiers=COMPLETION_TIERS):
-    """The keyed state function of ``course_score_stream``.
-
-    Per (user, course): the chapters seen so far and the catalog rows they
-    account for; emits the course's points before and after this batch's new
-    chapters. Built as a closure over plain values, so it is shipped to the
-    Python workers by value.
-    """
-    bounds = tuple(tiers)
-
-    def points(fraction: float) -> int:
-        for bound, value in bounds:
-            if fraction > bound:
-                return value
-        return 0
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-        seen = set(state.get[0]) if state.exists else set()
-        watched = int(state.get[1]) if state.exists else 0
-        before = watched
-        total = 0
-        for pdf in batches:
-            total = int(pdf["total"].iat[0])
-            for chapter, rows in zip(pdf["chapter_id"].tolist(), pdf["k"].tolist()):
-                if chapter not in seen:
-                    seen.add(chapter)
-                    watched += int(rows)
-        if watched == before and state.exists:
-            return
-        state.update((sorted(seen), watched))
-        yield pd.DataFrame({"course_id": [key[1]],
-                            "old_points": [points(before / total) if before else 0],
-                            "new_points": [points(watched / total)]})
-
-    return update
-
-
 def course_score_stream(spark: SparkSession, landing: str, chapters: DataFrame, root: str,
                         checkpoint: str, trigger: Mapping[str, object] | None = None,
                         max_files_per_trigger: int | None = None):
     """Course scores kept current as views land.
 
-    State lives in one keyed operator over (user, course): the chapters a user
-    has seen in the course and the catalog rows they account for. Each batch
-    emits only the point changes of the pairs it touched; the per-course score
+    Views that a user has sent before are dropped by a first state; a second one keeps, per
+    (user, course), the catalog rows of every new chapter and the time of the batch that
+    brought it, so what was watched before a batch is known without a look at older data.
+    Each batch emits only the pairs with new chapters; the per-course score
     table (one row per course) is updated with their sum and committed as the
     batch's version, so the complete current scores are published after every
     batch and a replayed batch is skipped. A new checkpoint counts from nothing again,
     beginning with the first landed file. No watermark: late views count.
     """
     listing = (chapters.groupBy("chapter_id", "course_id").agg(F.count(F.lit(1)).alias("k"))
-               .join(eng.course_sizes(chapters), "course_id"))
+               .where(F.col("course_id").isNotNull()))
     views = (read_landing(spark, landing, VIEW_SCHEMA, max_files_per_trigger=max_files_per_trigger)
              .where(F.col("chapter_id").isNotNull()).select("user_id", "chapter_id"))
+    # The current time is one and the same for all rows of a batch, also when it is replayed.
+    earlier = F.filter("chapters", lambda c: c["at"] != F.current_timestamp())
     changes = (views.join(listing, "chapter_id", "inner")
+               .dropDuplicates(["user_id", "course_id", "chapter_id"])
+               .select("user_id", "course_id", F.struct(F.current_timestamp().alias("at"), "k").alias("chapter"))
                .groupBy("user_id", "course_id")
-               .applyInPandasWithState(progress_updater(),
-                                       "course_id long, old_points int, new_points int",
-                                       "seen array<bigint>, watched bigint", "update",
-                                       GroupStateTimeout.NoTimeout))
+               .agg(F.sum("chapter.k").alias("watched"), F.collect_list("chapter").alias("chapters"))
+               .select("course_id", "watched",
+                       F.aggregate(earlier, F.lit(0).cast("bigint"), lambda n, c: n + c["k"]).alias("before")))
 
     def publish(batch: DataFrame, epoch: int) -> None:
         step = batch_step(batch, epoch)
         if versioned.step_version(spark, root, step) is not None:
             return
-        deltas = batch.groupBy("course_id").agg(
-            F.sum(F.col("new_points") - F.col("old_points")).cast("bigint").alias("delta"))
+        gained = completion_points(ratio("watched", "total")) - completion_points(ratio("before", "total"))
+        deltas = (batch.groupBy("course_id", "before", "watched").agg(F.count(F.lit(1)).alias("users"))
+                  .join(eng.course_sizes(chapters), "course_id")
+                  .groupBy("course_id").agg(F.sum(gained * F.col("users")).cast("bigint").alias("delta")))
         latest, current = versioned.latest_version(spark, root), versioned.latest_version(spark, root, query_steps(batch))
         if current is None:
             scores = deltas.select("course_id", F.col("delta").alias("score"))
