@@ -25,6 +25,8 @@ from engagekit.operators.ordering import materialize
 LENGTH, GRAM, BLOCK = 200, 32, 20
 # Bytes of surroundings under one suffix array.
 ARRAY_BYTES = 2 << 20
+# Surroundings of several anchors share one array up to this size: comparing them takes some 70 times as much memory.
+SHARED_BYTES = 256 << 10
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -185,7 +187,7 @@ def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "text_key", "start", "repeated", "around"))):
-            if size > ARRAY_BYTES and row[0] != held[-1][0]:
+            if size > SHARED_BYTES and row[0] != held[-1][0]:
                 yield spans(held)
                 held, size = [], 0
             held.append(row)

@@ -1,7 +1,10 @@
 import hashlib
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -87,3 +90,21 @@ def test_columns_stay_and_halved_characters_go(spark):
     rows = without_repeats(docs).orderBy("doc_id").collect()
     assert [tuple(r) for r in rows] == [(None, None, "x", None), (1, "a", "en", 1), (2, "b", None, 1)]
     assert without_repeats(docs.where(F.lit(False))).count() == 0
+
+
+def test_many_anchors_are_compared_in_little_memory():
+    # Made-up texts: each occurs twice, the second time with another last byte.
+    rng, rows = np.random.default_rng(0), []
+    for i in range(4000):
+        text = rng.integers(97, 123, 700, dtype="uint8").tobytes()
+        anchors, starts, stops = passages.anchored_runs(text)
+        longest = int(np.argmax(stops - starts))
+        around = text[starts[longest]:stops[longest]]
+        rows += [(int(anchors[longest]), 2 * i, 0, False, around), (int(anchors[longest]), 2 * i + 1, 0, False, around[:-1] + b"!")]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*sorted(rows))], ["anchor", "text_key", "start", "repeated", "around"])
+    tracemalloc.start()
+    found = [(key, stop - start) for spans in passages.compare(iter([batch])) for key, start, stop in zip(*(c.to_pylist() for c in spans.columns))]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(found) == sorted((key, len(around) - 1) for _, key, _, _, around in rows if len(around) > LENGTH)
+    assert peak < 60e6
