@@ -31,6 +31,8 @@ WIDTH, PERCENT = 5, 80
 AGREE, MISSED = (6, 12), 1e-6
 # N-grams in one block of a group; a tree and the sets that search it are one block each.
 BLOCK_GRAMS = 500_000
+# Rows of 64 marks each in the filter that spares texts a shuffle; every task may hold them, about 30 MB.
+MARK_ROWS = 1 << 19
 
 
 def differences(sizes: int | np.ndarray, percent: int) -> int | np.ndarray:
@@ -163,6 +165,21 @@ def tree_links(sets: list[np.ndarray], left: list[int], right: list[int], percen
     return links
 
 
+def marked(rows: DataFrame, key: Column, wanted: DataFrame, how: str = "left_semi") -> DataFrame:
+    """``rows`` whose ``key`` (a long) may be one of the keys in ``wanted``, its only column: all
+    that are, and a few others. With ``left_anti``, all other rows. Nothing of ``rows`` is shuffled."""
+
+    def place(k: Column) -> tuple[Column, Column]:
+        spread = F.xxhash64(k)
+        return F.pmod(spread, F.lit(MARK_ROWS)), F.pmod(F.shiftright(spread, 32), F.lit(64)).cast("int")
+
+    at, bit = place(F.col(wanted.columns[0]))
+    marks = wanted.select(at.alias("__at"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("__bit")).groupBy(
+        "__at").agg(F.bit_or("__bit").alias("__bits"))
+    at, bit = place(key)
+    return rows.join(F.broadcast(marks), (at == F.col("__at")) & (F.getbit("__bits", bit) == 1), how)
+
+
 def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): n_shingles and component_id.
 
@@ -244,8 +261,9 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
         side 1 of the same cell, and side 2 with all."""
         own = F.xxhash64("text") == F.col("__key")
         wanted = rows.select(F.col("doc_id").alias("__id"), F.col("text_key").alias("__key"), "digest", cells.alias("cells"))
-        # The same join at every size: the texts are spread by document, in proportion to the table.
-        held = (docs.select("doc_id", "text").join(wanted.hint("merge"), own & F.col("doc_id").eqNullSafe(F.col("__id"))).select("digest", "cells", "text")
+        texts = marked(docs.select("doc_id", "text"), F.xxhash64("doc_id", F.xxhash64("text")), wanted.select(F.xxhash64("__id", "__key")))
+        # The same join at every size: the texts in question are spread by document.
+        held = (texts.join(wanted.hint("merge"), own & F.col("doc_id").eqNullSafe(F.col("__id"))).select("digest", "cells", "text")
                 .mapInArrow(grams, "digest long, cells array<struct<component: long, x: long, y: long, side: int>>, grams binary"))
         return held.select("digest", "grams", F.inline("cells")).groupBy("component", "x", "y").applyInArrow(join, "a long, b long")
 
@@ -266,7 +284,7 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
         leaders = labelled(links).groupBy("component", "label", "block").agg(
             F.min(F.struct("digest", "n", "doc_id", "text_key")).alias("one")).select("component", "one.*")
         parts = leaders.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_GRAMS).alias("parts"))
-        leaders = leaders.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("digest"), "parts"))
+        leaders = materialize(leaders.join(parts, "component").withColumn("part", F.pmod(F.xxhash64("digest"), "parts")))
         meetings = F.transform(numbers("parts"), lambda other: F.when(other == F.col("part"), cell(other, other, 2)).when(
             other > F.col("part"), cell(F.col("part"), other, 0)).otherwise(cell(other, F.col("part"), 1)))
         links = materialize(links.union(joined(leaders, meetings)))
@@ -275,7 +293,7 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCEN
         sizes = sets_now.groupBy("component", "label").agg(F.count("*").alias("size"), F.sum("n").alias("grams"))
         rest = sizes.groupBy("component").agg(F.max_by("label", F.struct("size", "label")).alias("main"),
                                               (F.sum("grams") - F.max_by("grams", F.struct("size", "label"))).alias("apart")).where("apart > 0")
-        last = sets_now.join(rest.withColumn("parts", F.ceil(F.col("apart") / BLOCK_GRAMS)), "component")
+        last = materialize(sets_now.join(rest.withColumn("parts", F.ceil(F.col("apart") / BLOCK_GRAMS)), "component"))
         part = F.pmod(F.xxhash64("digest"), F.col("parts"))
         inside = F.transform(numbers("parts"), lambda other: cell(F.col("block"), other, 0))
         outside = F.transform(numbers("blocks"), lambda other: cell(other, part, 1))
@@ -293,9 +311,12 @@ def drop_near_copies(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT
     # Row numbers are written with the rows: they could differ each time the plan runs.
     rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()))
     groups = similar_documents(rows.select(F.col("__row").alias("doc_id"), "text"), width, percent)
-    kept = (groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row")
-            .groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("least")))
-    return rows.join(kept.select("least.__row"), "__row", "left_semi").select(*docs.columns)
+    members = materialize(groups.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row"))
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("least"))
+    dropped = materialize(members.join(kept.select("least.__row"), "__row", "left_anti").select("__row"))
+    # Only texts that may be dropped are shuffled.
+    doubtful = marked(rows, F.col("__row"), dropped).join(dropped.hint("merge"), "__row", "left_anti")
+    return marked(rows, F.col("__row"), dropped, "left_anti").unionByName(doubtful).select(*docs.columns)
 
 
 def document_components(spark: SparkSession, base: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from engagekit.llm import ngram_join
-from engagekit.llm.ngram_join import drop_near_copies, similar_documents
+from engagekit.llm.ngram_join import drop_near_copies, marked, similar_documents
 from engagekit.llm.passages import without_repeats
 
 
@@ -78,3 +78,16 @@ def test_one_row_stays_of_repeated_rows_and_copies_without_ids(spark):
     assert len(rows) == 6 and rows.count((2, None)) == 2
     assert {(1, texts[0]), (7, texts[2]), (1, texts[3])} < set(rows)
     assert sum(i is None and t in (texts[1], texts[1] + " x") for i, t in rows) == 1
+
+
+def test_texts_without_partners_are_not_shuffled(spark, monkeypatch):
+    rows = spark.range(2000).withColumn("text", F.concat(F.lit("text "), "id"))
+    wanted = spark.range(0, 2000, 100)
+    found = marked(rows, F.col("id"), wanted)
+    assert "hashpartitioning(id" not in found._jdf.queryExecution().executedPlan().toString()
+    for mark_rows in (1, 8, 1 << 19):
+        monkeypatch.setattr(ngram_join, "MARK_ROWS", mark_rows)
+        ids = {r.id for r in marked(rows, F.col("id"), wanted).collect()}
+        others = {r.id for r in marked(rows, F.col("id"), wanted, "left_anti").collect()}
+        assert ids >= set(range(0, 2000, 100)) and not ids & others and len(ids | others) == 2000
+    assert len(ids) < 30
