@@ -23,8 +23,8 @@ from engagekit.llm.text import text_chunks
 SEED, ALPHA = 5, 1.0
 # Words up to this length share passes; lattice entries held at once, 8 bytes each.
 SHORT_WORD, ENTRIES = 32, 1 << 18
-# Bytes of text that are sampled at once.
-SAMPLED_BYTES = 1 << 18
+# Bytes of text that are sampled at once: its words share their lattices. Takes some 40 times as much memory.
+SAMPLED_BYTES = 1 << 21
 # Slots of a table of pieces; small enough to stay in a core's cache.
 SLOTS = 1 << 18
 # No piece goes on after a line break, or after a space that follows a letter.
@@ -162,18 +162,19 @@ class Lattice:
 
     def sample_texts(self, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
         """Ids of each text, the same for the same text and key."""
-        place: dict[str, int] = {}
-        split = [[place.setdefault(w, len(place)) for w in UNITS(" " + t)] for t in texts]
-        counts = np.array([len(x) for x in split])
-        word, row = np.fromiter(itertools.chain.from_iterable(split), "int64"), np.repeat(np.arange(len(texts)), counts)
+        split = [UNITS(" " + t) for t in texts]
+        counts, units = np.array([len(x) for x in split]), [*itertools.chain.from_iterable(split)]
+        place = {w: i for i, w in enumerate(dict.fromkeys(units))}
+        word, row = np.fromiter(map(place.__getitem__, units), "int64", len(units)), np.repeat(np.arange(len(texts)), counts)
         number = np.arange(len(word)) - np.repeat(np.cumsum(counts) - counts, counts)
         words, lengths = [*place], np.fromiter(map(len, place), "int64", len(place))
-        order, sizes = np.argsort(lengths[word], kind="stable"), lengths[word]
+        sizes = np.minimum(lengths, SHORT_WORD + 1).astype("uint8")[word]
+        order = np.argsort(sizes, kind="stable")
         edges = np.searchsorted(sizes[order], np.arange(SHORT_WORD + 2))
         found = []  # (place of the word, first character, id)
         for length in range(1, SHORT_WORD + 1):
             own, used = np.flatnonzero(lengths == length), order[edges[length]:edges[length + 1]]
-            used = used[np.argsort(word[used], kind="stable")]
+            used = used[np.argsort(word[used])]
             block = max(1, ENTRIES // (length * min(length, self.longest)))
             for low in range(0, len(own), block):
                 part = own[low:low + block]
@@ -196,7 +197,7 @@ class Lattice:
         if not found:
             return [np.empty(0, "int32")] * len(texts)
         where, start, ids = (np.concatenate([f[k] for f in found]) for k in range(3))
-        ids = ids[np.argsort(where * (SHORT_WORD + 1) + start, kind="stable")].astype("int64")
+        ids = ids[np.argsort(where * (SHORT_WORD + 1) + start)].astype("int64")
         cuts = np.cumsum(np.bincount(row[where], minlength=len(texts)))[:-1]
         return [x.astype("int32") if x.min(initial=0) >= 0 else np.array([i for own in x.tolist() for i in (
             (own,) if own >= 0 else special[-own - 0x110001] if own < -0x110000 else self.own_bytes(chr(-own - 1)))], "int32")

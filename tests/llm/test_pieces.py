@@ -1,12 +1,14 @@
 import math
 import os
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from engagekit.llm.pieces import lattice, sample_pieces
+from engagekit.llm.pieces import Lattice, lattice, sample_pieces
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -59,3 +61,14 @@ def test_odd_rows(spark):
     rows = sample_pieces(docs, MODEL).collect()
     assert [r.lossless for r in rows] == [None, True, True, True, True]
     assert rows[3] == rows[4] and sample_pieces(docs.limit(0), MODEL).count() == 0
+
+
+def test_texts_of_a_megabyte_share_the_lattices_of_their_words(monkeypatch):
+    forward, built = Lattice.forward, []
+    monkeypatch.setattr(Lattice, "forward", lambda self, codes: built.append(len(codes)) or forward(self, codes))
+    # Stands for a table whose only task is run here.
+    docs = SimpleNamespace(select=lambda *_: SimpleNamespace(mapInArrow=lambda task, _: task))
+    rows = pa.RecordBatch.from_pydict({"doc_id": [*range(100)], "text": ["these words come again " * 450] * 100})
+    found = pa.Table.from_batches(sample_pieces(docs, MODEL)(iter([rows])))
+    # A text ends in a space, which is a word of its own.
+    assert sum(built) == 5 and found.num_rows == 100 and all(found["lossless"].to_pylist())
