@@ -251,9 +251,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             .groupBy("text_key").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
 
 
-def cut(text: Column | str, spans: Column | str) -> Column:
+def cut(text: Column | str, spans: Column | str, characters: bool = False) -> Column:
     """Struct of what is left of ``text`` without ``spans`` (kept), the bytes removed and
-    the number of separate stretches removed."""
+    the number of separate stretches removed. With ``characters``, nothing is left of a
+    character that was cut in half."""
 
     @F.arrow_udf("struct<kept: binary, n_removed: long, n_spans: long>")
     def remove(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -266,31 +267,33 @@ def cut(text: Column | str, spans: Column | str) -> Column:
                     runs += 1
                 end = max(end, stop)
             left = b"".join([*kept, text[end:]])
-            rows.append({"kept": left, "n_removed": len(text) - len(left), "n_spans": runs})
+            rows.append({"kept": left.decode(errors="ignore").encode() if characters and runs else left,
+                         "n_removed": len(text) - len(left), "n_spans": runs})
         return pa.array(rows, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
     return remove(text, spans)
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, characters: bool = False) -> DataFrame:
     """Per row of ``docs`` (doc_id, text, ...): ``row`` with its columns, and ``repeats`` with
     the text's bytes outside all 200-byte strings that also start elsewhere, in any document
     or the same.
 
     Null and short texts lose nothing; overlapping occurrences count; equal texts of 200
-    bytes or more lose everything; strings never cross documents.
+    bytes or more lose everything; strings never cross documents. With ``characters``, what is
+    kept has no halves of characters.
     """
     keyed = docs.select(F.struct("*").alias("row"), "text", F.xxhash64("text").alias("text_key"))
     spans = repeated_spans(keyed.select("text_key", "row.doc_id", "text"))
-    return keyed.join(spans, "text_key", "left").select("row", cut("text", "spans").alias("repeats"))
+    return keyed.join(spans, "text_key", "left").select("row", cut("text", "spans", characters).alias("repeats"))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with the repeated passages cut from ``text`` and ``n_chars`` counted anew.
     A character cut in half goes as a whole."""
-    whole = F.arrow_udf(lambda kept: pa.array([k.decode(errors="ignore") for k in kept.to_pylist()], pa.string()), "string")
-    left = remove_repeats(docs)
-    text = F.when(F.col("repeats.n_removed") > 0, whole("repeats.kept")).otherwise(F.col("row.text"))
+    # A second Python function after the first would keep twice the workers, with all their memory.
+    left = remove_repeats(docs, characters=True)
+    text = F.when(F.col("repeats.n_removed") > 0, F.col("repeats.kept").cast("string")).otherwise(F.col("row.text"))
     left = left.select("row.*", text.alias("__left")).drop("text").withColumnRenamed("__left", "text")
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 

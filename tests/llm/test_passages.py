@@ -90,6 +90,8 @@ def test_columns_stay_and_halved_characters_go(spark):
     rows = without_repeats(docs).orderBy("doc_id").collect()
     assert [tuple(r) for r in rows] == [(None, None, "x", None), (1, "a", "en", 1), (2, "b", None, 1)]
     assert without_repeats(docs.where(F.lit(False))).count() == 0
+    # Each Python function of a stage would keep a worker per core.
+    assert without_repeats(docs)._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
 
 
 def test_many_anchors_are_compared_in_little_memory():
