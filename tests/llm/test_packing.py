@@ -1,4 +1,3 @@
-import functools
 import os
 import zlib
 
@@ -56,12 +55,14 @@ def test_empty_table(spark):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), TOKENIZER).count() == 0
 
 
-@given(st.text("ab'stremvldXÉéßØ÷×µªº²½0 9\t\n\x0b\x1c\x85\xa0.,!-_€ı\x00<|", max_size=20))
-def test_ids_equal_the_tokenizers(text):
-    expected = tokenizer().encode(text, add_special_tokens=False).ids
-    assert np.frombuffer(next(word_encoder(TOKENIZER).encode([text.encode()])), "<u4").tolist() == expected
+@pytest.fixture(scope="module")
+def encoders():
+    """Loaded before the examples, whose time is limited."""
+    return Tokenizer.from_file(TOKENIZER), word_encoder(TOKENIZER)
 
 
-@functools.lru_cache(1)
-def tokenizer():
-    return Tokenizer.from_file(TOKENIZER)
+@given(st.text("ab'stremvldXÉéßØ÷×µªº²½0 9\t\n\x0b\x1c\x85\xa0.,!-_€ı\x00<|", max_size=20))
+def test_ids_equal_the_tokenizers(encoders, text):
+    tokenizer, encoder = encoders
+    expected = tokenizer.encode(text, add_special_tokens=False).ids
+    assert np.frombuffer(next(encoder.encode([text.encode()])), "<u4").tolist() == expected
